@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # White space removed from both ends of a label.
 _SPACES = " \t\n\r\f\v"
@@ -16,7 +17,7 @@ def _fold(value: str) -> str:
     return unicodedata.normalize("NFC", value).strip(_SPACES).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_labels(labels: pd.Series) -> pd.Series:
     # Labels repeat heavily, so fold each distinct value of the Arrow batch
     # once and map the batch through the result.

@@ -199,3 +199,341 @@ FACT_TARGETS_SQL = table_sql("fact_targets")
 FACT_RETURNS_SQL = table_sql("fact_returns")
 MART_SALES_VS_TARGET_SQL = table_sql("mart_sales_vs_target")
 MART_DISTRIBUTOR_PERFORMANCE_SQL = table_sql("mart_distributor_performance")
+
+
+# Checks.
+
+_NULL_KEYS = (("stg_sales_transactions", "order_id"), ("stg_customers", "customer_id"),
+              ("stg_products", "product_id"), ("stg_employees", "employee_id"))
+_UNIQUE_KEYS = (
+    ("stg_sales_transactions", ("order_id", "product_id")),
+    ("stg_customers", ("customer_id",)),
+    ("stg_products", ("product_id",)),
+    ("stg_employees", ("employee_id", "version")),
+    ("stg_distributor_master", ("distributor_id",)),
+    ("stg_distributor_orders", ("order_id",)),
+    ("stg_promotion_program", ("promotion_id",)),
+    ("stg_return_transactions", ("return_id",)),
+    ("dim_customers", ("customer_id",)),
+    ("dim_products", ("product_id",)),
+    ("dim_distributors", ("distributor_id",)),
+)
+_ALL_LAYERS = (
+    [("raw", s.table) for s in specs.SILVER_ORDER]
+    + [("staging", s.silver) for s in specs.SILVER_ORDER]
+    + [("dwh", n) for n in ("dim_date", "dim_employees", "dim_customers", "dim_products",
+                            "dim_distributors", "fact_sales", "fact_targets", "fact_returns",
+                            "mart_sales_vs_target", "mart_distributor_performance")])
+
+
+def _null_key_rows() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{k}' AS key_column, "
+        f"CAST(count(*) FILTER (WHERE {k} IS NULL) AS BIGINT) AS null_count FROM {t}"
+        for t, k in _NULL_KEYS)
+
+
+def _duplicate_rows() -> str:
+    parts = []
+    for t, keys in _UNIQUE_KEYS:
+        k2 = keys[1] if len(keys) > 1 else "CAST(NULL AS VARCHAR)"
+        parts.append(f"SELECT '{t}' AS table_name, {keys[0]} AS key_1, {k2} AS key_2, "
+                     f"CAST(count(*) AS BIGINT) AS row_count FROM {t} "
+                     f"GROUP BY {', '.join(keys)} HAVING count(*) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+_FLAG_ROWS = """
+SELECT 'target_latest' AS check_name, employee_id, year, month,
+       CAST(count(*) FILTER (WHERE is_latest) AS BIGINT) AS flagged_count
+FROM stg_sales_targets_versioned GROUP BY employee_id, year, month
+HAVING count(*) FILTER (WHERE is_latest) <> 1
+UNION ALL
+SELECT 'employee_current', employee_id, CAST(NULL AS INTEGER), CAST(NULL AS INTEGER),
+       CAST(count(*) FILTER (WHERE is_current) AS BIGINT)
+FROM dim_employees GROUP BY employee_id HAVING count(*) FILTER (WHERE is_current) <> 1"""
+
+_SILVER_AND_GOLD = tuple(n for layer, n in _ALL_LAYERS if layer != "raw")
+
+NULL_KEY_COUNTS_SQL = with_tables(_null_key_rows(), *(t for t, _ in _NULL_KEYS))
+DUPLICATE_KEY_REPORT_SQL = with_tables(_duplicate_rows(), *(t for t, _ in _UNIQUE_KEYS))
+REPEATED_KEY_REPORT_SQL = with_tables("""
+SELECT 'stg_territory_mapping' AS table_name, territory_id AS key_value,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM stg_territory_mapping GROUP BY territory_id HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_employees', employee_id, CAST(count(*) AS BIGINT)
+FROM dim_employees GROUP BY employee_id HAVING count(*) > 1""",
+                                      "stg_territory_mapping", "dim_employees")
+EXACTLY_ONE_FLAG_CHECK_SQL = with_tables(_FLAG_ROWS, "stg_sales_targets_versioned",
+                                         "dim_employees")
+FACT_ORPHAN_COUNTS_SQL = with_tables("""
+SELECT CAST(count(*) FILTER (WHERE customer_sk IS NULL) AS BIGINT) AS orphan_customers,
+       CAST(count(*) FILTER (WHERE product_sk IS NULL) AS BIGINT) AS orphan_products,
+       CAST(count(*) FILTER (WHERE employee_sk IS NULL) AS BIGINT) AS orphan_employees,
+       CAST(count(*) AS BIGINT) AS fact_rows
+FROM fact_sales""", "fact_sales")
+LAYER_ROW_RECONCILIATION_SQL = with_tables("\nUNION ALL\n".join(
+    f"SELECT '{layer}' AS layer, '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count "
+    f"FROM {name}" for layer, name in _ALL_LAYERS), *_SILVER_AND_GOLD)
+TARGET_COVERAGE_CHECK_SQL = with_tables("""
+SELECT CAST(count(*) AS BIGINT) AS mart_rows,
+       CAST(count(*) FILTER (WHERE target_revenue IS NULL) AS BIGINT) AS rows_without_target,
+       CAST(count(*) FILTER (WHERE target_revenue = 0) AS BIGINT) AS zero_targets
+FROM mart_sales_vs_target""", "mart_sales_vs_target")
+
+
+def _profile(spec: RawSpec) -> str:
+    keys = spec.profile_key
+    filled = " AND ".join(f"{k} IS NOT NULL AND {k} <> ''" for k in keys)
+    distinct = (f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(keys)} FROM {spec.table} "
+                f"WHERE {filled}))")
+    return (f"SELECT '{spec.table}' AS table_name, CAST(count(*) AS BIGINT) AS total_rows, "
+            f"CAST(count(*) FILTER (WHERE NOT ({filled})) AS BIGINT) AS blank_keys, "
+            f"CAST({distinct} AS BIGINT) AS distinct_keys, "
+            f"CAST(count(*) FILTER (WHERE {filled}) - {distinct} AS BIGINT) AS surplus_rows "
+            f"FROM {spec.table}")
+
+
+RAW_KEY_PROFILE_SQL = "\nUNION ALL\n".join(_profile(s) for s in specs.SILVER_ORDER)
+TOP_TARGET_VERSION_GROUPS_SQL = with_tables("""
+SELECT employee_id, year, month, CAST(count(*) AS BIGINT) AS version_count
+FROM stg_sales_targets_versioned GROUP BY employee_id, year, month
+ORDER BY version_count DESC, employee_id, year, month LIMIT 20""",
+                                            "stg_sales_targets_versioned")
+
+
+def _quality_report() -> str:
+    parts = [f"SELECT 'null_key' AS check_name, '{t}' AS table_name, "
+             f"CAST(count(*) FILTER (WHERE {k} IS NULL) AS BIGINT) AS violations FROM {t}"
+             for t, k in _NULL_KEYS]
+    for t, keys in _UNIQUE_KEYS:
+        parts.append(f"SELECT 'duplicate_key', '{t}', CAST(count(*) AS BIGINT) FROM "
+                     f"(SELECT 1 FROM {t} GROUP BY {', '.join(keys)} HAVING count(*) > 1)")
+    parts.append("SELECT 'exactly_one', 'stg_sales_targets_versioned', CAST(count(*) AS BIGINT) "
+                 "FROM flags WHERE check_name = 'target_latest'")
+    parts.append("SELECT 'exactly_one', 'dim_employees', CAST(count(*) AS BIGINT) "
+                 "FROM flags WHERE check_name = 'employee_current'")
+    for sk in ("customer_sk", "product_sk", "employee_sk"):
+        parts.append(f"SELECT 'orphan', 'fact_sales.{sk}', "
+                     f"CAST(count(*) FILTER (WHERE {sk} IS NULL) AS BIGINT) FROM fact_sales")
+    parts.append("SELECT 'fact_vs_silver', 'fact_sales', CAST(abs((SELECT count(*) FROM "
+                 "fact_sales) - (SELECT count(*) FROM stg_sales_transactions)) AS BIGINT)")
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT *, violations = 0 AS passed FROM ({body}) r"
+
+
+_CTES["flags"] = (_FLAG_ROWS, ("stg_sales_targets_versioned", "dim_employees"))
+DATA_QUALITY_REPORT_SQL = with_tables(_quality_report(), "flags", "fact_sales",
+                                      *(t for t, _ in _UNIQUE_KEYS), "stg_employees")
+
+
+# Analytical queries.
+
+def _label(col: str) -> str:
+    """NFC, surrounding white space removed, lower case."""
+    return (f"lower(regexp_replace(nfc_normalize({col}), '^[ \\t\\n\\r\\f\\v]+|"
+            f"[ \\t\\n\\r\\f\\v]+$', '', 'g'))")
+
+
+_YM = ("CAST(year(date_key) AS INTEGER) AS year, CAST(month(date_key) AS INTEGER) AS month")
+_SALES = "(SELECT *, order_date AS date_key FROM stg_sales_transactions)"
+
+SALES_BY_TEAM_AT_SALE_TIME_SQL = with_tables("""
+SELECT e.team, e.region, CAST(year(f.date_key) AS INTEGER) AS year,
+       CAST(month(f.date_key) AS INTEGER) AS month,
+       CAST(sum(f.net_amount) AS DECIMAL(30,4)) AS net_sales, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(count(DISTINCT f.employee_id) AS BIGINT) AS employee_count
+FROM fact_sales f JOIN dim_employees e ON e.employee_sk = f.employee_sk
+GROUP BY 1, 2, 3, 4""", "fact_sales", "dim_employees")
+
+MONTHLY_SALES_BY_REGION_CHANNEL_SQL = with_tables(f"""
+SELECT {_YM}, {_label('region')} AS region, {_label('channel')} AS channel,
+       CAST(sum(net_amount) AS DECIMAL(30,4)) AS net_sales,
+       CAST(sum(gross_amount) AS DECIMAL(30,4)) AS gross_sales,
+       CAST(count(*) AS BIGINT) AS line_count, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count
+FROM {_SALES} s GROUP BY 1, 2, 3, 4""", "stg_sales_transactions")
+
+FISCAL_YEAR_SALES_SUMMARY_SQL = with_tables(f"""
+SELECT CAST(CASE WHEN month(date_key) >= 9 THEN year(date_key) ELSE year(date_key) - 1 END
+            AS INTEGER) AS fiscal_year,
+       CAST(sum(net_amount) AS DECIMAL(30,4)) AS net_sales,
+       CAST(sum(gross_amount) AS DECIMAL(30,4)) AS gross_sales,
+       CAST(count(*) AS BIGINT) AS line_count, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customer_count,
+       min(date_key) AS first_date, max(date_key) AS last_date
+FROM {_SALES} s GROUP BY 1""", "stg_sales_transactions")
+
+NET_SALES_AFTER_RETURNS_SQL = with_tables(f"""
+SELECT COALESCE(s.employee_id, r.employee_id) AS employee_id, COALESCE(s.year, r.year) AS year,
+       COALESCE(s.month, r.month) AS month, CAST(s.sales AS DECIMAL(30,4)) AS sales,
+       CAST(r.returns AS DECIMAL(30,4)) AS returns,
+       CAST(COALESCE(s.sales, 0) - COALESCE(r.returns, 0) AS DECIMAL(31,4)) AS net_after_returns
+FROM (SELECT employee_id, {_YM}, sum(net_amount) AS sales FROM {_SALES} x
+      WHERE employee_id IS NOT NULL GROUP BY 1, 2, 3) s
+FULL OUTER JOIN (SELECT employee_id, {_YM}, sum(return_amount) AS returns FROM fact_returns
+      WHERE employee_id IS NOT NULL GROUP BY 1, 2, 3) r
+  ON s.employee_id = r.employee_id AND s.year IS NOT DISTINCT FROM r.year
+ AND s.month IS NOT DISTINCT FROM r.month""", "stg_sales_transactions", "fact_returns")
+
+RETURN_RATE_BY_PRODUCT_SQL = with_tables("""
+SELECT COALESCE(s.product_id, r.product_id) AS product_id,
+       CAST(s.sold AS DECIMAL(30,4)) AS sold_quantity,
+       CAST(r.ret AS DECIMAL(30,4)) AS returned_quantity,
+       CASE WHEN s.sold IS NULL OR r.ret IS NULL OR s.sold = 0 THEN NULL
+            ELSE CAST(r.ret AS DOUBLE) / CAST(s.sold AS DOUBLE) END AS return_rate
+FROM (SELECT product_id, sum(quantity) AS sold FROM stg_sales_transactions
+      WHERE product_id IS NOT NULL GROUP BY 1) s
+FULL OUTER JOIN (SELECT product_id, sum(return_quantity) AS ret FROM fact_returns
+      WHERE product_id IS NOT NULL GROUP BY 1) r ON s.product_id = r.product_id""",
+                                         "stg_sales_transactions", "fact_returns")
+
+TOP_CUSTOMERS_BY_NET_SALES_SQL = with_tables("""
+SELECT CAST(row_number() OVER (ORDER BY t.net_sales DESC, t.customer_id) AS INTEGER) AS rank,
+       t.customer_id, c.customer_name, CAST(t.net_sales AS DECIMAL(30,4)) AS net_sales,
+       t.line_count
+FROM (SELECT customer_id, sum(net_amount) AS net_sales, CAST(count(*) AS BIGINT) AS line_count
+      FROM stg_sales_transactions WHERE customer_id IS NOT NULL GROUP BY 1
+      HAVING sum(net_amount) IS NOT NULL ORDER BY net_sales DESC, customer_id LIMIT 20) t
+LEFT JOIN dim_customers c ON c.customer_id = t.customer_id""",
+                                             "stg_sales_transactions", "dim_customers")
+
+PROMOTION_WINDOW_SALES_SQL = with_tables("""
+SELECT p.promotion_id, p.promotion_name, p.start_date, p.end_date,
+       CAST(count(s.order_id) AS BIGINT) AS line_count,
+       CAST(sum(s.net_amount) AS DECIMAL(30,4)) AS net_sales
+FROM stg_promotion_program p
+LEFT JOIN stg_sales_transactions s
+  ON s.order_date BETWEEN p.start_date AND p.end_date
+ AND (trim(p.applicable_products) = 'ALL'
+      OR list_contains(list_transform(string_split(p.applicable_products, ','), lambda x: trim(x)),
+                       s.product_id))
+GROUP BY 1, 2, 3, 4""", "stg_promotion_program", "stg_sales_transactions")
+
+DISTRIBUTOR_MONTHLY_FILL_RATE_SQL = with_tables("""
+SELECT distributor_id, CAST(year(order_date) AS INTEGER) AS year,
+       CAST(month(order_date) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS order_count,
+       CAST(sum(fill_rate_pct) AS DOUBLE) / count(fill_rate_pct) AS avg_fill_rate_pct,
+       CAST(sum(gross_amount) AS DECIMAL(30,4)) AS total_gross_amount,
+       CAST(sum(delivered_amount) AS DECIMAL(30,4)) AS total_delivered_amount,
+       CAST(count(*) FILTER (WHERE qty_delivered IS NULL) AS BIGINT) AS undelivered_orders
+FROM stg_distributor_orders GROUP BY 1, 2, 3""", "stg_distributor_orders")
+
+ONTIME_RATE_BY_REGION_SQL = with_tables(f"""
+SELECT {_label('region')} AS region, CAST(year(order_date) AS INTEGER) AS year,
+       CAST(count(*) AS BIGINT) AS order_count,
+       CAST(count(*) FILTER (WHERE ontime_delivery IN ('Y', 'true', 'True', '1')) AS BIGINT)
+           AS ontime_orders,
+       CAST(count(*) FILTER (WHERE ontime_delivery IN ('Y', 'true', 'True', '1')) AS DOUBLE)
+           / count(*) AS ontime_rate
+FROM stg_distributor_orders GROUP BY 1, 2""", "stg_distributor_orders")
+
+TARGET_REVISION_HISTORY_SQL = with_tables("""
+SELECT employee_id, year, month, CAST(count(*) AS BIGINT) AS version_count,
+       max(plan_version) FILTER (WHERE is_latest) AS latest_plan_version,
+       max(target_revenue) FILTER (WHERE is_latest) AS latest_target,
+       max(target_revenue) FILTER (WHERE rn = 1) AS original_target,
+       CAST(max(target_revenue) FILTER (WHERE is_latest)
+            - max(target_revenue) FILTER (WHERE rn = 1) AS DECIMAL(21,4)) AS revision
+FROM (SELECT *, row_number() OVER (PARTITION BY employee_id, year, month ORDER BY
+             effective_from ASC NULLS FIRST, version_date ASC NULLS FIRST,
+             _ingested_at ASC NULLS FIRST, _source_file ASC NULLS FIRST) AS rn
+      FROM stg_sales_targets_versioned) t
+GROUP BY 1, 2, 3 HAVING count(*) >= 2""", "stg_sales_targets_versioned")
+
+SALES_VS_TARGET_BY_TEAM_SQL = with_tables(f"""
+SELECT team, region, year, month, employees, actual_sales, target_revenue,
+       {_round_ratio('100 * actual_sales', 'target_revenue', 1, 'DECIMAL(12,1)')}
+           AS achievement_pct
+FROM (SELECT t.team, t.region, m.year, m.month, CAST(count(*) AS BIGINT) AS employees,
+             CAST(sum(m.actual_sales) AS DECIMAL(30,4)) AS actual_sales,
+             CAST(sum(m.target_revenue) AS DECIMAL(30,4)) AS target_revenue
+      FROM mart_sales_vs_target m
+      JOIN (SELECT * FROM fact_targets WHERE is_latest) t
+        ON t.employee_id = m.employee_id AND t.year = m.year AND t.month = m.month
+      WHERE m.target_revenue IS NOT NULL GROUP BY 1, 2, 3, 4) g""",
+                                          "mart_sales_vs_target", "fact_targets")
+
+_ACTIVE = ("effective_date <= DATE '2025-12-31' AND "
+           "(expiry_date IS NULL OR expiry_date >= DATE '2025-12-31')")
+
+CUSTOMERS_WITHOUT_TERRITORY_SQL = with_tables(f"""
+SELECT c.customer_id, c.customer_name, c.province, c.region, c.channel
+FROM dim_customers c
+WHERE NOT EXISTS (SELECT 1 FROM stg_territory_mapping t
+                  WHERE t.customer_id = c.customer_id AND {_ACTIVE})""",
+                                              "dim_customers", "stg_territory_mapping")
+
+LATE_ARRIVING_SALES_LINES_SQL = """
+SELECT _source_file, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE lag_days > 2) AS BIGINT) AS late_lines,
+       CAST(max(lag_days) AS INTEGER) AS max_lag_days, min(_ingested_at) AS first_ingested_at
+FROM (SELECT _source_file, _ingested_at,
+             CAST(_ingested_at AS DATE) - TRY_CAST(order_date AS DATE) AS lag_days
+      FROM sales_transactions
+      WHERE regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        AND TRY_CAST(order_date AS DATE) IS NOT NULL) s
+GROUP BY 1"""
+
+EMPLOYEE_REGION_CHANGES_SQL = with_tables("""
+SELECT employee_id, CAST(count(*) AS BIGINT) AS version_count,
+       CAST(count(DISTINCT region) AS BIGINT) AS region_count,
+       max(region) FILTER (WHERE first_row) AS first_region,
+       max(region) FILTER (WHERE is_current) AS current_region
+FROM (SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY employee_sk) = 1
+             AS first_row FROM dim_employees) e
+GROUP BY 1 HAVING count(DISTINCT region) >= 2""", "dim_employees")
+
+EMPLOYEE_TERRITORY_COVERAGE_SQL = with_tables(f"""
+SELECT employee_id, CAST(count(DISTINCT territory_id) AS BIGINT) AS territories,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+       CAST(count(*) AS BIGINT) AS active_rows
+FROM stg_territory_mapping WHERE employee_id IS NOT NULL AND {_ACTIVE} GROUP BY 1""",
+                                              "stg_territory_mapping")
+
+DISTRIBUTOR_TIER_SUMMARY_SQL = with_tables("""
+SELECT tier, channel, CAST(count(*) AS BIGINT) AS distributors,
+       CAST(sum(order_count) AS BIGINT) AS order_count,
+       CAST(sum(total_gross_amount) AS DECIMAL(38,4)) AS total_gross_amount,
+       CAST(sum(total_delivered_amount) AS DECIMAL(38,4)) AS total_delivered_amount,
+       CASE WHEN sum(total_gross_amount) = 0 THEN NULL
+            ELSE CAST(sum(total_delivered_amount) AS DOUBLE)
+                 / CAST(sum(total_gross_amount) AS DOUBLE) END AS delivered_share,
+       sum(ontime_rate) / count(ontime_rate) AS mean_ontime_rate
+FROM mart_distributor_performance GROUP BY 1, 2""", "mart_distributor_performance")
+
+SALES_BY_WEEKDAY_SQL = with_tables("""
+SELECT d.fiscal_year, d.day_of_week, d.day_name,
+       CAST(sum(s.net_amount) AS DECIMAL(30,4)) AS net_sales,
+       CAST(count(*) AS BIGINT) AS line_count,
+       CAST(count(DISTINCT d.date_key) AS BIGINT) AS active_days
+FROM stg_sales_transactions s JOIN dim_date d ON d.date_key = s.order_date
+GROUP BY 1, 2, 3""", "stg_sales_transactions", "dim_date")
+
+PRODUCT_CATEGORY_MONTHLY_SALES_SQL = with_tables("""
+SELECT p.category, CAST(year(f.date_key) AS INTEGER) AS year,
+       CAST(month(f.date_key) AS INTEGER) AS month,
+       CAST(sum(f.net_amount) AS DECIMAL(30,4)) AS net_sales,
+       CAST(sum(f.gross_amount) AS DECIMAL(30,4)) AS gross_sales,
+       CAST(sum(f.quantity) AS DECIMAL(30,4)) AS quantity, CAST(count(*) AS BIGINT) AS line_count
+FROM fact_sales f LEFT JOIN dim_products p ON p.product_sk = f.product_sk
+GROUP BY 1, 2, 3""", "fact_sales", "dim_products")
+
+DELIVERY_DELAY_BY_DISTRIBUTOR_SQL = with_tables("""
+SELECT distributor_id, CAST(count(*) AS BIGINT) AS delivered_orders,
+       CAST(count(*) FILTER (WHERE delay < 0) AS BIGINT) AS early_orders,
+       CAST(count(*) FILTER (WHERE delay = 0) AS BIGINT) AS on_date_orders,
+       CAST(count(*) FILTER (WHERE delay > 0) AS BIGINT) AS late_orders,
+       CAST(sum(delay) AS DOUBLE) / count(delay) AS mean_delay_days,
+       CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM (SELECT distributor_id, actual_delivery_date - expected_delivery_date AS delay
+      FROM stg_distributor_orders
+      WHERE expected_delivery_date IS NOT NULL AND actual_delivery_date IS NOT NULL) o
+GROUP BY 1""", "stg_distributor_orders")
+
+RETURNS_BY_REASON_MONTH_SQL = with_tables(f"""
+SELECT {_label('return_reason')} AS return_reason, status, {_YM},
+       CAST(count(*) AS BIGINT) AS returns,
+       CAST(sum(return_quantity) AS DECIMAL(30,4)) AS return_quantity,
+       CAST(sum(return_amount) AS DECIMAL(30,4)) AS return_amount
+FROM fact_returns GROUP BY 1, 2, 3, 4""", "fact_returns")

@@ -56,3 +56,8 @@ def assert_same(df, con, sql, name=""):
                 assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (name, i, g, w)
             else:
                 assert a == b, f"{name}: row {i}\n got  {g}\n want {w}"
+
+
+def _label_sql(col: str) -> str:
+    return (f"lower(regexp_replace(nfc_normalize({col}), '^[ \\t\\n\\r\\f\\v]+|"
+            f"[ \\t\\n\\r\\f\\v]+$', '', 'g'))")
