@@ -8,11 +8,20 @@ folder (under ``spark.checkpoint.dir``) and return the stored copy.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.plans import analytics, quality
 from tallyspark.plans.models import Models
 from tallyspark.plans.warehouse import Warehouse
+from tallyspark.sources import ingest, specs
+from tallyspark.sources.tables import read_table
+
+# Load time stamped on rows landed by the ingestion jobs.
+LOAD_TIME = dt.datetime(2026, 7, 1, 8, 0, 0)
 
 
 def models(spark: SparkSession, data_dir: str) -> Models:
@@ -210,3 +219,100 @@ def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> Da
 
 def approx_net_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_net_amount_quantiles(models(spark, data_dir))
+
+
+# Ingestion from the file drop.
+
+def ingestor(spark: SparkSession, data_dir: str, job: str,
+             loaded_at: dt.datetime = LOAD_TIME) -> ingest.Ingestor:
+    """An ingestor with its own warehouse and a batch id fixed by job and folder,
+    so running a job again replays its batch instead of loading twice."""
+    batch_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"tallyspark/{job}/{data_dir}"))
+    warehouse = Warehouse.in_shared_dir(spark, f"ingest-{job}")
+    return ingest.Ingestor(spark, warehouse, batch_id, loaded_at)
+
+
+def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landed_files")
+
+
+def _ingest_source(spark, data_dir, job, spec, mode, extensions, newest):
+    return ingestor(spark, data_dir, job).load_source(
+        landed_files(spark, data_dir), spec, mode, extensions, newest)
+
+
+def ingest_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_source(spark, data_dir, "sales", specs.SALES, ingest.CSV, (".csv",), False)
+
+
+def ingest_return_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_source(spark, data_dir, "returns", specs.RETURNS, ingest.CSV, (".csv",),
+                          False)
+
+
+def ingest_distributor_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_source(spark, data_dir, "distributor-orders", specs.DISTRIBUTOR_ORDERS,
+                          ingest.CSV, (".csv",), False)
+
+
+def ingest_target_plan_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_source(spark, data_dir, "target-plan", specs.TARGET_PLAN, ingest.CSV,
+                          (".csv",), False)
+
+
+def ingest_customer_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_source(spark, data_dir, "customers", specs.CUSTOMERS, ingest.CSV,
+                          (".csv",), True)
+
+
+def ingest_distributor_master_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_source(spark, data_dir, "distributors", specs.DISTRIBUTORS, ingest.CSV,
+                          (".csv",), True)
+
+
+def ingest_product_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_source(spark, data_dir, "products", specs.PRODUCTS, ingest.DATA_SHEET,
+                          (".xlsm",), True)
+
+
+def ingest_employee_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_source(spark, data_dir, "employees", specs.EMPLOYEES,
+                          ingest.FIRST_SHEET, (".xlsx",), True)
+
+
+def ingest_territory_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_source(spark, data_dir, "territories", specs.TERRITORIES,
+                          ingest.FIRST_SHEET, (".xlsx",), True)
+
+
+def ingest_promotion_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_source(spark, data_dir, "promotions", specs.PROMOTIONS,
+                          ingest.ALL_SHEETS, (".xlsx",), True)
+
+
+def ingest_inbox_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route and load the whole inbox; the audit rows of the run."""
+    return ingestor(spark, data_dir, "inbox").load_inbox(landed_files(spark, data_dir))
+
+
+def incremental_inbox_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the inbox files no earlier batch loaded successfully; the run's audit."""
+    return ingestor(spark, data_dir, "incremental").load_inbox(
+        landed_files(spark, data_dir), only_new=True)
+
+
+def ingest_log_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table of the ten routes: successful and failed files, rows loaded."""
+    audit = ingest_inbox_by_prefix(spark, data_dir)
+    return ingest.source_coverage(spark, audit)
+
+
+def ingest_wide_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingestor(spark, data_dir, "wide-targets").load_wide_targets(
+        landed_files(spark, data_dir))
+
+
+def target_archive_version_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    loader = ingestor(spark, data_dir, "wide-targets")
+    archive = loader.load_wide_targets(landed_files(spark, data_dir))
+    return ingest.archive_summary(archive, loader.registry_rows())
