@@ -316,3 +316,52 @@ def target_archive_version_summary(spark: SparkSession, data_dir: str) -> DataFr
     loader = ingestor(spark, data_dir, "wide-targets")
     archive = loader.load_wide_targets(landed_files(spark, data_dir))
     return ingest.archive_summary(archive, loader.registry_rows())
+
+
+# Streaming over the raw sales table.
+
+def _sales_stream(spark: SparkSession, data_dir: str, job: str):
+    from tallyspark.session import shared_dir
+    from tallyspark.streaming.sales import read_raw_sales_stream, run_sales_stream
+
+    tag = uuid.uuid5(uuid.NAMESPACE_URL, f"tallyspark/{job}/{data_dir}").hex[:12]
+    root = f"{shared_dir(spark)}/stream-{job}-{tag}"
+    stream = read_raw_sales_stream(spark, data_dir, glob="sales_transactions.parquet")
+    return run_sales_stream(stream, f"{root}/out", f"{root}/checkpoint")
+
+
+def streaming_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver sales table kept by merging the raw sales stream."""
+    return _sales_stream(spark, data_dir, "upsert").silver(spark)
+
+
+def streaming_monthly_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net sales per salesperson maintained from the raw sales stream."""
+    return _sales_stream(spark, data_dir, "monthly").monthly_actuals(spark)
+
+
+# Whole-warehouse and incremental dimension jobs.
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all silver and gold tables from raw; one row per stored table."""
+    from tallyspark.plans.refresh import refresh_warehouse
+
+    return refresh_warehouse(models(spark, data_dir), Warehouse.in_shared_dir(spark))
+
+
+def customer_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer loads merged in load order into a type-1 dimension with stable keys."""
+    from tallyspark.plans import merges
+
+    m = models(spark, data_dir)
+    merged = merges.customer_dimension_merge(m.raw("customer_master"))
+    return Warehouse.in_shared_dir(spark).overwrite(merged, "dwh", "dim_customers_merged")
+
+
+def employee_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee loads merged in load order into a type-2 dimension."""
+    from tallyspark.plans import merges
+
+    m = models(spark, data_dir)
+    merged = merges.employee_scd2_merge(m.raw("employee_master"))
+    return Warehouse.in_shared_dir(spark).overwrite(merged, "dwh", "dim_employees_merged")

@@ -537,3 +537,25 @@ SELECT {_label('return_reason')} AS return_reason, status, {_YM},
        CAST(sum(return_quantity) AS DECIMAL(30,4)) AS return_quantity,
        CAST(sum(return_amount) AS DECIMAL(30,4)) AS return_amount
 FROM fact_returns GROUP BY 1, 2, 3, 4""", "fact_returns")
+
+
+# Whole-warehouse refresh and the streaming results.
+
+WAREHOUSE_REFRESH_SQL = with_tables("\nUNION ALL\n".join(
+    f"SELECT CAST({i} AS INTEGER) AS build_order, '{layer}' AS layer, "
+    f"'{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {name}"
+    for i, (layer, name) in enumerate(
+        [(lay, n) for lay, n in _ALL_LAYERS if lay != "raw"], start=1)), *_SILVER_AND_GOLD)
+STREAMING_SALES_UPSERT_SQL = STG_SALES_TRANSACTIONS_SQL
+STREAMING_MONTHLY_ACTUALS_SQL = with_tables(
+    "SELECT employee_id, year, month, actual_sales FROM mart_sales_vs_target",
+    "mart_sales_vs_target")
+EMPLOYEE_SCD2_MERGE_ROWS_SQL = with_tables(f"""
+SELECT {_EMPLOYEE}, effective_date AS effective_from,
+       COALESCE(lead(effective_date) OVER w - 1, resign_date) AS effective_to,
+       lead(effective_date) OVER w IS NULL AS is_current
+FROM (SELECT * FROM stg_employees WHERE effective_date IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY employee_id, version
+                                 ORDER BY _ingested_at DESC, 1) = 1) e
+WINDOW w AS (PARTITION BY employee_id ORDER BY effective_date, version NULLS LAST,
+             _ingested_at)""", "stg_employees")

@@ -45,6 +45,14 @@ class Warehouse:
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         df.write.mode("append").parquet(self.path(layer, table))
 
+    def write_batch(self, df: DataFrame, layer: str, table: str, batch_id: str) -> None:
+        """Add one load to an append-only table as its own ``_load=<batch>`` folder.
+
+        Writing the same batch again replaces that folder, so a replayed load
+        never duplicates rows; other loads are untouched.
+        """
+        df.write.mode("overwrite").parquet(f"{self.path(layer, table)}/_load={batch_id}")
+
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
 

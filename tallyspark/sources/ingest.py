@@ -8,11 +8,12 @@ instead of a failed job.  Decoded rows are written once to a landing folder
 of the batch, then appended to each raw table; the audit rows are appended to
 the ingest log last.
 
-The log is the commit record: a raw row counts only when the log holds a
-SUCCESS row for its ``(_batch_id, _source_file)``.  A run that stops between
-the two appends leaves rows nobody reads, and a resumed run loads those files
-again under a new batch, so nothing is lost or counted twice.  Replaying a
-batch id loads nothing new.
+Every load writes its own ``_load=<batch id>`` folder in each table, so
+replaying a batch replaces its folders instead of adding rows.  The log is
+the commit record: a raw row counts only when the log holds a SUCCESS row for
+its ``(_batch_id, _source_file)``.  A run that stops between the data and the
+log leaves rows nobody reads, and a resumed run loads those files again under
+a new batch, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -226,7 +227,8 @@ class Ingestor:
     # Reading the committed state.
 
     def log(self) -> DataFrame:
-        return self.warehouse.read_or_empty("raw", LOG, STORED_LOG_SCHEMA)
+        return (self.warehouse.read_or_empty("raw", LOG, STORED_LOG_SCHEMA)
+                .select(*STORED_LOG_SCHEMA.fieldNames()))
 
     def audit(self) -> DataFrame:
         """The audit rows of this batch, in the log's public columns."""
@@ -247,12 +249,6 @@ class Ingestor:
 
     # Loading.
 
-    def _pending(self, files: DataFrame) -> DataFrame:
-        """Files this batch has not processed yet (replays load nothing)."""
-        seen = (self.log().filter(F.col("batch_id") == self.batch_id)
-                .select(F.col("source_path").alias("path")))
-        return files.join(seen, "path", "left_anti")
-
     def _decode(self, routed: DataFrame) -> DataFrame:
         parallelism = self.spark.sparkContext.defaultParallelism
         spread = routed.select("path", "modification_time", "content", "table",
@@ -288,7 +284,7 @@ class Ingestor:
     def load(self, routed: DataFrame) -> DataFrame:
         """Decode and append routed files (columns path, modification_time,
         content, table, mode); return this batch's audit rows."""
-        staged = self._stage(self._decode(self._pending(routed)), "files")
+        staged = self._stage(self._decode(routed), "files")
         tables = [r.table for r in staged.filter(F.col("kind") == "row")
                   .select("table").distinct().collect()]  # at most the ten raw tables
         for table in tables:
@@ -299,8 +295,9 @@ class Ingestor:
                               F.lit(self.platform).alias("_source_platform"),
                               _timestamp(self.loaded_at).alias("_ingested_at"),
                               F.lit(self.batch_id).alias("_batch_id"))
-            self.warehouse.append(out, "raw", table)
-        self.warehouse.append(self._log_rows(staged, F.col("table")), "raw", LOG)
+            self.warehouse.write_batch(out, "raw", table, self.batch_id)
+        self.warehouse.write_batch(self._log_rows(staged, F.col("table")), "raw", LOG,
+                                   self.batch_id)
         return self.audit()
 
     def load_source(self, landed: DataFrame, spec: RawSpec, mode: str,
@@ -331,7 +328,7 @@ class Ingestor:
 
     def load_wide_targets(self, landed: DataFrame) -> DataFrame:
         """Archive wide target workbooks as long rows; return this batch's rows."""
-        files = self._pending(select_files(landed, TARGETS, None, (".xlsx",)))
+        files = select_files(landed, TARGETS, None, (".xlsx",))
         parallelism = self.spark.sparkContext.defaultParallelism
         decoded = (files.select("path", "modification_time", "content")
                    .repartition(max(parallelism, 1), "path")
@@ -339,19 +336,21 @@ class Ingestor:
         staged = self._stage(decoded, "targets")
         stamp = [_timestamp(self.loaded_at).alias("_ingested_at"),
                  F.lit(self.batch_id).alias("_batch_id")]
-        self.warehouse.append(
+        self.warehouse.write_batch(
             staged.filter(F.col("kind") == "row").select(
                 "version_label", "employee_code", "month_col", "target_value",
-                "source_file", "sheet_name", *stamp), "raw", ARCHIVE)
-        self.warehouse.append(
+                "source_file", "sheet_name", *stamp), "raw", ARCHIVE, self.batch_id)
+        self.warehouse.write_batch(
             staged.filter(F.col("kind") == "sheet").select(
                 "version_label", "source_file", "sheet_name", "sheet_index", *stamp),
-            "raw", REGISTRY)
-        self.warehouse.append(self._log_rows(staged, F.lit(ARCHIVE)), "raw", LOG)
+            "raw", REGISTRY, self.batch_id)
+        self.warehouse.write_batch(self._log_rows(staged, F.lit(ARCHIVE)), "raw", LOG,
+                                   self.batch_id)
         return self.archive_rows()
 
     def _committed_archive(self, table: str, schema: T.StructType) -> DataFrame:
-        stored = self.warehouse.read_or_empty("raw", table, schema)
+        stored = self.warehouse.read_or_empty("raw", table, schema).select(
+            *schema.fieldNames())
         ok = (self.log().filter((F.col("status") == "SUCCESS")
                                 & (F.col("source_name") == ARCHIVE))
               .select(F.col("batch_id").alias("_batch_id"),

@@ -138,11 +138,11 @@ def test_replay_and_resume_never_duplicate(spark):
     loader.load_inbox(files)
     loader.load_inbox(files)  # replaying the batch loads nothing new
     assert loader.committed(specs.CUSTOMERS).count() == 1
-    # A stopped run: rows appended, audit never written.  They stay invisible,
+    # A stopped run: rows written, audit never written.  They stay invisible,
     # and a resumed run under a new batch loads the file once.
     stopped = ingest.Ingestor(spark, loader.warehouse, "stopped", LOADED)
     orphan = loader.committed(specs.RETURNS).withColumn("_batch_id", F.lit("stopped"))
-    loader.warehouse.append(orphan, "raw", "return_transactions")
+    loader.warehouse.write_batch(orphan, "raw", "return_transactions", "stopped")
     assert stopped.committed(specs.RETURNS).count() == 1
     resumed = ingest.Ingestor(spark, loader.warehouse, "resumed", LOADED)
     audit = resumed.load_inbox(files, only_new=True)
