@@ -20,10 +20,12 @@ def keep_latest(df: DataFrame, keys: Sequence[str],
                 order: Sequence[Column] | None = None) -> DataFrame:
     """One row per key: the first in ``order``.
 
-    A ranking window filtered to rank 1; Catalyst turns it into a
-    ``WindowGroupLimit`` on both sides of the shuffle, so each map task ships
-    at most one row per key it holds.  Unlike ``dropDuplicates`` the winner
-    is defined, and the whole winning row is kept.
+    A ranking window filtered to rank 1: one shuffle on the key and one sort
+    per reduce partition.  (Catalyst can add a map-side ``WindowGroupLimit``;
+    the session defaults switch it off because reloads of a key sit in
+    different files, so it would sort everything twice to drop little.)
+    Unlike ``dropDuplicates`` the winner is defined, and the whole winning
+    row is kept.
     """
     w = Window.partitionBy(*keys).orderBy(*(order or load_order()))
     return (df.withColumn("_rank", F.row_number().over(w))
