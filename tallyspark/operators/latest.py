@@ -20,10 +20,10 @@ def keep_latest(df: DataFrame, keys: Sequence[str],
                 order: Sequence[Column] | None = None) -> DataFrame:
     """One row per key: the first in ``order``.
 
-    A ranking window filtered to rank 1: one shuffle on the key and one sort
-    per reduce partition.  (Catalyst can add a map-side ``WindowGroupLimit``;
-    the session defaults switch it off because reloads of a key sit in
-    different files, so it would sort everything twice to drop little.)
+    A ranking window filtered to rank 1.  Catalyst plans it as a
+    ``WindowGroupLimit`` on both sides of the shuffle: each map task keeps
+    one row per key before shipping, so a key repeated millions of times
+    (a file replayed over and over) reaches its reducer as one row per task.
     Unlike ``dropDuplicates`` the winner is defined, and the whole winning
     row is kept.
     """

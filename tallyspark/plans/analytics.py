@@ -197,25 +197,22 @@ def ontime_rate_by_region(m: Models) -> DataFrame:
                           / F.col("order_count").cast("double"))
 
 
-def _reverse_target_order() -> list:
-    return [F.col("effective_from").asc_nulls_first(),
-            F.col("version_date").asc_nulls_first(),
-            F.col("_ingested_at").asc_nulls_first(),
-            F.col("_source_file").asc_nulls_first()]
-
-
 def target_revision_history(m: Models) -> DataFrame:
-    """For revised employee-months: original against latest target."""
+    """For revised employee-months: original against latest target.
+
+    The original is the last row in version order, i.e. the least of the
+    struct (effective_from, version_date, _ingested_at, _source_file) with
+    NULLs first; ``min_by`` finds it with partial aggregation, so a month
+    with very many versions never gathers in one task.
+    """
     keys = ["employee_id", "year", "month"]
-    targets = m["stg_sales_targets_versioned"]
-    w = Window.partitionBy(*keys).orderBy(*_reverse_target_order())
-    marked = targets.withColumn("_is_original", F.row_number().over(w) == 1)
-    agg = (marked.groupBy(*keys)
-                 .agg(F.count(F.lit(1)).alias("version_count"),
-                      F.max_by("plan_version", "is_latest").alias("latest_plan_version"),
-                      F.max_by("target_revenue", "is_latest").alias("latest_target"),
-                      F.max_by("target_revenue", "_is_original").alias("original_target"))
-                 .filter(F.col("version_count") >= 2))
+    order = F.struct("effective_from", "version_date", "_ingested_at", "_source_file")
+    agg = (m["stg_sales_targets_versioned"].groupBy(*keys)
+           .agg(F.count(F.lit(1)).alias("version_count"),
+                F.max_by("plan_version", "is_latest").alias("latest_plan_version"),
+                F.max_by("target_revenue", "is_latest").alias("latest_target"),
+                F.min_by("target_revenue", order).alias("original_target"))
+           .filter(F.col("version_count") >= 2))
     return agg.withColumn("revision", (F.col("latest_target") - F.col("original_target"))
                           .cast(T.DecimalType(21, 4)))
 

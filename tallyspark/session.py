@@ -15,10 +15,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Latest-row selection keeps one row per key.  Repeated loads of a key
-    # land in different files, hence different map tasks, so a map-side
-    # partial group limit rarely drops anything and costs a full extra sort.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
 }
 
 

@@ -24,7 +24,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,10 +127,12 @@ def select_files(landed: DataFrame, root: str, prefix: str | None = None,
         cond = cond & ext
     files = landed.filter(cond)
     if newest_per_folder:
-        w = Window.partitionBy(folder(path)).orderBy(F.col("modification_time").desc(),
-                                                      path.desc())
-        files = (files.withColumn("_newest", F.row_number().over(w) == 1)
-                      .filter("_newest").drop("_newest"))
+        # Decide on metadata only (partial aggregation per folder), then keep
+        # the chosen paths: file contents never gather by folder.
+        newest = (files.groupBy(folder(path).alias("_folder"))
+                  .agg(F.max_by("path", F.struct("modification_time", "path")).alias("path"))
+                  .select("path"))
+        files = files.join(newest, "path", "left_semi")
     return files
 
 
@@ -250,10 +252,10 @@ class Ingestor:
     # Loading.
 
     def _decode(self, routed: DataFrame) -> DataFrame:
-        parallelism = self.spark.sparkContext.defaultParallelism
-        spread = routed.select("path", "modification_time", "content", "table",
-                               "mode").repartition(max(parallelism, 1), "path")
-        return spread.mapInPandas(_decode_partition, DECODED_SCHEMA)
+        # Files are decoded where the scan puts them; shuffling their bytes
+        # first would move the whole drop across the network.
+        return (routed.select("path", "modification_time", "content", "table", "mode")
+                .mapInPandas(_decode_partition, DECODED_SCHEMA))
 
     def _stage(self, decoded: DataFrame, kind: str) -> DataFrame:
         """Write the decoded files once to the batch's landing folder."""
@@ -329,9 +331,7 @@ class Ingestor:
     def load_wide_targets(self, landed: DataFrame) -> DataFrame:
         """Archive wide target workbooks as long rows; return this batch's rows."""
         files = select_files(landed, TARGETS, None, (".xlsx",))
-        parallelism = self.spark.sparkContext.defaultParallelism
         decoded = (files.select("path", "modification_time", "content")
-                   .repartition(max(parallelism, 1), "path")
                    .mapInPandas(_decode_wide_partition, WIDE_SCHEMA))
         staged = self._stage(decoded, "targets")
         stamp = [_timestamp(self.loaded_at).alias("_ingested_at"),
