@@ -1,13 +1,17 @@
 """Full warehouse refresh: every silver and gold table in dependency order.
 
-Each table is overwritten and read back before the next one is built, so
-later models read the stored copy (lineage is cut at every layer and the
-facts always join the freshly numbered dimensions).  A rerun after a stop
-simply overwrites everything again; there is nothing to clean up.
+Tables are built level by level in dependency order; the tables of one level
+do not read each other, so their writes run as concurrent Spark jobs.  Each
+table is read back before the next level is built, so later models read the
+stored copy (lineage is cut at every layer and the facts always join the
+freshly numbered dimensions).  A rerun after a stop simply overwrites
+everything again; there is nothing to clean up.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -23,19 +27,38 @@ REFRESH_SCHEMA = T.StructType([
 ])
 
 
+# Dependency levels: a table reads only tables of earlier levels.
+LEVELS = (
+    ("stg_sales_transactions", "stg_customers", "stg_products", "stg_employees",
+     "stg_distributor_master", "stg_distributor_orders", "stg_sales_targets_versioned",
+     "stg_territory_mapping", "stg_promotion_program", "stg_return_transactions", "dim_date"),
+    ("dim_employees", "dim_customers", "dim_products", "dim_distributors", "fact_targets",
+     "fact_returns"),
+    ("fact_sales", "mart_distributor_performance"),
+    ("mart_sales_vs_target",),
+)
+
+
 def refresh_warehouse(models: Models, warehouse: Warehouse,
-                      run_checks: bool = True) -> DataFrame:
+                      run_checks: bool = True, max_parallel: int = 4) -> DataFrame:
     """Build and store the 20 tables; one row per table with its row count.
 
     The data-quality report runs on the stored tables afterwards and is
     stored as ``dwh/data_quality_report``; failed checks are reported there,
     not raised.
     """
-    built = []
-    for order, (layer, name) in enumerate(BUILD_ORDER, start=1):
-        stored = warehouse.overwrite(models[name], layer, name)
-        models.put(name, stored)
-        built.append((order, layer, name, stored.count()))
+    layer_of = dict((name, layer) for layer, name in BUILD_ORDER)
+    counts: dict[str, int] = {}
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        for level in LEVELS:
+            plans = {name: models[name] for name in level}  # built in order, lazily
+            stored = dict(zip(level, pool.map(
+                lambda name: warehouse.overwrite(plans[name], layer_of[name], name), level)))
+            for name, df in stored.items():
+                models.put(name, df)
+            counts.update(zip(level, pool.map(lambda name: stored[name].count(), level)))
+    built = [(order, layer, name, counts[name])
+             for order, (layer, name) in enumerate(BUILD_ORDER, start=1)]
     if run_checks:
         warehouse.overwrite(quality.data_quality_report(models), "dwh",
                             "data_quality_report")

@@ -251,11 +251,18 @@ class Ingestor:
 
     # Loading.
 
+    def _spread(self, files: DataFrame) -> DataFrame:
+        """Files are decoded where the scan puts them.  Only a scan with fewer
+        splits than the cluster has cores (a small drop) is spread by path
+        first; a large drop is never reshuffled with its bytes."""
+        cores = max(self.spark.sparkContext.defaultParallelism, 1)
+        if files.rdd.getNumPartitions() < cores:
+            return files.repartition(cores, "path")
+        return files
+
     def _decode(self, routed: DataFrame) -> DataFrame:
-        # Files are decoded where the scan puts them; shuffling their bytes
-        # first would move the whole drop across the network.
-        return (routed.select("path", "modification_time", "content", "table", "mode")
-                .mapInPandas(_decode_partition, DECODED_SCHEMA))
+        files = routed.select("path", "modification_time", "content", "table", "mode")
+        return self._spread(files).mapInPandas(_decode_partition, DECODED_SCHEMA)
 
     def _stage(self, decoded: DataFrame, kind: str) -> DataFrame:
         """Write the decoded files once to the batch's landing folder."""
@@ -331,7 +338,7 @@ class Ingestor:
     def load_wide_targets(self, landed: DataFrame) -> DataFrame:
         """Archive wide target workbooks as long rows; return this batch's rows."""
         files = select_files(landed, TARGETS, None, (".xlsx",))
-        decoded = (files.select("path", "modification_time", "content")
+        decoded = (self._spread(files.select("path", "modification_time", "content"))
                    .mapInPandas(_decode_wide_partition, WIDE_SCHEMA))
         staged = self._stage(decoded, "targets")
         stamp = [_timestamp(self.loaded_at).alias("_ingested_at"),
