@@ -46,6 +46,7 @@ CSV = "csv"
 FIRST_SHEET = "first_sheet"
 DATA_SHEET = "data_sheet"  # the sheet named 'Data', else the first
 ALL_SHEETS = "all_sheets"  # every sheet; program_name is the sheet's name
+UNSUPPORTED = "unsupported"  # any other extension: the file fails
 
 # Marker cells of total rows in the wide target workbooks (exact match after
 # stripping surrounding white space).
@@ -147,6 +148,8 @@ def _now() -> dt.datetime:
 
 def _decode_one(content: bytes, name: str, mode: str, columns: list[str]
                 ) -> list[list[str | None]]:
+    if mode == UNSUPPORTED:
+        raise FileError(f"unsupported file type: {name}")
     if mode == CSV:
         if not content:
             raise FileError("empty file")
@@ -207,7 +210,7 @@ def _route(files: DataFrame) -> DataFrame:
         hit = prefix_of(F.col("path")) == prefix
         table = F.when(hit, spec.table) if table is None else table.when(hit, spec.table)
         sheet = ALL_SHEETS if spec is specs.PROMOTIONS else FIRST_SHEET
-        pick = F.when(workbook, sheet).otherwise(CSV)
+        pick = F.when(workbook, sheet).when(name.endswith(".csv"), CSV).otherwise(UNSUPPORTED)
         mode = F.when(hit, pick) if mode is None else mode.when(hit, pick)
     return files.withColumn("table", table).withColumn("mode", mode).filter(
         F.col("table").isNotNull())

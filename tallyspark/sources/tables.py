@@ -20,9 +20,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, data_dir: str, spec: RawSpec | str) -> DataFrame:
-    """Read a raw source table with its declared column order."""
+    """Read a raw source table with its declared schema (nothing is inferred).
+
+    Columns are matched by name, so stored column order does not matter.
+    """
     if isinstance(spec, str):
         spec = BY_TABLE[spec]
-    df = read_table(spark, data_dir, spec.table)
-    return df.select(*spec.names, "_source_file", "_source_platform", "_ingested_at",
-                     "_batch_id")
+    return spark.read.schema(spec.raw_schema()).parquet(table_path(data_dir, spec.table))

@@ -69,10 +69,12 @@ def test_routing_skips_unmapped_and_logs_failures(spark):
              ("inbox/x/SRC99_a.csv", b"a,b\n1,2\n"),
              ("inbox/x/_tmp_SRC03.csv", b"x"),
              ("inbox/x/SRC07_a.xlsx", b"not a zip"),
-             ("inbox/x/SRC03_bad.csv", b"customer_id,unknown\nC9,1\n")]
+             ("inbox/x/SRC03_bad.csv", b"customer_id,unknown\nC9,1\n"),
+             ("inbox/x/SRC03_notes.txt", b"customer_id\nC8\n")]
     loader = fresh(spark)
     audit = {r.source_file: r for r in loader.load_inbox(landed(spark, files)).collect()}
-    assert set(audit) == {"SRC03_a.csv", "SRC07_a.xlsx", "SRC03_bad.csv"}
+    assert set(audit) == {"SRC03_a.csv", "SRC07_a.xlsx", "SRC03_bad.csv", "SRC03_notes.txt"}
+    assert audit["SRC03_notes.txt"].status == "FAILED"
     assert audit["SRC03_a.csv"].status == "SUCCESS" and audit["SRC03_a.csv"].rows_loaded == 1
     assert audit["SRC07_a.xlsx"].status == "FAILED" and audit["SRC07_a.xlsx"].rows_loaded == 0
     assert audit["SRC07_a.xlsx"].error_message
