@@ -74,16 +74,14 @@ DECODED_SCHEMA = T.StructType([
 ])
 
 WIDE_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),          # 'row', 'sheet' or 'status'
+    T.StructField("kind", T.StringType()),          # 'sheet', 'row' or 'status'
     T.StructField("path", T.StringType()),
     T.StructField("modification_time", T.TimestampNTZType()),
     T.StructField("source_file", T.StringType()),
-    T.StructField("version_label", T.StringType()),
-    T.StructField("sheet_name", T.StringType()),
     T.StructField("sheet_index", T.IntegerType()),
-    T.StructField("employee_code", T.StringType()),
-    T.StructField("month_col", T.StringType()),
-    T.StructField("target_value", T.StringType()),
+    T.StructField("sheet_name", T.StringType()),
+    T.StructField("sheets", T.IntegerType()),       # sheets in the workbook
+    T.StructField("cells", T.ArrayType(T.StringType())),  # header of a sheet, or a row
     T.StructField("status", T.StringType()),
     T.StructField("error_message", T.StringType()),
     T.StructField("rows_loaded", T.IntegerType()),
@@ -339,22 +337,38 @@ class Ingestor:
     # Wide target workbooks.
 
     def load_wide_targets(self, landed: DataFrame) -> DataFrame:
-        """Archive wide target workbooks as long rows; return this batch's rows."""
+        """Archive wide target workbooks as long rows; return this batch's rows.
+
+        Executors only read the sheets; labelling, the total-row filter and
+        the unpivot of T1..T12 are Spark expressions over the decoded rows.
+        """
         files = select_files(landed, TARGETS, None, (".xlsx",))
         decoded = (self._spread(files.select("path", "modification_time", "content"))
                    .mapInPandas(_decode_wide_partition, WIDE_SCHEMA))
         staged = self._stage(decoded, "targets")
+        sheets = (staged.filter(F.col("kind") == "sheet")
+                  .select("path", "source_file", "sheet_index", "sheet_name",
+                          F.when(F.col("sheets") == 1, version_label_of(F.col("source_file")))
+                           .otherwise(F.col("sheet_name")).alias("version_label"),
+                          F.col("cells").alias("header")))
+        rows = staged.filter(F.col("kind") == "row").select("path", "sheet_index", "cells")
+        long_rows = unpivot_months(rows.join(sheets, ["path", "sheet_index"]))
         stamp = [_timestamp(self.loaded_at).alias("_ingested_at"),
                  F.lit(self.batch_id).alias("_batch_id")]
         self.warehouse.write_batch(
-            staged.filter(F.col("kind") == "row").select(
-                "version_label", "employee_code", "month_col", "target_value",
-                "source_file", "sheet_name", *stamp), "raw", ARCHIVE, self.batch_id)
+            long_rows.select("version_label", "employee_code", "month_col", "target_value",
+                             "source_file", "sheet_name", *stamp),
+            "raw", ARCHIVE, self.batch_id)
         self.warehouse.write_batch(
-            staged.filter(F.col("kind") == "sheet").select(
-                "version_label", "source_file", "sheet_name", "sheet_index", *stamp),
+            sheets.select("version_label", "source_file", "sheet_name", "sheet_index", *stamp),
             "raw", REGISTRY, self.batch_id)
-        self.warehouse.write_batch(self._log_rows(staged, F.lit(ARCHIVE)), "raw", LOG,
+        per_file = long_rows.groupBy("path").agg(F.count(F.lit(1)).alias("_rows"))
+        status = (staged.filter(F.col("kind") == "status").join(per_file, "path", "left")
+                  .withColumn("rows_loaded",
+                              F.when(F.col("status") == "SUCCESS",
+                                     F.coalesce(F.col("_rows"), F.lit(0)))
+                               .otherwise(F.lit(0)).cast("int")))
+        self.warehouse.write_batch(self._log_rows(status, F.lit(ARCHIVE)), "raw", LOG,
                                    self.batch_id)
         return self.archive_rows()
 
@@ -393,35 +407,35 @@ REGISTRY_STORED_SCHEMA = T.StructType([
 ])
 
 
-def version_label(file_name_text: str) -> str:
-    """The first of 'v3', 'v2', 'v1' in the lower-cased name, else 'v1'."""
-    lowered = file_name_text.lower()
-    for label in ("v3", "v2", "v1"):
-        if label in lowered:
-            return label
-    return "v1"
+def version_label_of(name: Column) -> Column:
+    """The first of 'v3', 'v2', 'v1' in the lower-cased name, else 'v1'
+    (so 'v10' reads as 'v1')."""
+    lowered = F.lower(name)
+    return (F.when(lowered.contains("v3"), "v3").when(lowered.contains("v2"), "v2")
+            .otherwise("v1"))
 
 
-def is_total_row(row: list[str | None]) -> bool:
-    return any(c is not None and c.strip() in TOTAL_MARKERS for c in row)
+def is_total_row(cells: Column) -> Column:
+    """True when any cell, stripped of surrounding white space, is a total marker."""
+    marker = F.exists(cells, lambda c: F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+                      .isin(*TOTAL_MARKERS))
+    return F.coalesce(marker, F.lit(False))
 
 
-def unpivot_sheet(rows: list[list[str | None]], label: str
-                  ) -> list[tuple[str, str | None, str, str | None]]:
-    """Long rows ``(label, employee_code, month_col, value)`` of one wide sheet."""
-    if not rows:
-        return []
-    header = rows[0]
-    months = [(i, h) for i, h in enumerate(header) if h in MONTH_COLUMNS]
-    code_at = header.index("employee_code") if "employee_code" in header else None
-    out = []
-    for row in rows[1:]:
-        if is_total_row(row):
-            continue
-        code = row[code_at] if code_at is not None and code_at < len(row) else None
-        for i, month in months:
-            out.append((label, code, month, row[i] if i < len(row) else None))
-    return out
+def unpivot_months(rows: DataFrame) -> DataFrame:
+    """One long row per present month column T1..T12 of every non-total row.
+
+    ``rows`` holds each data row's ``cells`` with its sheet's ``header``;
+    empty month cells stay as NULL values.
+    """
+    kept = rows.filter(~is_total_row(F.col("cells")))
+    code_at = F.array_position(F.col("header"), "employee_code").cast("int")
+    with_code = kept.withColumn(
+        "employee_code", F.when(code_at > 0, F.try_element_at("cells", code_at)))
+    months = with_code.select("*", F.posexplode("header").alias("_pos", "month_col"))
+    return (months.filter(F.col("month_col").isin(*MONTH_COLUMNS))
+                  .withColumn("target_value",
+                              F.try_element_at("cells", (F.col("_pos") + 1).cast("int"))))
 
 
 def _decode_wide_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -434,22 +448,20 @@ def _decode_wide_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
             out = []
             try:
                 sheets = read_workbook(bytes(rec.content) if rec.content is not None else b"")
-                count = 0
                 for index, (sheet, rows) in enumerate(sheets):
-                    label = version_label(name) if len(sheets) == 1 else sheet
-                    out.append(("sheet", rec.path, rec.modification_time, name, label, sheet,
-                                index, None, None, None, None, None, None, None, None))
-                    for lab, code, month, value in unpivot_sheet(rows, label):
-                        out.append(("row", rec.path, rec.modification_time, name, lab, sheet,
-                                    index, code, month, value, None, None, None, None, None))
-                        count += 1
+                    header = rows[0] if rows else []
+                    out.append(("sheet", rec.path, rec.modification_time, name, index, sheet,
+                                len(sheets), header, None, None, None, None, None))
+                    for row in rows[1:]:
+                        out.append(("row", rec.path, rec.modification_time, name, index, sheet,
+                                    len(sheets), row, None, None, None, None, None))
                 status, error = "SUCCESS", None
             except Exception as exc:  # one bad file must not stop the others
-                out, count, status = [], 0, "FAILED"
+                out, status = [], "FAILED"
                 error = str(exc) or type(exc).__name__
             seconds = round(time.perf_counter() - clock, 2)
             out.append(("status", rec.path, rec.modification_time, name, None, None, None,
-                        None, None, None, status, error, count, seconds, started))
+                        None, status, error, 0, seconds, started))
             yield pd.DataFrame(out, columns=names)
 
 
