@@ -365,3 +365,10 @@ def employee_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     m = models(spark, data_dir)
     merged = merges.employee_scd2_merge(m.raw("employee_master"))
     return Warehouse.in_shared_dir(spark).overwrite(merged, "dwh", "dim_employees_merged")
+
+
+def calendar_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed calendar expectations and the presence of the three layers."""
+    warehouse = Warehouse.in_shared_dir(spark)
+    warehouse.init_layers()
+    return quality.calendar_checkpoints(models(spark, data_dir), warehouse.layers())

@@ -195,3 +195,33 @@ def data_quality_report(m: Models) -> DataFrame:
         "violations"))
     report = _union(frames)
     return report.withColumn("passed", F.col("violations") == 0)
+
+
+def calendar_checkpoints(m: Models, layers: list[str] | None = None) -> DataFrame:
+    """Fixed expectations of the calendar, and of the layers when given.
+
+    Two dates of fiscal year 2023 (2023-10-01 and 2024-01-01), the first and
+    last day and the day count of the default calendar, and the three layers.
+    """
+    cal = m["dim_date"]
+    fy = lambda day: F.max(F.when(F.col("date_key") == F.lit(day).cast("date"),
+                                  F.col("fiscal_year"))).cast("string")
+    facts = cal.agg(fy("2023-10-01").alias("fy_2023_10_01"),
+                    fy("2024-01-01").alias("fy_2024_01_01"),
+                    F.min("date_key").cast("string").alias("first_day"),
+                    F.max("date_key").cast("string").alias("last_day"),
+                    F.count(F.lit(1)).cast("string").alias("days"))
+    expected = [("fiscal_year_2023_10_01", "fy_2023_10_01", "2023"),
+                ("fiscal_year_2024_01_01", "fy_2024_01_01", "2023"),
+                ("calendar_first_day", "first_day", "2022-01-01"),
+                ("calendar_last_day", "last_day", "2026-12-31"),
+                ("calendar_days", "days", "1826")]
+    rows = _union([facts.select(F.lit(name).alias("check_name"),
+                                F.lit(want).alias("expected"), F.col(col).alias("actual"))
+                   for name, col, want in expected])
+    if layers is not None:
+        found = m.spark.createDataFrame([(",".join(layers),)], "actual string")
+        rows = rows.unionByName(found.select(F.lit("layers_exist").alias("check_name"),
+                                             F.lit("raw,staging,dwh").alias("expected"),
+                                             "actual"))
+    return rows.withColumn("passed", F.col("expected") == F.col("actual"))

@@ -30,13 +30,29 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def exists(self, layer: str, table: str) -> bool:
-        path = self.path(layer, table)
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def exists(self, layer: str, table: str | None = None) -> bool:
+        path = self.path(layer, table) if table else f"{self.root}/{layer}"
+        fs, hpath = self._fs_path(path)
         return bool(fs.exists(hpath))
 
+    def init_layers(self, control_tables: tuple[str, ...] = ()) -> None:
+        """Create the layer folders and the given raw control tables if missing."""
+        for layer in LAYERS:
+            fs, hpath = self._fs_path(f"{self.root}/{layer}")
+            fs.mkdirs(hpath)
+        for table in control_tables:
+            fs, hpath = self._fs_path(self.path("raw", table))
+            fs.mkdirs(hpath)
+
+    def layers(self) -> list[str]:
+        """The layer folders that exist."""
+        return [layer for layer in LAYERS if self.exists(layer)]
+
     def overwrite(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Replace the table with ``df`` and return the stored copy."""
         df.write.mode("overwrite").parquet(self.path(layer, table))
@@ -57,8 +73,9 @@ class Warehouse:
         return self.spark.read.parquet(self.path(layer, table))
 
     def read_or_empty(self, layer: str, table: str, schema) -> DataFrame:
+        """The stored table read with ``schema`` (empty when nothing is stored)."""
         if self.exists(layer, table):
-            return self.read(layer, table)
+            return self.spark.read.schema(schema).parquet(self.path(layer, table))
         return self.spark.createDataFrame([], schema)
 
 

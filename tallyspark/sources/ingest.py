@@ -326,6 +326,7 @@ class Ingestor:
         (same path and modification time) are left out, so a stopped run can
         be resumed with a new batch id without duplicating rows.
         """
+        self.warehouse.init_layers((LOG, ARCHIVE, REGISTRY))
         routed = _route(select_files(landed, INBOX))
         if only_new:
             done = (self.log().filter(F.col("status") == "SUCCESS")
@@ -342,6 +343,7 @@ class Ingestor:
         Executors only read the sheets; labelling, the total-row filter and
         the unpivot of T1..T12 are Spark expressions over the decoded rows.
         """
+        self.warehouse.init_layers((LOG, ARCHIVE, REGISTRY))
         files = select_files(landed, TARGETS, None, (".xlsx",))
         decoded = (self._spread(files.select("path", "modification_time", "content"))
                    .mapInPandas(_decode_wide_partition, WIDE_SCHEMA))
