@@ -55,6 +55,7 @@ class Models:
         self._raw_reader = raw_reader
         self.calendar = (calendar_start, calendar_end)
         self._tables: dict[str, DataFrame] = {}
+        self._stored: set[str] = set()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, **kw) -> "Models":
@@ -68,7 +69,9 @@ class Models:
         return self._tables[key]
 
     def put(self, name: str, df: DataFrame) -> None:
+        """Use a stored copy of ``name`` from now on."""
         self._tables[name] = df
+        self._stored.add(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -97,7 +100,9 @@ class Models:
         if name == "fact_returns":
             return gold.fact_returns(self["stg_return_transactions"])
         if name == "mart_sales_vs_target":
-            if "fact_sales" in self._tables:
+            # The stored fact is the cheapest input; a lazily built one would
+            # drag three dimension joins the mart does not need.
+            if "fact_sales" in self._stored:
                 return marts.mart_sales_vs_target(self["fact_sales"], self["fact_targets"])
             return marts.mart_sales_vs_target(self["stg_sales_transactions"],
                                               self["fact_targets"], date_col="order_date")
