@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.session import shared_dir
+
 
 def load_order() -> list[Column]:
     """Load order of the raw layer: the newest load, then the greatest file
@@ -33,8 +35,22 @@ def keep_latest(df: DataFrame, keys: Sequence[str],
               .drop("_rank"))
 
 
-def flag_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+def flag_latest(df: DataFrame, keys: Sequence[str], greatest_first: Sequence[str],
                 flag: str = "is_latest") -> DataFrame:
-    """Keep every row; ``flag`` is true for exactly one row per key."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(flag, F.row_number().over(w) == 1)
+    """Keep every row; ``flag`` is true for exactly one row per key: the first
+    by ``greatest_first`` columns, each descending with NULLs last.
+
+    No window gathers a key.  Rows get an id (checkpointed, so it is fixed);
+    each key's winner is the maximum of (order columns, id), found by
+    aggregation with a map-side partial step, and rows are flagged by a join
+    on the unique id, which no hot key or pile of copies can skew.
+    """
+    shared_dir(df.sparkSession)
+    tagged = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    # Struct ordering puts NULL fields first, so the maximum has them last.
+    rank = F.struct(*[F.col(c) for c in greatest_first], F.col("_row"))
+    winners = (tagged.groupBy(*keys).agg(F.max(rank).alias("_win"))
+               .select(F.col("_win._row").alias("_row"), F.lit(True).alias(flag)))
+    return (tagged.join(winners, "_row", "left")
+                  .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+                  .drop("_row"))

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators.keys import surrogate_key
 from tallyspark.operators.latest import keep_latest
+from tallyspark.operators.scd import scd2_from_versions
 from tallyspark.plans import gold, silver
 from tallyspark.sources import specs
 
@@ -91,16 +92,15 @@ def customer_dimension_merge(raw_customers: DataFrame) -> DataFrame:
 
 
 def _validity(versions: DataFrame) -> DataFrame:
-    """Close each dated version the day before the next one of its employee."""
-    dated = versions.filter(F.col("effective_date").isNotNull())
-    w = Window.partitionBy("employee_id").orderBy(
-        F.col("effective_date").asc(), F.col("version").asc_nulls_last(),
-        F.col("_ingested_at").asc())
-    nxt = F.lead("effective_date").over(w)
-    return (dated.withColumn("effective_from", F.col("effective_date"))
-                 .withColumn("effective_to", F.coalesce(F.date_sub(nxt, 1),
-                                                        F.col("resign_date")))
-                 .withColumn("is_current", nxt.isNull()))
+    """Close each dated version the day before the next one of its employee.
+
+    Uses the SCD2 operator on the version order (a join on consecutive
+    positions, no window per employee) and keeps the merged keys.
+    """
+    positioned = scd2_from_versions(versions, key="employee_id", start="effective_date",
+                                    end="resign_date",
+                                    order_by=gold.employee_version_order(), sk="_position")
+    return positioned.drop("_position")
 
 
 def employee_scd2_merge(raw_employees: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ per key where the source has one.  One shuffle, on the key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyspark.operators.cleaning import cast_columns, require_non_blank
 from tallyspark.operators.latest import flag_latest, keep_latest
@@ -17,13 +16,9 @@ from tallyspark.sources import specs
 from tallyspark.sources.specs import RawSpec
 
 
-def target_version_order() -> list:
-    """Version order of a target plan month: the newest effective_from, then
-    the newest version_date (NULLs last in both), then the newest load."""
-    return [F.col("effective_from").desc_nulls_last(),
-            F.col("version_date").desc_nulls_last(),
-            F.col("_ingested_at").desc_nulls_last(),
-            F.col("_source_file").desc_nulls_last()]
+# Version order of a target plan month, greatest first with NULLs last: the
+# newest effective_from, then the newest version_date, then the newest load.
+TARGET_VERSION_ORDER = ("effective_from", "version_date", "_ingested_at", "_source_file")
 
 TARGET_COLUMNS = ("employee_id", "employee_name", "region", "team", "plan_version",
                   "version_date", "effective_from", "effective_to", "year", "month",
@@ -88,7 +83,7 @@ def stg_return_transactions(raw: DataFrame) -> DataFrame:
 def stg_sales_targets_versioned(raw: DataFrame) -> DataFrame:
     """All plan versions, exactly one flagged latest per employee-month."""
     df = typed(raw, specs.TARGET_PLAN)
-    df = flag_latest(df, ["employee_id", "year", "month"], target_version_order())
+    df = flag_latest(df, ["employee_id", "year", "month"], TARGET_VERSION_ORDER)
     return df.select(*TARGET_COLUMNS)
 
 
