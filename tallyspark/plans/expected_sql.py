@@ -35,9 +35,11 @@ def _silver_cte(spec: RawSpec) -> str:
     typed = _typed_select(spec)
     if spec.dedup_key:
         key = ", ".join(spec.dedup_key)
+        rest = "".join(f", {c} DESC NULLS LAST" for c in spec.names
+                       if c not in spec.dedup_key)
         return (f"SELECT {out} FROM ({typed}) t QUALIFY row_number() OVER ("
                 f"PARTITION BY {key} ORDER BY _ingested_at DESC NULLS LAST, "
-                f"_source_file DESC NULLS LAST, _batch_id DESC NULLS LAST) = 1")
+                f"_source_file DESC NULLS LAST, _batch_id DESC NULLS LAST{rest}) = 1")
     return f"SELECT {out} FROM ({typed}) t"
 
 

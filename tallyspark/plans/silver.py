@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyspark.operators.cleaning import cast_columns, require_non_blank
-from tallyspark.operators.latest import flag_latest, keep_latest
+from tallyspark.operators.latest import flag_latest, keep_latest, load_order
 from tallyspark.sources import specs
 from tallyspark.sources.specs import RawSpec
 
@@ -36,7 +36,11 @@ def silver_model(raw: DataFrame, spec: RawSpec) -> DataFrame:
     """The silver table of any source with a dedup key, or none."""
     df = typed(raw, spec)
     if spec.dedup_key:
-        df = keep_latest(df, spec.dedup_key)
+        # Rows tied on the load order are interchangeable; the remaining
+        # columns break the tie so the result never depends on input order.
+        rest = [c for c in spec.names if c not in spec.dedup_key]
+        df = keep_latest(df, spec.dedup_key,
+                         load_order() + [df[c].desc_nulls_last() for c in rest])
     tail = ["_source_file", "_ingested_at"] if spec.keep_source_file else ["_ingested_at"]
     return df.select(*spec.names, *tail)
 

@@ -56,9 +56,19 @@ def test_blank_key_filter_reaches_the_scan(models):
     assert "PushedFilters: [IsNotNull(order_id)" in plan
 
 
-def test_mart_reads_only_needed_columns(models):
-    plan = plan_of(models["mart_sales_vs_target"])
-    scan = [line for line in plan.splitlines() if "sales_transactions" in line
+def test_mart_reads_only_needed_columns(spark, sf0001):
+    # The refresh stores silver sales once; the mart then reads few columns of it.
+    import tempfile
+
+    from tallyspark.plans.warehouse import Warehouse
+
+    m = Models.from_folder(spark, sf0001)
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    m.put("stg_sales_transactions",
+          warehouse.overwrite(m["stg_sales_transactions"], "staging",
+                              "stg_sales_transactions"))
+    plan = plan_of(m["mart_sales_vs_target"])
+    scan = [line for line in plan.splitlines() if "stg_sales_transactions" in line
             and "ReadSchema" in line][0]
     read = scan.split("ReadSchema: struct<")[1]
     assert "customer_id" not in read and "payment_method" not in read

@@ -24,7 +24,7 @@ QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_reference(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
@@ -32,18 +32,6 @@ def test_query_matches_reference(spark, name, folder):
     assert_same(df, duck(data_dir), getattr(X, name.upper() + "_SQL"), name)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_odd_rows(spark, name):
-    data_dir = os.path.join(data_root(), "odd")
-    df = getattr(jobs, name)(spark, data_dir)
-    # Odd tables hold tied duplicate lines whose values differ; either may
-    # win, so only the shape of the result is fixed here.
-    cols = [d[0] for d in duck(data_dir).execute(
-        f"SELECT * FROM ({getattr(X, name.upper() + '_SQL')}) LIMIT 0").description]
-    assert df.columns == cols
-    df.count()
-
-
 def test_approx_distinct_customers_within_five_percent(spark, sf001):
     got = {(r.year, r.month): r for r in jobs.approx_distinct_customers_by_month(spark, sf001)
            .collect()}

@@ -33,19 +33,9 @@ TABLES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", TABLES, ids=[t[0] for t in TABLES])
 def test_table_matches_reference(spark, name, sql, folder):
     data_dir = os.path.join(data_root(), folder)
     df = getattr(jobs, name)(spark, data_dir)
     assert_same(df, duck(data_dir), sql, name)
-
-
-@pytest.mark.parametrize("name,sql", TABLES, ids=[t[0] for t in TABLES])
-def test_odd_rows_keep_counts(spark, name, sql):
-    # The odd tables repeat rows with equal load order but different values;
-    # such rows are interchangeable, so only the row count is fixed.
-    data_dir = os.path.join(data_root(), "odd")
-    df = getattr(jobs, name)(spark, data_dir)
-    want = duck(data_dir).execute(f"SELECT count(*) FROM ({sql})").fetchone()[0]
-    assert df.count() == want
