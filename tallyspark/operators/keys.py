@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.session import shared_dir
+from tallyspark.session import fits_one_task, shared_dir
 
 _PART = "_sk_part"
 _LOCAL = "_sk_local"
@@ -30,11 +30,19 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column | str], name: str,
     """Add ``name`` = 1, 2, 3, ... (plus ``offset``) in ``order_by`` order, as bigint.
 
     Rows tied on every ordering column get distinct, adjacent numbers in an
-    unspecified order.  The new column comes first.
+    unspecified order.  The new column comes first.  An input the planner
+    estimates below ``tallyspark.singleTaskBytes`` is numbered by one
+    ordered window in a single task instead, which saves the checkpoint.
     """
     spark = df.sparkSession
-    shared_dir(spark)  # checkpoints need the session's shared folder
     order = _as_columns(order_by)
+    if isinstance(offset, int):
+        offset = F.lit(offset)
+    keep = [c for c in df.columns if c != name]
+    if fits_one_task(df):
+        position = F.row_number().over(Window.orderBy(*order))
+        return df.select((position + offset).cast("long").alias(name), *keep)
+    shared_dir(spark)  # checkpoints need the session's shared folder
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(num_partitions, *order)
@@ -49,10 +57,7 @@ def surrogate_key(df: DataFrame, order_by: Sequence[Column | str], name: str,
                      .withColumn("_sk_base", F.coalesce(F.sum("_sk_rows").over(before),
                                                         F.lit(0)))
                      .select(_PART, "_sk_base"))
-    if isinstance(offset, int):
-        offset = F.lit(offset)
     numbered = (ranged.join(F.broadcast(offsets), _PART)
                       .withColumn(name, (F.col("_sk_base") + F.col(_LOCAL) + 1 + offset)
                                   .cast("long")))
-    keep = [c for c in df.columns if c != name]
     return numbered.select(name, *keep)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.session import shared_dir
+from tallyspark.session import fits_one_task, shared_dir
 
 
 def load_order() -> list[Column]:
@@ -43,8 +43,14 @@ def flag_latest(df: DataFrame, keys: Sequence[str], greatest_first: Sequence[str
     No window gathers a key.  Rows get an id (checkpointed, so it is fixed);
     each key's winner is the maximum of (order columns, id), found by
     aggregation with a map-side partial step, and rows are flagged by a join
-    on the unique id, which no hot key or pile of copies can skew.
+    on the unique id, which no hot key or pile of copies can skew.  An input
+    the planner estimates below ``tallyspark.singleTaskBytes`` is ranked
+    with a plain window instead (no key can be hot in so little data).
     """
+    if fits_one_task(df):
+        order = [F.col(c).desc_nulls_last() for c in greatest_first]
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(flag, F.row_number().over(w) == 1)
     shared_dir(df.sparkSession)
     tagged = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     # Struct ordering puts NULL fields first, so the maximum has them last.
