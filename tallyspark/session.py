@@ -34,8 +34,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Checkpoints and the warehouse's written tables go here.  The setting is
-    read from the session; only when it is unset (a local run or a test) is
-    a fresh private folder created and registered.
+    read from the session; only when it is unset in a local session (a test
+    or a laptop run) is a fresh private folder created and registered.  On a
+    cluster an unset folder is an error: executors cannot share a folder
+    that exists on one machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="tallyspark-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
