@@ -28,10 +28,19 @@ def models(spark: SparkSession, data_dir: str) -> Models:
     return Models.from_folder(spark, data_dir)
 
 
+def _tag(*parts: str) -> str:
+    return uuid.uuid5(uuid.NAMESPACE_URL, "tallyspark/" + "/".join(parts)).hex[:12]
+
+
+def warehouse_for(spark: SparkSession, data_dir: str, kind: str = "warehouse") -> Warehouse:
+    """The session's warehouse built from one raw folder (one per folder)."""
+    return Warehouse.in_shared_dir(spark, f"{kind}-{_tag(kind, data_dir)}")
+
+
 def build_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Build one silver or gold table from raw, overwrite it, return the stored copy."""
     layer = "staging" if name.startswith("stg_") else "dwh"
-    warehouse = Warehouse.in_shared_dir(spark)
+    warehouse = warehouse_for(spark, data_dir)
     return warehouse.overwrite(models(spark, data_dir)[name], layer, name)
 
 
@@ -228,8 +237,8 @@ def ingestor(spark: SparkSession, data_dir: str, job: str,
     """An ingestor with its own warehouse and a batch id fixed by job and folder,
     so running a job again replays its batch instead of loading twice."""
     batch_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"tallyspark/{job}/{data_dir}"))
-    warehouse = Warehouse.in_shared_dir(spark, f"ingest-{job}")
-    return ingest.Ingestor(spark, warehouse, batch_id, loaded_at)
+    return ingest.Ingestor(spark, warehouse_for(spark, data_dir, f"ingest-{job}"), batch_id,
+                           loaded_at)
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,8 +333,7 @@ def _sales_stream(spark: SparkSession, data_dir: str, job: str):
     from tallyspark.session import shared_dir
     from tallyspark.streaming.sales import read_raw_sales_stream, run_sales_stream
 
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, f"tallyspark/{job}/{data_dir}").hex[:12]
-    root = f"{shared_dir(spark)}/stream-{job}-{tag}"
+    root = f"{shared_dir(spark)}/stream-{job}-{_tag(job, data_dir)}"
     stream = read_raw_sales_stream(spark, data_dir, glob="sales_transactions.parquet")
     return run_sales_stream(stream, f"{root}/out", f"{root}/checkpoint")
 
@@ -346,7 +354,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all silver and gold tables from raw; one row per stored table."""
     from tallyspark.plans.refresh import refresh_warehouse
 
-    return refresh_warehouse(models(spark, data_dir), Warehouse.in_shared_dir(spark))
+    return refresh_warehouse(models(spark, data_dir), warehouse_for(spark, data_dir))
 
 
 def customer_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,7 +363,7 @@ def customer_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     m = models(spark, data_dir)
     merged = merges.customer_dimension_merge(m.raw("customer_master"))
-    return Warehouse.in_shared_dir(spark).overwrite(merged, "dwh", "dim_customers_merged")
+    return warehouse_for(spark, data_dir).overwrite(merged, "dwh", "dim_customers_merged")
 
 
 def employee_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,11 +372,11 @@ def employee_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     m = models(spark, data_dir)
     merged = merges.employee_scd2_merge(m.raw("employee_master"))
-    return Warehouse.in_shared_dir(spark).overwrite(merged, "dwh", "dim_employees_merged")
+    return warehouse_for(spark, data_dir).overwrite(merged, "dwh", "dim_employees_merged")
 
 
 def calendar_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed calendar expectations and the presence of the three layers."""
-    warehouse = Warehouse.in_shared_dir(spark)
+    warehouse = warehouse_for(spark, data_dir)
     warehouse.init_layers()
     return quality.calendar_checkpoints(models(spark, data_dir), warehouse.layers())
