@@ -80,15 +80,66 @@ def _order_key(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + c) for c in _ORDER])
 
 
+def _list_snapshots(spark: SparkSession, root: str) -> list[int]:
+    """Epochs of the complete snapshots under ``root/snapshots``, ascending."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{root}/snapshots")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    done = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith("through=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "monthly/_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
 class SalesStreamSink:
-    """Writes each micro-batch's changes and monthly deltas under ``root``."""
+    """Writes each micro-batch's changes and monthly deltas under ``root``.
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
+    Every ``compact_every`` epochs it also writes a snapshot of all current
+    lines and monthly totals; reads then start from the newest snapshot and
+    add only later epochs, so their cost no longer grows with the history.
+    """
 
-    def _changes(self, spark: SparkSession) -> DataFrame | None:
-        path = f"{self.root}/changes"
-        return spark.read.parquet(path) if _exists(spark, path) else None
+    def __init__(self, root: str, compact_every: int = 20):
+        self.root = root.rstrip("/")
+        self.compact_every = compact_every
+
+    def _snapshot_before(self, spark: SparkSession, epoch: int | None) -> int | None:
+        done = [e for e in _list_snapshots(spark, self.root) if epoch is None or e < epoch]
+        return done[-1] if done else None
+
+    def _lines(self, spark: SparkSession, before: int | None) -> DataFrame | None:
+        """Current winner of every line, from epochs before ``before`` (all if None)."""
+        snap = self._snapshot_before(spark, before)
+        parts = []
+        if snap is not None:
+            parts.append(spark.read.parquet(f"{self.root}/snapshots/through={snap}/lines"))
+        if _exists(spark, f"{self.root}/changes"):
+            later = spark.read.parquet(f"{self.root}/changes")
+            if snap is not None:
+                later = later.filter(F.col("epoch") > snap)
+            if before is not None:
+                later = later.filter(F.col("epoch") < before)
+            parts.append(later)
+        if not parts:
+            return None
+        lines = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        w = Window.partitionBy(*_KEYS).orderBy(F.col("epoch").desc())
+        return lines.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+
+    def _totals(self, spark: SparkSession) -> DataFrame:
+        snap = self._snapshot_before(spark, None)
+        deltas = spark.read.parquet(f"{self.root}/monthly_deltas")
+        if snap is not None:
+            deltas = deltas.filter(F.col("epoch") > snap).drop("epoch").unionByName(
+                spark.read.parquet(f"{self.root}/snapshots/through={snap}/monthly"))
+        return deltas.groupBy("employee_id", "year", "month").agg(
+            F.sum("net").alias("net"), F.sum("priced").alias("priced"),
+            F.sum("lines").alias("lines"))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -96,17 +147,14 @@ class SalesStreamSink:
         staged = f"{self.root}/winners/epoch={epoch_id}"
         batch.write.mode("overwrite").parquet(staged)
         winners = spark.read.parquet(staged)
-        stored = self._changes(spark)
+        stored = self._lines(spark, before=epoch_id)
         if stored is None:
             changed = winners.select(*winners.columns, F.lit(False).alias("replaced"),
                                      *[F.lit(None).cast(winners.schema[c].dataType)
                                        .alias("old_" + c)
                                        for c in ("employee_id", "order_date", "net_amount")])
         else:
-            earlier = stored.filter(F.col("epoch") < epoch_id)
-            w = Window.partitionBy(*_KEYS).orderBy(F.col("epoch").desc())
-            touched = (earlier.join(winners.select(*_KEYS), _KEYS, "left_semi")
-                       .withColumn("_r", F.row_number().over(w)).filter("_r = 1")
+            touched = (stored.join(winners.select(*_KEYS), _KEYS, "left_semi")
                        .select(*_KEYS, *[F.col(c).alias("old" + c) for c in _ORDER],
                                *[F.col(c).alias("old_" + c)
                                  for c in ("employee_id", "order_date", "net_amount")]))
@@ -123,20 +171,35 @@ class SalesStreamSink:
             f"{self.root}/changes/epoch={epoch_id}")
         _monthly_deltas(changed).write.mode("overwrite").parquet(
             f"{self.root}/monthly_deltas/epoch={epoch_id}")
+        if (epoch_id + 1) % self.compact_every == 0:
+            self.compact(spark, epoch_id)
+
+    def compact(self, spark: SparkSession, through: int) -> None:
+        """Snapshot all lines and monthly totals up to and including ``through``."""
+        snap = f"{self.root}/snapshots/through={through}"
+        lines = self._lines(spark, before=through + 1)
+        lines.withColumn("epoch", F.lit(through)).write.mode("overwrite").parquet(
+            f"{snap}/lines")
+        deltas = spark.read.parquet(f"{self.root}/monthly_deltas").filter(
+            F.col("epoch") <= through)
+        prior = self._snapshot_before(spark, through)
+        if prior is not None:
+            deltas = deltas.filter(F.col("epoch") > prior).drop("epoch").unionByName(
+                spark.read.parquet(f"{self.root}/snapshots/through={prior}/monthly"))
+        else:
+            deltas = deltas.drop("epoch")
+        (deltas.groupBy("employee_id", "year", "month")
+         .agg(F.sum("net").cast(T.DecimalType(30, 4)).alias("net"),
+              F.sum("priced").alias("priced"), F.sum("lines").alias("lines"))
+         .write.mode("overwrite").parquet(f"{snap}/monthly"))
 
     def silver(self, spark: SparkSession) -> DataFrame:
         """The current silver sales table: the newest change of each line."""
-        changes = spark.read.parquet(f"{self.root}/changes")
-        w = Window.partitionBy("order_id", "product_id").orderBy(F.col("epoch").desc())
-        return (changes.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-                .select(*_SILVER_COLS))
+        return self._lines(spark, before=None).select(*_SILVER_COLS)
 
     def monthly_actuals(self, spark: SparkSession) -> DataFrame:
         """Net sales per employee and month over the current silver lines."""
-        deltas = spark.read.parquet(f"{self.root}/monthly_deltas")
-        totals = deltas.groupBy("employee_id", "year", "month").agg(
-            F.sum("net").alias("net"), F.sum("priced").alias("priced"),
-            F.sum("lines").alias("lines"))
+        totals = self._totals(spark)
         return totals.filter(F.col("lines") > 0).select(
             "employee_id", "year", "month",
             F.when(F.col("priced") > 0, F.col("net")).cast(T.DecimalType(30, 4))
@@ -144,9 +207,10 @@ class SalesStreamSink:
 
 
 def run_sales_stream(raw_stream: DataFrame, root: str, checkpoint: str,
-                     timeout_sec: int | None = None) -> SalesStreamSink:
+                     timeout_sec: int | None = None, compact_every: int = 20
+                     ) -> SalesStreamSink:
     """Process everything available in the stream, then stop (restartable)."""
-    sink = SalesStreamSink(root)
+    sink = SalesStreamSink(root, compact_every)
     query = (line_winners(raw_stream).writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
