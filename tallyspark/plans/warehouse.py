@@ -15,7 +15,7 @@ class Warehouse:
     """Tables stored as Parquet folders under ``root/<layer>/<table>``.
 
     Silver and gold tables are fully rebuilt (overwrite); raw and control
-    tables only ever grow (append).
+    tables only ever grow, one ``_load=<batch>`` folder per load.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -58,9 +58,6 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(layer, table))
         return self.read(layer, table)
 
-    def append(self, df: DataFrame, layer: str, table: str) -> None:
-        df.write.mode("append").parquet(self.path(layer, table))
-
     def write_batch(self, df: DataFrame, layer: str, table: str, batch_id: str) -> None:
         """Add one load to an append-only table as its own ``_load=<batch>`` folder.
 

@@ -91,6 +91,7 @@ WIDE_SCHEMA = T.StructType([
 
 
 def new_batch_id() -> str:
+    """A fresh id for one load (one per loader run)."""
     return str(uuid.uuid4())
 
 
