@@ -184,6 +184,9 @@ def top_customers_by_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.promotion_window_sales(models(spark, data_dir))
 
+def promotion_cost_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.promotion_cost_efficiency(models(spark, data_dir))
+
 def distributor_monthly_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.distributor_monthly_fill_rate(models(spark, data_dir))
 

@@ -135,8 +135,8 @@ def top_customers_by_net_sales(m: Models, k: int = 20) -> DataFrame:
         F.col("net_sales").cast(DEC30).alias("net_sales"), "line_count")
 
 
-def promotion_window_sales(m: Models) -> DataFrame:
-    """Sales of each promotion's products while it runs.
+def _promotion_totals(m: Models) -> DataFrame:
+    """Per promotion: sales lines inside its running dates, and their net sales.
 
     Listed products join the lines on product_id with a date-range
     residual.  A promotion for 'ALL' products is expanded to its running
@@ -144,7 +144,7 @@ def promotion_window_sales(m: Models) -> DataFrame:
     nested-loop join.
     """
     promos = m["stg_promotion_program"].select(
-        "promotion_id", "promotion_name", "start_date", "end_date", "applicable_products")
+        "promotion_id", "start_date", "end_date", "applicable_products")
     lines = _sales(m).select("product_id", "date_key", "net_amount")
     trimmed = F.trim(F.col("applicable_products"))
     dated = promos.filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
@@ -163,15 +163,36 @@ def promotion_window_sales(m: Models) -> DataFrame:
                     .alias("date_key")))
     by_day = lines.join(days, "date_key").select("promotion_id", "net_amount")
 
-    totals = (by_product.unionByName(by_day).groupBy("promotion_id")
-              .agg(F.count(F.lit(1)).alias("line_count"),
-                   F.sum("net_amount").alias("net_sales")))
-    return promos.join(totals, "promotion_id", "left").select(
+    return (by_product.unionByName(by_day).groupBy("promotion_id")
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.sum("net_amount").alias("net_sales")))
+
+
+def promotion_window_sales(m: Models) -> DataFrame:
+    """Sales of each promotion's products while it runs (a line may count for
+    several promotions; channel and region targets are not applied)."""
+    promos = m["stg_promotion_program"].select(
+        "promotion_id", "promotion_name", "start_date", "end_date")
+    return promos.join(_promotion_totals(m), "promotion_id", "left").select(
         "promotion_id", "promotion_name", "start_date", "end_date",
         F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"),
         F.col("net_sales").cast(DEC30).alias("net_sales"))
 
 
+def promotion_cost_efficiency(m: Models) -> DataFrame:
+    """Spend of each promotion against its budget and against the net sales of
+    its products while it ran."""
+    promos = m["stg_promotion_program"].select(
+        "promotion_id", "promotion_name", "promotion_type", "budget_vnd", "actual_cost_vnd")
+    joined = promos.join(_promotion_totals(m), "promotion_id", "left")
+    return joined.select(
+        "promotion_id", "promotion_name", "promotion_type", "budget_vnd", "actual_cost_vnd",
+        F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"),
+        F.col("net_sales").cast(DEC30).alias("net_sales"),
+        ratio(F.col("actual_cost_vnd"), F.col("budget_vnd")).alias("budget_used"),
+        ratio(F.col("actual_cost_vnd"), F.col("net_sales")).alias("cost_per_net_sales"))
+
+
 def distributor_monthly_fill_rate(m: Models) -> DataFrame:
     """Monthly volume, fill rate and undelivered orders per distributor id."""
     orders = m["stg_distributor_orders"]

@@ -561,3 +561,22 @@ FROM (SELECT * FROM stg_employees WHERE effective_date IS NOT NULL
                                  ORDER BY _ingested_at DESC, 1) = 1) e
 WINDOW w AS (PARTITION BY employee_id ORDER BY effective_date, version NULLS LAST,
              _ingested_at)""", "stg_employees")
+
+PROMOTION_COST_EFFICIENCY_SQL = with_tables("""
+SELECT p.promotion_id, p.promotion_name, p.promotion_type, p.budget_vnd, p.actual_cost_vnd,
+       CAST(count(s.order_id) AS BIGINT) AS line_count,
+       CAST(sum(s.net_amount) AS DECIMAL(30,4)) AS net_sales,
+       CASE WHEN p.budget_vnd = 0 THEN NULL
+            ELSE CAST(p.actual_cost_vnd AS DOUBLE) / CAST(p.budget_vnd AS DOUBLE) END
+           AS budget_used,
+       CASE WHEN sum(s.net_amount) = 0 THEN NULL
+            ELSE CAST(p.actual_cost_vnd AS DOUBLE)
+                 / CAST(CAST(sum(s.net_amount) AS DECIMAL(30,4)) AS DOUBLE) END
+           AS cost_per_net_sales
+FROM stg_promotion_program p
+LEFT JOIN stg_sales_transactions s
+  ON s.order_date BETWEEN p.start_date AND p.end_date
+ AND (trim(p.applicable_products) = 'ALL'
+      OR list_contains(list_transform(string_split(p.applicable_products, ','),
+                                      lambda x: trim(x)), s.product_id))
+GROUP BY 1, 2, 3, 4, 5""", "stg_promotion_program", "stg_sales_transactions")

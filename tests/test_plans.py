@@ -8,6 +8,7 @@ from tallyspark.plans.models import BUILD_ORDER, Models
 ANALYTICS = ["sales_by_team_at_sale_time", "monthly_sales_by_region_channel",
              "fiscal_year_sales_summary", "net_sales_after_returns", "return_rate_by_product",
              "top_customers_by_net_sales", "promotion_window_sales",
+             "promotion_cost_efficiency",
              "distributor_monthly_fill_rate", "ontime_rate_by_region",
              "target_revision_history", "sales_vs_target_by_team",
              "customers_without_territory", "late_arriving_sales_lines",
