@@ -14,6 +14,7 @@ import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from collections.abc import Iterable, Iterator
 
 # Encodings tried in order; the first that decodes the whole file wins.
 ENCODINGS = ("utf-8-sig", "cp1258", "latin-1")
@@ -39,30 +40,33 @@ def decode_text(raw: bytes) -> str:
     raise FileError("undecodable file")
 
 
-def parse_csv(text: str) -> tuple[list[str], list[list[str | None]]]:
-    """Header and data rows of comma-separated text.
+def parse_csv(text: str) -> tuple[list[str], Iterator[list[str | None]]]:
+    """Header and a lazy iterator of the data rows of comma-separated text.
 
     Double quotes, doubled quotes and quoted newlines follow the usual CSV
     rules.  Empty cells are None; blank lines are skipped.  A row with more
-    cells than the header is an error.
+    cells than the header raises while iterating.
     """
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
                         doublequote=True, strict=False)
     header = None
-    rows: list[list[str | None]] = []
     for record in reader:
-        if not record:
-            continue
-        if header is None:
+        if record:
             header = record
-            continue
-        if len(record) > len(header):
-            raise FileError(f"row {len(rows) + 2} has {len(record)} cells, header has "
-                            f"{len(header)}")
-        rows.append([cell if cell != "" else None for cell in record])
+            break
     if header is None:
         raise FileError("empty file")
-    return header, rows
+
+    def rows() -> Iterator[list[str | None]]:
+        for line, record in enumerate(reader, start=2):
+            if not record:
+                continue
+            if len(record) > len(header):
+                raise FileError(f"record {line} has {len(record)} cells, header has "
+                                f"{len(header)}")
+            yield [cell if cell != "" else None for cell in record]
+
+    return header, rows()
 
 
 def number_text(value: str) -> str:
@@ -142,12 +146,13 @@ def read_workbook(raw: bytes) -> list[tuple[str, list[list[str | None]]]]:
     return sheets
 
 
-def align(header: list[str | None], rows: list[list[str | None]], columns: list[str],
-          fixed: dict[str, str] | None = None) -> list[list[str | None]]:
+def align(header: list[str | None], rows: Iterable[list[str | None]], columns: list[str],
+          fixed: dict[str, str] | None = None) -> Iterator[list[str | None]]:
     """Map rows to ``columns`` by header name; missing columns become None.
 
-    A header cell outside ``columns`` is an error.  ``fixed`` sets a column
-    to a constant, replacing any sheet column of that name.
+    The header is checked at once: a header cell outside ``columns`` is an
+    error.  Rows are mapped lazily.  ``fixed`` sets a column to a constant,
+    replacing any sheet column of that name.
     """
     fixed = fixed or {}
     position = {}
@@ -159,14 +164,11 @@ def align(header: list[str | None], rows: list[list[str | None]], columns: list[
         if name in position:
             raise FileError(f"repeated column '{name}'")
         position[name] = i
-    out = []
-    for row in rows:
-        aligned = []
-        for name in columns:
-            if name in fixed:
-                aligned.append(fixed[name])
-            else:
-                i = position.get(name)
-                aligned.append(row[i] if i is not None and i < len(row) else None)
-        out.append(aligned)
-    return out
+    picks = [(fixed.get(name), position.get(name), name in fixed) for name in columns]
+
+    def mapped() -> Iterator[list[str | None]]:
+        for row in rows:
+            yield [value if is_fixed else (row[i] if i is not None and i < len(row) else None)
+                   for value, i, is_fixed in picks]
+
+    return mapped()

@@ -19,6 +19,7 @@ a new batch, so nothing is lost or counted twice.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import time
 import uuid
 from collections.abc import Iterator
@@ -146,7 +147,7 @@ def _now() -> dt.datetime:
 
 
 def _decode_one(content: bytes, name: str, mode: str, columns: list[str]
-                ) -> list[list[str | None]]:
+                ) -> Iterator[list[str | None]]:
     if mode == UNSUPPORTED:
         raise FileError(f"unsupported file type: {name}")
     if mode == CSV:
@@ -161,22 +162,30 @@ def _decode_one(content: bytes, name: str, mode: str, columns: list[str]
     if not sheets:
         raise FileError("workbook without sheets")
     if mode == ALL_SHEETS:
-        out = []
-        for sheet_name, rows in sheets:
-            if not rows:
-                continue
-            out += align(rows[0], rows[1:], columns, {"program_name": sheet_name})
-        return out
+        # Check every sheet's header before any row goes out.
+        parts = [align(rows[0], rows[1:], columns, {"program_name": sheet_name})
+                 for sheet_name, rows in sheets if rows]
+        return itertools.chain.from_iterable(parts)
     chosen = sheets[0]
     if mode == DATA_SHEET:
         chosen = next((s for s in sheets if s[0] == "Data"), sheets[0])
     rows = chosen[1]
     if not rows:
-        return []
+        return iter(())
     return align(rows[0], rows[1:], columns)
 
 
+# Decoded rows handed back to Spark per Arrow batch, so a large file never
+# becomes one huge frame.
+ROWS_PER_CHUNK = 20000
+
+
 def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decode each file; data rows go out in chunks, then one status row.
+
+    A file that fails halfway may already have sent rows; they are dropped
+    in Spark, which keeps only rows of files whose status is SUCCESS.
+    """
     names = [f.name for f in DECODED_SCHEMA.fields]
     for pdf in batches:
         for rec in pdf.itertuples(index=False):
@@ -184,19 +193,25 @@ def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             clock = time.perf_counter()
             name = rec.path.rsplit("/", 1)[-1]
             columns = specs.BY_TABLE[rec.table].names
+            count = 0
             try:
                 rows = _decode_one(bytes(rec.content) if rec.content is not None else b"",
                                    name, rec.mode, columns)
+                while True:
+                    chunk = list(itertools.islice(rows, ROWS_PER_CHUNK))
+                    if not chunk:
+                        break
+                    count += len(chunk)
+                    yield pd.DataFrame(
+                        [("row", rec.path, rec.modification_time, name, rec.table, r,
+                          None, None, None, None, None) for r in chunk], columns=names)
                 status, error = "SUCCESS", None
             except Exception as exc:  # one bad file must not stop the others
-                rows, status = [], "FAILED"
+                status, count = "FAILED", 0
                 error = str(exc) or type(exc).__name__
             seconds = round(time.perf_counter() - clock, 2)
-            out = [("row", rec.path, rec.modification_time, name, rec.table, r,
-                    None, None, None, None, None) for r in rows]
-            out.append(("status", rec.path, rec.modification_time, name, rec.table, None,
-                        status, error, len(rows), seconds, started))
-            yield pd.DataFrame(out, columns=names)
+            yield pd.DataFrame([("status", rec.path, rec.modification_time, name, rec.table,
+                                 None, status, error, count, seconds, started)], columns=names)
 
 
 def _route(files: DataFrame) -> DataFrame:
@@ -296,11 +311,15 @@ class Ingestor:
         """Decode and append routed files (columns path, modification_time,
         content, table, mode); return this batch's audit rows."""
         staged = self._stage(self._decode(routed), "files")
-        tables = [r.table for r in staged.filter(F.col("kind") == "row")
-                  .select("table").distinct().collect()]  # at most the ten raw tables
+        succeeded = staged.filter((F.col("kind") == "status")
+                                  & (F.col("status") == "SUCCESS")).select("path")
+        decoded = (staged.filter(F.col("kind") == "row")
+                   .join(succeeded, "path", "left_semi"))
+        tables = [r.table for r in decoded.select("table").distinct().collect()]
+        # at most the ten raw tables
         for table in tables:
             spec = specs.BY_TABLE[table]
-            rows = staged.filter((F.col("kind") == "row") & (F.col("table") == table))
+            rows = decoded.filter(F.col("table") == table)
             cells = [F.col("cells")[i].alias(name) for i, name in enumerate(spec.names)]
             out = rows.select(*cells, F.col("source_file").alias("_source_file"),
                               F.lit(self.platform).alias("_source_platform"),

@@ -156,3 +156,17 @@ def test_replay_and_resume_never_duplicate(spark):
                                         ("45292.0", "45292"), ("0.1", "0.1")])
 def test_number_text(value, text):
     assert number_text(value) == text
+
+
+def test_file_failing_halfway_lands_nothing(spark):
+    good = customer_csv()
+    broken = good + "C7,x,,,,,,,,,,,extra\n"  # made up: one record too wide, after a good one
+    files = [("inbox/a/SRC03_good.csv", good.encode()),
+             ("inbox/b/SRC03_broken.csv", broken.encode())]
+    loader = fresh(spark)
+    audit = {r.source_file: r for r in loader.load_inbox(landed(spark, files)).collect()}
+    assert audit["SRC03_broken.csv"].status == "FAILED"
+    assert audit["SRC03_broken.csv"].rows_loaded == 0
+    stored = loader.warehouse.read("raw", "customer_master")
+    assert stored.filter(F.col("_source_file") == "SRC03_broken.csv").count() == 0
+    assert stored.count() == 1
