@@ -79,3 +79,21 @@ def test_mart_reads_only_needed_columns(spark, sf0001):
 def test_point_in_time_join_keeps_the_equality(models):
     plan = plan_of(models["fact_sales"])
     assert "HashJoin" in plan or "SortMergeJoin" in plan
+
+
+def test_latest_row_is_limited_before_the_shuffle(models):
+    plan = plan_of(models["stg_sales_transactions"])
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_distributed_latest_flag_has_no_window(spark, sf0001):
+    from tallyspark.session import SINGLE_TASK_BYTES_KEY
+
+    spark.conf.set(SINGLE_TASK_BYTES_KEY, "0")
+    try:
+        df = Models.from_folder(spark, sf0001)["stg_sales_targets_versioned"]
+        plan = plan_of(df)
+    finally:
+        spark.conf.unset(SINGLE_TASK_BYTES_KEY)
+    assert "Window" not in plan
+    assert "HashAggregate" in plan or "SortAggregate" in plan
