@@ -44,9 +44,11 @@ def refresh_warehouse(models: Models, warehouse: Warehouse,
     """Build and store the 20 tables; one row per table with its row count.
 
     The data-quality report runs on the stored tables afterwards and is
-    stored as ``dwh/data_quality_report``; failed checks are reported there,
-    not raised.
+    stored as ``dwh/data_quality_report``, with the calendar and layer
+    checkpoints as ``dwh/calendar_checkpoints``; failed checks are reported
+    there, not raised.
     """
+    warehouse.init_layers()
     layer_of = dict((name, layer) for layer, name in BUILD_ORDER)
     counts: dict[str, int] = {}
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
@@ -62,4 +64,6 @@ def refresh_warehouse(models: Models, warehouse: Warehouse,
     if run_checks:
         warehouse.overwrite(quality.data_quality_report(models), "dwh",
                             "data_quality_report")
+        warehouse.overwrite(quality.calendar_checkpoints(models, warehouse.layers()), "dwh",
+                            "calendar_checkpoints")
     return models.spark.createDataFrame(built, REFRESH_SCHEMA)

@@ -99,6 +99,8 @@ def test_refresh_counts_rerun_and_reload(spark, sf0001):
              for n in ("mart_sales_vs_target", "mart_distributor_performance")}
     report = warehouse.read("dwh", "data_quality_report")
     assert report.count() == 21
+    checkpoints = warehouse.read("dwh", "calendar_checkpoints").collect()
+    assert len(checkpoints) == 6 and all(r.passed for r in checkpoints)
 
     # Every raw row loaded again, one day later: marts are unchanged.
     def reloaded(table):
