@@ -133,30 +133,39 @@ def mart_distributor_performance(spark: SparkSession, data_dir: str) -> DataFram
 def null_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.null_key_counts(models(spark, data_dir))
 
+
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_key_report(models(spark, data_dir))
 
+
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_key_report(models(spark, data_dir))
 
+
 def exactly_one_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.exactly_one_flag_check(models(spark, data_dir))
 
+
 def fact_orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fact_orphan_counts(models(spark, data_dir))
 
+
 def layer_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.layer_row_reconciliation(models(spark, data_dir))
 
+
 def target_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.target_coverage_check(models(spark, data_dir))
 
+
 def raw_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.raw_key_profile(models(spark, data_dir))
 
+
 def top_target_version_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.top_target_version_groups(models(spark, data_dir))
 
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.data_quality_report(models(spark, data_dir))
 
@@ -166,69 +175,91 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_team_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.sales_by_team_at_sale_time(models(spark, data_dir))
 
+
 def monthly_sales_by_region_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.monthly_sales_by_region_channel(models(spark, data_dir))
 
+
 def fiscal_year_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.fiscal_year_sales_summary(models(spark, data_dir))
 
+
 def net_sales_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.net_sales_after_returns(models(spark, data_dir))
 
+
 def return_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.return_rate_by_product(models(spark, data_dir))
 
+
 def top_customers_by_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.top_customers_by_net_sales(models(spark, data_dir))
 
+
 def promotion_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.promotion_window_sales(models(spark, data_dir))
 
+
 def promotion_cost_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.promotion_cost_efficiency(models(spark, data_dir))
 
+
 def distributor_monthly_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.distributor_monthly_fill_rate(models(spark, data_dir))
 
+
 def ontime_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.ontime_rate_by_region(models(spark, data_dir))
 
+
 def target_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.target_revision_history(models(spark, data_dir))
 
+
 def sales_vs_target_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.sales_vs_target_by_team(models(spark, data_dir))
 
+
 def customers_without_territory(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.customers_without_territory(models(spark, data_dir))
 
+
 def late_arriving_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.late_arriving_sales_lines(models(spark, data_dir))
 
+
 def employee_region_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.employee_region_changes(models(spark, data_dir))
 
+
 def employee_territory_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.employee_territory_coverage(models(spark, data_dir))
 
+
 def distributor_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.distributor_tier_summary(models(spark, data_dir))
 
+
 def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.sales_by_weekday(models(spark, data_dir))
 
+
 def product_category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.product_category_monthly_sales(models(spark, data_dir))
 
+
 def delivery_delay_by_distributor(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.delivery_delay_by_distributor(models(spark, data_dir))
 
+
 def returns_by_reason_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.returns_by_reason_month(models(spark, data_dir))
 
+
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_distinct_customers_by_month(models(spark, data_dir))
 
+
 def approx_net_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_net_amount_quantiles(models(spark, data_dir))
 
