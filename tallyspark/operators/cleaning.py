@@ -74,3 +74,26 @@ def cast_columns(df: DataFrame, types: Sequence[tuple[str, str]],
             col = F.nullif(col, F.lit(""))
         out.append(col.alias(name))
     return df.select(*out)
+
+
+def rejected_rows(df: DataFrame, types: Sequence[tuple[str, str]],
+                  name: str = "rejected_columns") -> DataFrame:
+    """Rows holding text that ``cast_columns`` would reject, for quarantine.
+
+    The strict casts fail the whole job on such a value; this lists the
+    offending rows instead, with the names of the columns that failed.
+    """
+    checks = []
+    for col_name, kind in types:
+        if kind == STRING:
+            continue
+        raw = F.col(col_name)
+        target = {DATE: T.DateType(), INT: T.IntegerType(), DEC: DECIMAL}[kind]
+        bad = raw.try_cast(target).isNull()
+        if kind == DATE:
+            bad = bad | ~raw.rlike(_DATE_SHAPE)
+        checks.append(F.when(is_filled(raw) & bad, F.lit(col_name)))
+    if not checks:
+        return df.limit(0).withColumn(name, F.array().cast("array<string>"))
+    failed = F.filter(F.array(*checks), lambda c: c.isNotNull())
+    return df.withColumn(name, failed).filter(F.size(name) > 0)

@@ -109,6 +109,24 @@ def prefix_of(path: Column) -> Column:
     return F.substring_index(file_name(path), "_", 1)
 
 
+def relative_path(path: Column, folder: str) -> Column:
+    """``path`` with everything up to and including ``folder/`` removed."""
+    root = folder.rstrip("/") + "/"
+    local = root.split(":", 1)[-1] if root.startswith("file:") else root
+    return F.regexp_replace(path, r"^.*?\Q" + local + r"\E", "")
+
+
+def read_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under ``folder`` as ``(path, modification_time, length, content)``
+    rows, with paths relative to the folder (``inbox/<sub>/<file>``)."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(folder))
+    return files.select(
+        relative_path(F.col("path"), folder).alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+        "length", "content")
+
+
 def select_files(landed: DataFrame, root: str, prefix: str | None = None,
                  extensions: tuple[str, ...] = (), newest_per_folder: bool = False
                  ) -> DataFrame:
@@ -429,19 +447,32 @@ REGISTRY_STORED_SCHEMA = T.StructType([
 ])
 
 
-def version_label_of(name: Column) -> Column:
-    """The first of 'v3', 'v2', 'v1' in the lower-cased name, else 'v1'
-    (so 'v10' reads as 'v1')."""
-    lowered = F.lower(name)
-    return (F.when(lowered.contains("v3"), "v3").when(lowered.contains("v2"), "v2")
-            .otherwise("v1"))
+# Version labels searched in file names, first match wins; the last is also
+# the default.
+VERSION_LABELS = ("v3", "v2", "v1")
 
 
-def is_total_row(cells: Column) -> Column:
-    """True when any cell, stripped of surrounding white space, is a total marker."""
-    marker = F.exists(cells, lambda c: F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-                      .isin(*TOTAL_MARKERS))
-    return F.coalesce(marker, F.lit(False))
+def version_label_of(name: Column, labels: tuple[str, ...] = VERSION_LABELS) -> Column:
+    """The first of ``labels`` contained in the lower-cased name, else the last
+    label (with the defaults, 'v10' reads as 'v1')."""
+    lowered = F.lower(name)
+    label = F.lit(labels[-1])
+    for candidate in reversed(labels[:-1]):
+        label = F.when(lowered.contains(candidate), candidate).otherwise(label)
+    return label
+
+
+def is_total_row(cells: Column, markers: tuple[str, ...] = TOTAL_MARKERS,
+                 ignore_case: bool = False) -> Column:
+    """True when any cell, stripped of surrounding white space, is a total
+    marker; exact by default, or ignoring case when asked."""
+    def matches(c: Column) -> Column:
+        stripped = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+        if ignore_case:
+            return F.lower(stripped).isin(*[m.lower() for m in markers])
+        return stripped.isin(*markers)
+
+    return F.coalesce(F.exists(cells, matches), F.lit(False))
 
 
 def unpivot_months(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tallyspark.plans.warehouse import Warehouse
 from tallyspark.sources import specs
-from tallyspark.sources.ingest import CSV, INBOX, Ingestor, file_name
+from tallyspark.sources.ingest import CSV, INBOX, Ingestor, file_name, relative_path
 
 
 def drop_stream(spark: SparkSession, drop_dir: str, glob: str = "SRC01_*",
@@ -28,7 +28,6 @@ def drop_stream(spark: SparkSession, drop_dir: str, glob: str = "SRC01_*",
     Paths are made relative to the drop folder, so they read like the drop's
     own listing (``inbox/<folder>/<file>``).
     """
-    root = drop_dir.rstrip("/") + "/"
     schema = T.StructType([T.StructField("path", T.StringType()),
                            T.StructField("modificationTime", T.TimestampType()),
                            T.StructField("length", T.LongType()),
@@ -38,9 +37,7 @@ def drop_stream(spark: SparkSession, drop_dir: str, glob: str = "SRC01_*",
            .option("recursiveFileLookup", "true")
            .option("maxFilesPerTrigger", files_per_trigger)
            .load(drop_dir))
-    local = root.split(":", 1)[-1] if root.startswith("file:") else root
-    relative = F.regexp_replace(F.col("path"), r"^.*?\Q" + local + r"\E", "")
-    return raw.select(relative.alias("path"),
+    return raw.select(relative_path(F.col("path"), drop_dir).alias("path"),
                       F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
                       "length", "content")
 

@@ -170,3 +170,33 @@ def test_file_failing_halfway_lands_nothing(spark):
     stored = loader.warehouse.read("raw", "customer_master")
     assert stored.filter(F.col("_source_file") == "SRC03_broken.csv").count() == 0
     assert stored.count() == 1
+
+
+def test_drop_folder_reads_like_the_landed_table(spark):
+    import os
+
+    folder = tempfile.mkdtemp(prefix="drop-")
+    os.makedirs(os.path.join(folder, "inbox", "a"))
+    with open(os.path.join(folder, "inbox", "a", "SRC03_x.csv"), "wb") as handle:
+        handle.write(customer_csv().encode())
+    files = ingest.read_drop(spark, folder)
+    assert [r.path for r in files.collect()] == ["inbox/a/SRC03_x.csv"]
+    audit = fresh(spark).load_inbox(files).collect()
+    assert [(r.source_file, r.status, r.rows_loaded) for r in audit] == \
+        [("SRC03_x.csv", "SUCCESS", 1)]
+
+
+def test_total_markers_and_labels_are_options(spark):
+    df = spark.createDataFrame([(["E1", " total "],), (["E2", "5"],), ([None, "TONG"],)],
+                               "cells array<string>")
+    exact = [r.t for r in df.select(ingest.is_total_row(F.col("cells")).alias("t")).collect()]
+    loose = [r.t for r in df.select(
+        ingest.is_total_row(F.col("cells"), ignore_case=True).alias("t")).collect()]
+    assert exact == [False, False, True] and loose == [True, False, True]
+    names = spark.createDataFrame([("plan_V2.xlsx",), ("plan_v10.xlsx",), ("plan.xlsx",)],
+                                  "n string")
+    default = [r.v for r in names.select(ingest.version_label_of(F.col("n")).alias("v"))
+               .collect()]
+    wider = [r.v for r in names.select(ingest.version_label_of(
+        F.col("n"), ("v10", "v3", "v2", "v1")).alias("v")).collect()]
+    assert default == ["v2", "v1", "v1"] and wider == ["v2", "v10", "v1"]

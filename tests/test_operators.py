@@ -136,3 +136,13 @@ def test_scd2_intervals_never_overlap_and_fact_keeps_rows(spark, sf001):
                   .agg(F.sum("net_amount")).first()[0])
     mart_total = m["mart_sales_vs_target"].agg(F.sum("actual_sales")).first()[0]
     assert fact_total == mart_total
+
+
+def test_rejected_rows_name_the_failing_columns(spark):
+    from tallyspark.operators.cleaning import rejected_rows
+
+    df = spark.createDataFrame([("1", "2024-01-02", "7"), ("2", "2024", "x"),
+                                ("3", "", None)], "id string, d string, n string")
+    bad = {r.id: r.rejected_columns
+           for r in rejected_rows(df, [("d", "date"), ("n", "dec")]).collect()}
+    assert bad == {"2": ["d", "n"]}
