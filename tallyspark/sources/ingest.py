@@ -116,15 +116,48 @@ def relative_path(path: Column, folder: str) -> Column:
     return F.regexp_replace(path, r"^.*?\Q" + local + r"\E", "")
 
 
+LANDED_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modification_time", T.TimestampNTZType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
+def _empty_files(spark: SparkSession, folder: str) -> list[tuple]:
+    """Zero-length files under ``folder`` (Spark's file scans skip them).
+
+    A metadata listing like the one Spark's file index makes; only the empty
+    entries are kept.  Names starting with '_' or '.' are hidden, as for Spark.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    listing = fs.listFiles(base, True)
+    while listing.hasNext():
+        status = listing.next()
+        name = status.getPath().getName()
+        if status.getLen() == 0 and not name.startswith(("_", ".")):
+            stamp = dt.datetime.fromtimestamp(status.getModificationTime() / 1000,
+                                              dt.timezone.utc).replace(tzinfo=None)
+            found.append((status.getPath().toString(), stamp, 0, bytearray()))
+    return found
+
+
 def read_drop(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder`` as ``(path, modification_time, length, content)``
-    rows, with paths relative to the folder (``inbox/<sub>/<file>``)."""
+    rows, with paths relative to the folder (``inbox/<sub>/<file>``).
+
+    Empty files are included, so they get their FAILED audit row.
+    """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(folder))
-    return files.select(
-        relative_path(F.col("path"), folder).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-        "length", "content")
+             .load(folder)
+             .select("path", F.col("modificationTime").cast("timestamp_ntz")
+                     .alias("modification_time"), "length", "content"))
+    empty = spark.createDataFrame(_empty_files(spark, folder), LANDED_SCHEMA)
+    both = files.unionByName(empty)
+    return both.withColumn("path", relative_path(F.col("path"), folder))
 
 
 def select_files(landed: DataFrame, root: str, prefix: str | None = None,

@@ -179,11 +179,13 @@ def test_drop_folder_reads_like_the_landed_table(spark):
     os.makedirs(os.path.join(folder, "inbox", "a"))
     with open(os.path.join(folder, "inbox", "a", "SRC03_x.csv"), "wb") as handle:
         handle.write(customer_csv().encode())
+    open(os.path.join(folder, "inbox", "a", "SRC03_empty.csv"), "wb").close()
     files = ingest.read_drop(spark, folder)
-    assert [r.path for r in files.collect()] == ["inbox/a/SRC03_x.csv"]
-    audit = fresh(spark).load_inbox(files).collect()
-    assert [(r.source_file, r.status, r.rows_loaded) for r in audit] == \
-        [("SRC03_x.csv", "SUCCESS", 1)]
+    assert sorted(r.path for r in files.collect()) == ["inbox/a/SRC03_empty.csv",
+                                                      "inbox/a/SRC03_x.csv"]
+    audit = sorted((r.source_file, r.status, r.rows_loaded)
+                   for r in fresh(spark).load_inbox(files).collect())
+    assert audit == [("SRC03_empty.csv", "FAILED", 0), ("SRC03_x.csv", "SUCCESS", 1)]
 
 
 def test_total_markers_and_labels_are_options(spark):
