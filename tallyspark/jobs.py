@@ -204,6 +204,10 @@ def promotion_cost_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.promotion_cost_efficiency(models(spark, data_dir))
 
 
+def distributor_sell_in_vs_sell_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.distributor_sell_in_vs_sell_out(models(spark, data_dir))
+
+
 def distributor_monthly_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.distributor_monthly_fill_rate(models(spark, data_dir))
 

@@ -395,3 +395,35 @@ def approx_net_amount_quantiles(m: Models, accuracy: int = 10000) -> DataFrame:
                      F.percentile_approx("net", [0.5, 0.9, 0.99], accuracy).alias("q")))
     return agg.select("channel", "line_count", F.col("q")[0].alias("p50"),
                       F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+def distributor_sell_in_vs_sell_out(m: Models) -> DataFrame:
+    """Monthly goods delivered to distributors (sell-in) against sales to
+    customers (sell-out), per normalised region and product category.
+
+    Each side is aggregated first (a partial step per task), so the full
+    outer join meets one row per month, region and category on each side.
+    """
+    keys = ["year", "month", "region", "product_category"]
+    sell_in = (m["stg_distributor_orders"]
+               .select(*_ym("order_date"), normalized_label(F.col("region")).alias("region"),
+                       normalized_label(F.col("product_category")).alias("product_category"),
+                       "delivered_amount")
+               .groupBy(*keys)
+               .agg(F.count(F.lit(1)).alias("sell_in_orders"),
+                    F.sum("delivered_amount").alias("sell_in_delivered")))
+    sell_out = (_sales(m)
+                .select(*_ym(), normalized_label(F.col("region")).alias("region"),
+                        normalized_label(F.col("product_category")).alias("product_category"),
+                        "net_amount")
+                .groupBy(*keys)
+                .agg(F.count(F.lit(1)).alias("sell_out_lines"),
+                     F.sum("net_amount").alias("sell_out_net")))
+    joined = _null_safe_outer(sell_in, sell_out, keys)
+    return joined.select(
+        *keys,
+        F.coalesce(F.col("sell_in_orders"), F.lit(0)).cast("long").alias("sell_in_orders"),
+        F.col("sell_in_delivered").cast(DEC30).alias("sell_in_delivered"),
+        F.coalesce(F.col("sell_out_lines"), F.lit(0)).cast("long").alias("sell_out_lines"),
+        F.col("sell_out_net").cast(DEC30).alias("sell_out_net"),
+        ratio(F.col("sell_out_net"), F.col("sell_in_delivered")).alias("sell_through"))

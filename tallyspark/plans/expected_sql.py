@@ -580,3 +580,31 @@ LEFT JOIN stg_sales_transactions s
       OR list_contains(list_transform(string_split(p.applicable_products, ','),
                                       lambda x: trim(x)), s.product_id))
 GROUP BY 1, 2, 3, 4, 5""", "stg_promotion_program", "stg_sales_transactions")
+
+DISTRIBUTOR_SELL_IN_VS_SELL_OUT_SQL = with_tables(f"""
+SELECT COALESCE(i.year, o.year) AS year, COALESCE(i.month, o.month) AS month,
+       COALESCE(i.region, o.region) AS region,
+       COALESCE(i.product_category, o.product_category) AS product_category,
+       CAST(COALESCE(i.orders, 0) AS BIGINT) AS sell_in_orders,
+       CAST(i.delivered AS DECIMAL(30,4)) AS sell_in_delivered,
+       CAST(COALESCE(o.lines, 0) AS BIGINT) AS sell_out_lines,
+       CAST(o.net AS DECIMAL(30,4)) AS sell_out_net,
+       CASE WHEN i.delivered = 0 THEN NULL
+            ELSE CAST(CAST(o.net AS DECIMAL(30,4)) AS DOUBLE)
+                 / CAST(CAST(i.delivered AS DECIMAL(30,4)) AS DOUBLE) END AS sell_through
+FROM (SELECT CAST(year(order_date) AS INTEGER) AS year,
+             CAST(month(order_date) AS INTEGER) AS month, {_label('region')} AS region,
+             {_label('product_category')} AS product_category, count(*) AS orders,
+             sum(delivered_amount) AS delivered
+      FROM stg_distributor_orders GROUP BY 1, 2, 3, 4) i
+FULL OUTER JOIN
+     (SELECT CAST(year(order_date) AS INTEGER) AS year,
+             CAST(month(order_date) AS INTEGER) AS month, {_label('region')} AS region,
+             {_label('product_category')} AS product_category, count(*) AS lines,
+             sum(net_amount) AS net
+      FROM stg_sales_transactions GROUP BY 1, 2, 3, 4) o
+  ON i.year IS NOT DISTINCT FROM o.year AND i.month IS NOT DISTINCT FROM o.month
+ AND i.region IS NOT DISTINCT FROM o.region
+ AND i.product_category IS NOT DISTINCT FROM o.product_category""",
+                                                  "stg_distributor_orders",
+                                                  "stg_sales_transactions")

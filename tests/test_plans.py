@@ -8,7 +8,7 @@ from tallyspark.plans.models import BUILD_ORDER, Models
 ANALYTICS = ["sales_by_team_at_sale_time", "monthly_sales_by_region_channel",
              "fiscal_year_sales_summary", "net_sales_after_returns", "return_rate_by_product",
              "top_customers_by_net_sales", "promotion_window_sales",
-             "promotion_cost_efficiency",
+             "promotion_cost_efficiency", "distributor_sell_in_vs_sell_out",
              "distributor_monthly_fill_rate", "ontime_rate_by_region",
              "target_revision_history", "sales_vs_target_by_team",
              "customers_without_territory", "late_arriving_sales_lines",
@@ -22,6 +22,7 @@ CHECKS = ["null_key_counts", "duplicate_key_report", "repeated_key_report",
           "data_quality_report"]
 # Queries allowed to run Python: label normalisation (NFC has no Spark function).
 PYTHON_OK = {"monthly_sales_by_region_channel", "ontime_rate_by_region",
+             "distributor_sell_in_vs_sell_out",
              "returns_by_reason_month", "approx_net_amount_quantiles"}
 
 

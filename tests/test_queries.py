@@ -20,7 +20,7 @@ QUERIES = [
     "sales_vs_target_by_team", "customers_without_territory", "late_arriving_sales_lines",
     "employee_region_changes", "employee_territory_coverage", "distributor_tier_summary",
     "sales_by_weekday", "product_category_monthly_sales", "delivery_delay_by_distributor",
-    "returns_by_reason_month", "promotion_cost_efficiency",
+    "returns_by_reason_month", "promotion_cost_efficiency", "distributor_sell_in_vs_sell_out",
 ]
 
 
