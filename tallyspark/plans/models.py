@@ -62,6 +62,16 @@ class Models:
         """Models over raw tables stored as ``<table>.parquet`` in ``data_dir``."""
         return cls(spark, lambda table: read_raw(spark, data_dir, table), **kw)
 
+    @classmethod
+    def from_warehouse(cls, spark: SparkSession, warehouse, data_dir: str, **kw) -> "Models":
+        """Models over a refreshed warehouse: every stored silver and gold table
+        is read as stored (so scans prune columns), raw tables from ``data_dir``."""
+        models = cls.from_folder(spark, data_dir, **kw)
+        for layer, name in BUILD_ORDER:
+            if warehouse.exists(layer, name):
+                models.put(name, warehouse.read(layer, name))
+        return models
+
     def raw(self, table: str) -> DataFrame:
         key = "raw." + table
         if key not in self._tables:

@@ -113,3 +113,16 @@ def test_refresh_counts_rerun_and_reload(spark, sf0001):
     for name, rows in marts.items():
         assert sorted(map(tuple, again.read("dwh", name).collect()), key=str) == \
             sorted(map(tuple, rows), key=str)
+
+
+def test_queries_over_a_refreshed_warehouse(spark, sf0001):
+    from tallyspark.plans import analytics
+
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    refresh_warehouse(Models.from_folder(spark, sf0001), warehouse, run_checks=False)
+    stored = Models.from_warehouse(spark, warehouse, sf0001)
+    con = duck(sf0001)
+    assert_same(analytics.sales_by_team_at_sale_time(stored), con,
+                X.SALES_BY_TEAM_AT_SALE_TIME_SQL, "team over stored tables")
+    assert_same(analytics.monthly_sales_by_region_channel(stored), con,
+                X.MONTHLY_SALES_BY_REGION_CHANNEL_SQL, "region over stored tables")
