@@ -80,7 +80,7 @@ def _order_key(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + c) for c in _ORDER])
 
 
-def _list_snapshots(spark: SparkSession, root: str) -> list[int]:
+def list_snapshots(spark: SparkSession, root: str) -> list[int]:
     """Epochs of the complete snapshots under ``root/snapshots``, ascending."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(f"{root}/snapshots")
@@ -109,7 +109,7 @@ class SalesStreamSink:
         self.compact_every = compact_every
 
     def _snapshot_before(self, spark: SparkSession, epoch: int | None) -> int | None:
-        done = [e for e in _list_snapshots(spark, self.root) if epoch is None or e < epoch]
+        done = [e for e in list_snapshots(spark, self.root) if epoch is None or e < epoch]
         return done[-1] if done else None
 
     def _lines(self, spark: SparkSession, before: int | None) -> DataFrame | None:

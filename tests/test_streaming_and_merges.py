@@ -14,7 +14,7 @@ from tallyspark.plans import merges
 from tallyspark.plans.models import Models
 from tallyspark.plans.refresh import refresh_warehouse
 from tallyspark.plans.warehouse import Warehouse
-from tallyspark.streaming.sales import (_list_snapshots, read_raw_sales_stream,
+from tallyspark.streaming.sales import (list_snapshots, read_raw_sales_stream,
                                         run_sales_stream)
 from tests.compare import assert_same, duck
 
@@ -45,7 +45,7 @@ def test_stream_in_scrambled_batches_equals_silver(spark, sf0001):
     root = tempfile.mkdtemp(prefix="stream-")
     stream = read_raw_sales_stream(spark, folder, files_per_trigger=150)
     sink = run_sales_stream(stream, f"{root}/out", f"{root}/ckpt", compact_every=2)
-    assert _list_snapshots(spark, f"{root}/out")  # compaction ran, reads start from it
+    assert list_snapshots(spark, f"{root}/out")  # compaction ran, reads start from it
     con = duck(sf0001)
     assert_same(sink.silver(spark), con, X.STREAMING_SALES_UPSERT_SQL, "upsert")
     assert_same(sink.monthly_actuals(spark), con, X.STREAMING_MONTHLY_ACTUALS_SQL, "monthly")
