@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.storage import stored
 
-FANOUT = 16
 #: Prepares a table of whole groups; the result decides all pairs of rows begin..end.
 Compare = Callable[[pa.Table], Callable[[int, int], np.ndarray]]
 
@@ -75,23 +74,19 @@ def local_components(linked: np.ndarray) -> np.ndarray:
         labels = best
 
 
-def _parents(labels: np.ndarray) -> np.ndarray:
-    """A row of the same component for each row, as a tree of bounded width and depth."""
-    order = np.argsort(labels, kind="stable")
-    grouped = labels[order]
-    begin = np.searchsorted(grouped, grouped)
-    rank = np.arange(len(labels)) - begin
-    parents = np.empty_like(order)
-    parents[order] = order[begin + np.maximum(rank - 1, 0) // FANOUT]
-    return parents
+def _parents(labels: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id of each row's component; most blocks of a group agree on it."""
+    smallest = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, labels, ids)
+    return smallest[labels]
 
 
 def compare_blocks(members: DataFrame, compare: Compare) -> DataFrame:
     """(id, parent, n_links) for each member with a link in one of its blocks.
 
     ``members`` has ``id``, ``weight``, the columns of ``in_blocks`` and what ``compare``
-    reads.  ``n_links`` sums the weights of the linked rows; ``parent`` is a row of the
-    same component, so that (id, parent) connects what is linked.
+    reads.  ``n_links`` sums the weights of the linked rows; ``parent`` is the
+    smallest id of the same component in the block, so that (id, parent) connects what is linked.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "block"):
@@ -110,7 +105,7 @@ def compare_blocks(members: DataFrame, compare: Compare) -> DataFrame:
                 if len(found):
                     linked = linked[np.ix_(found, found)]
                     own = ids[begin:end][found]
-                    out.append((own, own[_parents(local_components(linked))],
+                    out.append((own, _parents(local_components(linked), own),
                                 linked @ weight[begin:end][found]))
             if out:
                 yield pa.RecordBatch.from_arrays(
