@@ -20,9 +20,6 @@ from tallyspark.plans.warehouse import Warehouse
 from tallyspark.sources import ingest, specs
 from tallyspark.sources.tables import read_table
 
-# Load time stamped on rows landed by the ingestion jobs.
-LOAD_TIME = dt.datetime(2026, 7, 1, 8, 0, 0)
-
 
 def models(spark: SparkSession, data_dir: str) -> Models:
     return Models.from_folder(spark, data_dir)
@@ -270,97 +267,102 @@ def approx_net_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Ingestion from the file drop.
 
-def ingestor(spark: SparkSession, data_dir: str, job: str,
-             loaded_at: dt.datetime = LOAD_TIME) -> ingest.Ingestor:
-    """An ingestor with its own warehouse and a batch id fixed by job and folder,
-    so running a job again replays its batch instead of loading twice."""
-    batch_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"tallyspark/{job}/{data_dir}"))
-    return ingest.Ingestor(spark, warehouse_for(spark, data_dir, f"ingest-{job}"), batch_id,
-                           loaded_at)
+def ingestor(spark: SparkSession, data_dir: str, job: str, batch_id: str | None = None,
+             loaded_at: dt.datetime | None = None) -> ingest.Ingestor:
+    """An ingestor for one run: a new batch at the current time unless given.
+
+    Every run adds its own batch, so nothing an earlier run loaded is replaced.
+    Passing the batch id of a stopped run replays that batch alone.
+    """
+    return ingest.Ingestor(spark, warehouse_for(spark, data_dir, f"ingest-{job}"),
+                           batch_id or ingest.new_batch_id(),
+                           loaded_at or dt.datetime.now(dt.UTC).replace(tzinfo=None))
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_files")
 
 
-def _ingest_source(spark, data_dir, job, spec, mode, extensions, newest):
-    return ingestor(spark, data_dir, job).load_source(
+def _ingest_source(spark, data_dir, job, spec, mode, extensions, newest, **run):
+    return ingestor(spark, data_dir, job, **run).load_source(
         landed_files(spark, data_dir), spec, mode, extensions, newest)
 
 
-def ingest_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest_source(spark, data_dir, "sales", specs.SALES, ingest.CSV, (".csv",), False)
+# Each job takes ``batch_id`` and ``loaded_at`` of the run as optional arguments.
+
+def ingest_sales_files(spark: SparkSession, data_dir: str, **run) -> DataFrame:
+    return _ingest_source(spark, data_dir, "sales", specs.SALES, ingest.CSV, (".csv",), False, **run)
 
 
-def ingest_return_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_return_files(spark: SparkSession, data_dir: str, **run) -> DataFrame:
     return _ingest_source(spark, data_dir, "returns", specs.RETURNS, ingest.CSV, (".csv",),
-                          False)
+                          False, **run)
 
 
-def ingest_distributor_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_distributor_order_files(spark: SparkSession, data_dir: str, **run) -> DataFrame:
     return _ingest_source(spark, data_dir, "distributor-orders", specs.DISTRIBUTOR_ORDERS,
-                          ingest.CSV, (".csv",), False)
+                          ingest.CSV, (".csv",), False, **run)
 
 
-def ingest_target_plan_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_target_plan_file(spark: SparkSession, data_dir: str, **run) -> DataFrame:
     return _ingest_source(spark, data_dir, "target-plan", specs.TARGET_PLAN, ingest.CSV,
-                          (".csv",), False)
+                          (".csv",), False, **run)
 
 
-def ingest_customer_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_customer_file(spark: SparkSession, data_dir: str, **run) -> DataFrame:
     return _ingest_source(spark, data_dir, "customers", specs.CUSTOMERS, ingest.CSV,
-                          (".csv",), True)
+                          (".csv",), True, **run)
 
 
-def ingest_distributor_master_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_distributor_master_file(spark: SparkSession, data_dir: str, **run) -> DataFrame:
     return _ingest_source(spark, data_dir, "distributors", specs.DISTRIBUTORS, ingest.CSV,
-                          (".csv",), True)
+                          (".csv",), True, **run)
 
 
-def ingest_product_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_product_workbook(spark: SparkSession, data_dir: str, **run) -> DataFrame:
     return _ingest_source(spark, data_dir, "products", specs.PRODUCTS, ingest.DATA_SHEET,
-                          (".xlsm",), True)
+                          (".xlsm",), True, **run)
 
 
-def ingest_employee_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_employee_workbook(spark: SparkSession, data_dir: str, **run) -> DataFrame:
     return _ingest_source(spark, data_dir, "employees", specs.EMPLOYEES,
-                          ingest.FIRST_SHEET, (".xlsx",), True)
+                          ingest.FIRST_SHEET, (".xlsx",), True, **run)
 
 
-def ingest_territory_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_territory_workbook(spark: SparkSession, data_dir: str, **run) -> DataFrame:
     return _ingest_source(spark, data_dir, "territories", specs.TERRITORIES,
-                          ingest.FIRST_SHEET, (".xlsx",), True)
+                          ingest.FIRST_SHEET, (".xlsx",), True, **run)
 
 
-def ingest_promotion_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_promotion_workbook(spark: SparkSession, data_dir: str, **run) -> DataFrame:
     return _ingest_source(spark, data_dir, "promotions", specs.PROMOTIONS,
-                          ingest.ALL_SHEETS, (".xlsx",), True)
+                          ingest.ALL_SHEETS, (".xlsx",), True, **run)
 
 
-def ingest_inbox_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_inbox_by_prefix(spark: SparkSession, data_dir: str, **run) -> DataFrame:
     """Route and load the whole inbox; the audit rows of the run."""
-    return ingestor(spark, data_dir, "inbox").load_inbox(landed_files(spark, data_dir))
+    return ingestor(spark, data_dir, "inbox", **run).load_inbox(landed_files(spark, data_dir))
 
 
-def incremental_inbox_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_inbox_load(spark: SparkSession, data_dir: str, **run) -> DataFrame:
     """Load the inbox files no earlier batch loaded successfully; the run's audit."""
-    return ingestor(spark, data_dir, "incremental").load_inbox(
+    return ingestor(spark, data_dir, "incremental", **run).load_inbox(
         landed_files(spark, data_dir), only_new=True)
 
 
-def ingest_log_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_log_source_coverage(spark: SparkSession, data_dir: str, **run) -> DataFrame:
     """Per raw table of the ten routes: successful and failed files, rows loaded."""
-    audit = ingest_inbox_by_prefix(spark, data_dir)
+    audit = ingest_inbox_by_prefix(spark, data_dir, **run)
     return ingest.source_coverage(spark, audit)
 
 
-def ingest_wide_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingestor(spark, data_dir, "wide-targets").load_wide_targets(
+def ingest_wide_targets(spark: SparkSession, data_dir: str, **run) -> DataFrame:
+    return ingestor(spark, data_dir, "wide-targets", **run).load_wide_targets(
         landed_files(spark, data_dir))
 
 
-def target_archive_version_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    loader = ingestor(spark, data_dir, "wide-targets")
+def target_archive_version_summary(spark: SparkSession, data_dir: str, **run) -> DataFrame:
+    loader = ingestor(spark, data_dir, "wide-targets", **run)
     archive = loader.load_wide_targets(landed_files(spark, data_dir))
     return ingest.archive_summary(archive, loader.registry_rows())
 
@@ -372,7 +374,7 @@ def _sales_stream(spark: SparkSession, data_dir: str, job: str):
     from tallyspark.streaming.sales import read_raw_sales_stream, run_sales_stream
 
     root = f"{shared_dir(spark)}/stream-{job}-{_tag(job, data_dir)}"
-    stream = read_raw_sales_stream(spark, data_dir, glob="sales_transactions.parquet")
+    stream = read_raw_sales_stream(spark, f"{data_dir}/sales_transactions.parquet")
     return run_sales_stream(stream, f"{root}/out", f"{root}/checkpoint")
 
 

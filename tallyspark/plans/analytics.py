@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.functions.dates import fiscal_year
+from tallyspark.functions.dates import day_name, day_of_week_sunday0, fiscal_year
 from tallyspark.functions.measures import (achievement_pct, mean, parse_flag, ratio)
 from tallyspark.functions.text import normalized_label
 from tallyspark.operators.cleaning import is_filled
@@ -322,13 +322,11 @@ def distributor_tier_summary(m: Models) -> DataFrame:
 
 
 def sales_by_weekday(m: Models) -> DataFrame:
-    """Net sales by weekday within each fiscal year, through the calendar.
-
-    The calendar's size is fixed by its date range, so it is broadcast.
-    """
-    cal = F.broadcast(m["dim_date"].select("date_key", "fiscal_year", "day_of_week",
-                                           "day_name"))
-    lines = _sales(m).select("date_key", "net_amount").join(cal, "date_key")
+    """Net sales by weekday within each fiscal year, for dates of any year."""
+    day = F.col("date_key")
+    lines = (_sales(m).filter(day.isNotNull())
+             .select(day, "net_amount", fiscal_year(day).alias("fiscal_year"),
+                     day_of_week_sunday0(day).alias("day_of_week"), day_name(day).alias("day_name")))
     return (lines.groupBy("fiscal_year", "day_of_week", "day_name")
                  .agg(F.sum("net_amount").cast(DEC30).alias("net_sales"),
                       F.count(F.lit(1)).alias("line_count"),

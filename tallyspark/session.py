@@ -52,20 +52,3 @@ def shared_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="tallyspark-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
-
-
-# Inputs whose planner size estimate is below this many bytes may be numbered
-# or ranked in a single task; larger ones take the distributed paths.
-SINGLE_TASK_BYTES_KEY = "tallyspark.singleTaskBytes"
-SINGLE_TASK_BYTES = 32 * 1024 * 1024
-
-
-def estimated_bytes(df) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes; no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_one_task(df) -> bool:
-    """True when ``df`` is small enough, by the planner's estimate, for one task."""
-    limit = int(df.sparkSession.conf.get(SINGLE_TASK_BYTES_KEY, str(SINGLE_TASK_BYTES)))
-    return estimated_bytes(df) <= limit

@@ -15,6 +15,7 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterable, Iterator
+from decimal import Decimal
 
 # Encodings tried in order; the first that decodes the whole file wins.
 ENCODINGS = ("utf-8-sig", "cp1258", "latin-1")
@@ -47,6 +48,7 @@ def parse_csv(text: str) -> tuple[list[str], Iterator[list[str | None]]]:
     rules.  Empty cells are None; blank lines are skipped.  A row with more
     cells than the header raises while iterating.
     """
+    csv.field_size_limit((1 << 31) - 1)  # Python's own limit would fail files with a long cell
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
                         doublequote=True, strict=False)
     header = None
@@ -70,11 +72,9 @@ def parse_csv(text: str) -> tuple[list[str], Iterator[list[str | None]]]:
 
 
 def number_text(value: str) -> str:
-    """A numeric cell as the shortest decimal text, without a trailing '.0'."""
-    text = repr(float(value))
-    if text.endswith(".0"):
-        text = text[:-2]
-    return text
+    """A numeric cell as the shortest decimal text, without exponent or trailing '.0'."""
+    text = format(Decimal(repr(float(value))), "f")
+    return text.removesuffix(".0")
 
 
 def _column_index(letters: str) -> int:
@@ -115,8 +115,8 @@ def _sheet_rows(xml: bytes, shared: list[str]) -> list[list[str | None]]:
             else:
                 value = number_text(v.text)
             cells[col] = value if value != "" else None
-        if not cells:
-            continue
+        if not any(value is not None for value in cells.values()):
+            continue  # formatted or emptied cells only
         width = max(cells) + 1
         rows.append([cells.get(i) for i in range(width)])
     return rows

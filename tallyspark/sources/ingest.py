@@ -320,13 +320,9 @@ class Ingestor:
     # Loading.
 
     def _spread(self, files: DataFrame) -> DataFrame:
-        """Files are decoded where the scan puts them.  Only a scan with fewer
-        splits than the cluster has cores (a small drop) is spread by path
-        first; a large drop is never reshuffled with its bytes."""
-        cores = max(self.spark.sparkContext.defaultParallelism, 1)
-        if files.rdd.getNumPartitions() < cores:
-            return files.repartition(cores, "path")
-        return files
+        """Deal files to tasks by path: decoding costs far more than moving the
+        bytes, and a scan packs many small files into one task."""
+        return files.repartition("path")
 
     def _decode(self, routed: DataFrame) -> DataFrame:
         files = routed.select("path", "modification_time", "content", "table", "mode")

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark import jobs
 from tallyspark.plans.warehouse import Warehouse
 from tallyspark.sources import ingest, specs
 from tallyspark.sources.files import number_text
@@ -153,7 +154,8 @@ def test_replay_and_resume_never_duplicate(spark):
 
 
 @pytest.mark.parametrize("value,text", [("93857400", "93857400"), ("7.5", "7.5"),
-                                        ("45292.0", "45292"), ("0.1", "0.1")])
+                                        ("45292.0", "45292"), ("0.1", "0.1"),
+                                        ("1e-05", "0.00001"), ("12345678901234567890", "12345678901234567000")])
 def test_number_text(value, text):
     assert number_text(value) == text
 
@@ -202,3 +204,28 @@ def test_total_markers_and_labels_are_options(spark):
     wider = [r.v for r in names.select(ingest.version_label_of(
         F.col("n"), ("v10", "v3", "v2", "v1")).alias("v")).collect()]
     assert default == ["v2", "v1", "v1"] and wider == ["v2", "v10", "v1"]
+
+
+def test_long_cells_load(spark):
+    files = landed(spark, [("inbox/a/SRC03_long.csv", customer_csv(name="x" * 200_000).encode())])
+    assert [r.status for r in fresh(spark).load_inbox(files).collect()] == ["SUCCESS"]
+
+
+def test_rows_without_a_value_are_skipped():
+    from tallyspark.sources.files import read_workbook
+
+    sheets = read_workbook(workbook([("Data", [["a", "b"], ["", ""], ["1", "2"]])]))
+    assert sheets[0][1] == [["a", "b"], ["1", "2"]]
+
+
+def test_every_run_keeps_what_earlier_runs_loaded(spark):
+    folder = tempfile.mkdtemp(prefix="raw-")
+    first = [("inbox/a/SRC03_1.csv", customer_csv().encode())]
+    later = [*first, ("inbox/b/SRC03_2.csv", customer_csv(name="Second").encode())]
+    for files, loaded in ((first, 1), (first, 0), (later, 1)):
+        landed(spark, files).write.mode("overwrite").parquet(f"{folder}/landed_files.parquet")
+        assert jobs.incremental_inbox_load(spark, folder).count() == loaded
+    stored = jobs.ingestor(spark, folder, "incremental").committed(specs.CUSTOMERS)
+    assert {r.customer_name for r in stored.collect()} == {"Đà shop", "Second"}
+    given = jobs.ingest_customer_file(spark, folder, batch_id="mine", loaded_at=LOADED).first()
+    assert (given._batch_id, given._ingested_at) == ("mine", LOADED)

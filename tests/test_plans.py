@@ -88,13 +88,6 @@ def test_latest_row_is_limited_before_the_shuffle(models):
 
 
 def test_distributed_latest_flag_has_no_window(spark, sf0001):
-    from tallyspark.session import SINGLE_TASK_BYTES_KEY
-
-    spark.conf.set(SINGLE_TASK_BYTES_KEY, "0")
-    try:
-        df = Models.from_folder(spark, sf0001)["stg_sales_targets_versioned"]
-        plan = plan_of(df)
-    finally:
-        spark.conf.unset(SINGLE_TASK_BYTES_KEY)
+    plan = plan_of(Models.from_folder(spark, sf0001)["stg_sales_targets_versioned"])
     assert "Window" not in plan
     assert "HashAggregate" in plan or "SortAggregate" in plan

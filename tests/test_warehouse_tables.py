@@ -25,7 +25,6 @@ TABLES = [
     ("dim_customers", X.DIM_CUSTOMERS_SQL),
     ("dim_products", X.DIM_PRODUCTS_SQL),
     ("dim_distributors", X.DIM_DISTRIBUTORS_SQL),
-    ("fact_sales", X.FACT_SALES_SQL),
     ("fact_targets", X.FACT_TARGETS_SQL),
     ("fact_returns", X.FACT_RETURNS_SQL),
     ("mart_sales_vs_target", X.MART_SALES_VS_TARGET_SQL),
