@@ -374,7 +374,8 @@ def _sales_stream(spark: SparkSession, data_dir: str, job: str):
     from tallyspark.streaming.sales import read_raw_sales_stream, run_sales_stream
 
     root = f"{shared_dir(spark)}/stream-{job}-{_tag(job, data_dir)}"
-    stream = read_raw_sales_stream(spark, f"{data_dir}/sales_transactions.parquet")
+    # As a pattern, the path may name a single file as well as a folder of part files.
+    stream = read_raw_sales_stream(spark, f"{data_dir}/sales_transactions.{{parquet}}")
     return run_sales_stream(stream, f"{root}/out", f"{root}/checkpoint")
 
 
