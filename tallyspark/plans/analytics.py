@@ -26,9 +26,16 @@ DEC38 = T.DecimalType(38, 4)
 AS_OF = dt.date(2025, 12, 31)
 
 
-def _sales(m: Models) -> DataFrame:
-    """Order lines with ``date_key``, without dimension keys."""
-    return m["stg_sales_transactions"].withColumnRenamed("order_date", "date_key")
+def _sales(m: Models, *columns: str) -> DataFrame:
+    """``date_key`` and the given columns of every order line; nothing else is read."""
+    return (m.columns("stg_sales_transactions", "order_date", *columns)
+            .withColumnRenamed("order_date", "date_key"))
+
+
+def _returns(m: Models, *columns: str) -> DataFrame:
+    """``date_key`` and the given columns of every return."""
+    return (m.columns("stg_return_transactions", "return_date", *columns)
+            .withColumnRenamed("return_date", "date_key"))
 
 
 def _ym(col: str = "date_key") -> list:
@@ -49,9 +56,10 @@ def sales_by_team_at_sale_time(m: Models) -> DataFrame:
 
 def monthly_sales_by_region_channel(m: Models) -> DataFrame:
     """Monthly sales by customer region and channel, dirty labels merged."""
-    lines = _sales(m).select(*_ym(), normalized_label(F.col("region")).alias("region"),
-                             normalized_label(F.col("channel")).alias("channel"),
-                             "order_id", "net_amount", "gross_amount")
+    lines = (_sales(m, "region", "channel", "order_id", "net_amount", "gross_amount")
+             .select(*_ym(), normalized_label(F.col("region")).alias("region"),
+                     normalized_label(F.col("channel")).alias("channel"),
+                     "order_id", "net_amount", "gross_amount"))
     return (lines.groupBy("year", "month", "region", "channel")
                  .agg(F.sum("net_amount").cast(DEC30).alias("net_sales"),
                       F.sum("gross_amount").cast(DEC30).alias("gross_sales"),
@@ -61,7 +69,8 @@ def monthly_sales_by_region_channel(m: Models) -> DataFrame:
 
 def fiscal_year_sales_summary(m: Models) -> DataFrame:
     """Totals, orders and active customers per September-start fiscal year."""
-    lines = _sales(m).withColumn("fiscal_year", fiscal_year(F.col("date_key")))
+    lines = _sales(m, "order_id", "customer_id", "net_amount", "gross_amount").withColumn(
+        "fiscal_year", fiscal_year(F.col("date_key")))
     return (lines.groupBy("fiscal_year")
                  .agg(F.sum("net_amount").cast(DEC30).alias("net_sales"),
                       F.sum("gross_amount").cast(DEC30).alias("gross_sales"),
@@ -91,9 +100,9 @@ def _null_safe_outer(left: DataFrame, right: DataFrame, keys: list[str]) -> Data
 def net_sales_after_returns(m: Models) -> DataFrame:
     """Monthly net sales per salesperson less returns booked to them that month."""
     keys = ["employee_id", "year", "month"]
-    sales = (_sales(m).filter(F.col("employee_id").isNotNull())
+    sales = (_sales(m, "employee_id", "net_amount").filter(F.col("employee_id").isNotNull())
              .groupBy("employee_id", *_ym()).agg(F.sum("net_amount").alias("sales")))
-    returns = (m["fact_returns"].filter(F.col("employee_id").isNotNull())
+    returns = (_returns(m, "employee_id", "return_amount").filter(F.col("employee_id").isNotNull())
                .groupBy("employee_id", *_ym()).agg(F.sum("return_amount").alias("returns")))
     joined = _null_safe_outer(sales, returns, keys)
     return joined.select(
@@ -105,9 +114,10 @@ def net_sales_after_returns(m: Models) -> DataFrame:
 
 def return_rate_by_product(m: Models) -> DataFrame:
     """Units sold, units returned and their ratio per product."""
-    sold = (_sales(m).filter(F.col("product_id").isNotNull()).groupBy("product_id")
+    sold = (_sales(m, "product_id", "quantity").groupBy("product_id")
             .agg(F.sum("quantity").alias("sold_quantity")))
-    returned = (m["fact_returns"].filter(F.col("product_id").isNotNull()).groupBy("product_id")
+    returned = (_returns(m, "product_id", "return_quantity")
+                .filter(F.col("product_id").isNotNull()).groupBy("product_id")
                 .agg(F.sum("return_quantity").alias("returned_quantity")))
     joined = sold.join(returned, "product_id", "full_outer")
     return joined.select(
@@ -122,7 +132,8 @@ def top_customers_by_net_sales(m: Models, k: int = 20) -> DataFrame:
     The top-k runs on per-customer totals (``TakeOrderedAndProject`` keeps
     ``k`` rows per task); only those ``k`` rows meet the dimension.
     """
-    totals = (_sales(m).filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
+    totals = (_sales(m, "customer_id", "net_amount")
+              .filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
               .agg(F.sum("net_amount").alias("net_sales"),
                    F.count(F.lit(1)).alias("line_count"))
               .filter(F.col("net_sales").isNotNull()))
@@ -138,34 +149,23 @@ def top_customers_by_net_sales(m: Models, k: int = 20) -> DataFrame:
 def _promotion_totals(m: Models) -> DataFrame:
     """Per promotion: sales lines inside its running dates, and their net sales.
 
-    Listed products join the lines on product_id with a date-range
-    residual.  A promotion for 'ALL' products is expanded to its running
-    days and joins the lines on date_key, so neither side becomes a
-    nested-loop join.
+    Lines are summed per product and day first, and from there per day over all products
+    (``product_id`` NULL).  A promotion for 'ALL' products joins the totals of the day,
+    others those of their products, so no single line meets a promotion.
     """
-    promos = m["stg_promotion_program"].select(
-        "promotion_id", "start_date", "end_date", "applicable_products")
-    lines = _sales(m).select("product_id", "date_key", "net_amount")
-    trimmed = F.trim(F.col("applicable_products"))
-    dated = promos.filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
-
-    items = (dated.filter(trimmed != "ALL")
-             .select("promotion_id", "start_date", "end_date", F.explode(F.array_distinct(
-                 F.transform(F.split(F.col("applicable_products"), ","),
-                             lambda x: F.trim(x)))).alias("product_id")))
-    by_product = (lines.join(items, "product_id")
-                  .filter((F.col("date_key") >= F.col("start_date"))
-                          & (F.col("date_key") <= F.col("end_date")))
-                  .select("promotion_id", "net_amount"))
-
-    days = (dated.filter((trimmed == "ALL") & (F.col("start_date") <= F.col("end_date")))
-            .select("promotion_id", F.explode(F.sequence("start_date", "end_date"))
-                    .alias("date_key")))
-    by_day = lines.join(days, "date_key").select("promotion_id", "net_amount")
-
-    return (by_product.unionByName(by_day).groupBy("promotion_id")
-            .agg(F.count(F.lit(1)).alias("line_count"),
-                 F.sum("net_amount").alias("net_sales")))
+    daily = (_sales(m, "product_id", "net_amount").groupBy("product_id", "date_key")
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("net_amount").alias("net"))
+             .groupingSets([["product_id", "date_key"], ["date_key"]], "product_id", "date_key")
+             .agg(F.sum("lines").alias("lines"), F.sum("net").alias("net")))
+    listed = F.array_distinct(F.transform(F.split("applicable_products", ","), lambda x: F.trim(x)))
+    items = (m["stg_promotion_program"].filter(F.col("applicable_products").isNotNull())
+             .select("promotion_id", "start_date", "end_date", F.explode(
+                 F.when(F.trim("applicable_products") == "ALL", F.array(F.lit(None).cast("string")))
+                 .otherwise(listed)).alias("item")))
+    sold = daily.join(items, daily["product_id"].eqNullSafe(items["item"])
+                      & F.col("date_key").between(F.col("start_date"), F.col("end_date")))
+    return sold.groupBy("promotion_id").agg(F.sum("lines").alias("line_count"),
+                                            F.sum("net").alias("net_sales"))
 
 
 def promotion_window_sales(m: Models) -> DataFrame:
@@ -195,7 +195,8 @@ def promotion_cost_efficiency(m: Models) -> DataFrame:
 
 def distributor_monthly_fill_rate(m: Models) -> DataFrame:
     """Monthly volume, fill rate and undelivered orders per distributor id."""
-    orders = m["stg_distributor_orders"]
+    orders = m.columns("stg_distributor_orders", "distributor_id", "order_date", "fill_rate_pct",
+                       "gross_amount", "delivered_amount", "qty_delivered")
     return (orders.groupBy("distributor_id", *_ym("order_date"))
                   .agg(F.count(F.lit(1)).alias("order_count"),
                        mean(F.col("fill_rate_pct")).alias("avg_fill_rate_pct"),
@@ -207,13 +208,13 @@ def distributor_monthly_fill_rate(m: Models) -> DataFrame:
 
 def ontime_rate_by_region(m: Models) -> DataFrame:
     """Yearly on-time share of distributor orders per normalised region."""
-    orders = m["stg_distributor_orders"].select(
-        normalized_label(F.col("region")).alias("region"),
-        F.year("order_date").alias("year"), "ontime_delivery")
-    agg = (orders.groupBy("region", "year")
-                 .agg(F.count(F.lit(1)).alias("order_count"),
-                      F.sum(parse_flag(F.col("ontime_delivery"))).cast("long")
-                       .alias("ontime_orders")))
+    orders = m.columns("stg_distributor_orders", "region", "order_date", "ontime_delivery")
+    as_stored = (orders.groupBy("region", F.year("order_date").alias("year"))
+                 .agg(F.count(F.lit(1)).alias("orders"),
+                      F.sum(parse_flag(F.col("ontime_delivery"))).alias("ontime")))
+    agg = (as_stored.groupBy(normalized_label(F.col("region")).alias("region"), "year")
+           .agg(F.sum("orders").alias("order_count"),
+                F.sum("ontime").cast("long").alias("ontime_orders")))
     return agg.withColumn("ontime_rate", F.col("ontime_orders").cast("double")
                           / F.col("order_count").cast("double"))
 
@@ -324,7 +325,7 @@ def distributor_tier_summary(m: Models) -> DataFrame:
 def sales_by_weekday(m: Models) -> DataFrame:
     """Net sales by weekday within each fiscal year, for dates of any year."""
     day = F.col("date_key")
-    lines = (_sales(m).filter(day.isNotNull())
+    lines = (_sales(m, "net_amount").filter(day.isNotNull())
              .select(day, "net_amount", fiscal_year(day).alias("fiscal_year"),
                      day_of_week_sunday0(day).alias("day_of_week"), day_name(day).alias("day_name")))
     return (lines.groupBy("fiscal_year", "day_of_week", "day_name")
@@ -348,7 +349,8 @@ def product_category_monthly_sales(m: Models) -> DataFrame:
 
 def delivery_delay_by_distributor(m: Models) -> DataFrame:
     """Delivery delay against the promised date, per distributor."""
-    orders = (m["stg_distributor_orders"]
+    orders = (m.columns("stg_distributor_orders", "distributor_id", "expected_delivery_date",
+                        "actual_delivery_date")
               .filter(F.col("expected_delivery_date").isNotNull()
                       & F.col("actual_delivery_date").isNotNull())
               .withColumn("delay", F.datediff("actual_delivery_date", "expected_delivery_date")))
@@ -363,13 +365,16 @@ def delivery_delay_by_distributor(m: Models) -> DataFrame:
 
 def returns_by_reason_month(m: Models) -> DataFrame:
     """Monthly count, quantity and value of returns by reason and status."""
-    returns = m["fact_returns"].select(
-        normalized_label(F.col("return_reason")).alias("return_reason"), "status",
-        *_ym(), "return_quantity", "return_amount")
-    return (returns.groupBy("return_reason", "status", "year", "month")
-                   .agg(F.count(F.lit(1)).alias("returns"),
-                        F.sum("return_quantity").cast(DEC30).alias("return_quantity"),
-                        F.sum("return_amount").cast(DEC30).alias("return_amount")))
+    as_stored = (_returns(m, "return_reason", "status", "return_quantity", "return_amount")
+                 .groupBy("return_reason", "status", *_ym())
+                 .agg(F.count(F.lit(1)).alias("returns"),
+                      F.sum("return_quantity").alias("return_quantity"),
+                      F.sum("return_amount").alias("return_amount")))
+    return (as_stored.groupBy(normalized_label(F.col("return_reason")).alias("return_reason"),
+                              "status", "year", "month")
+            .agg(F.sum("returns").alias("returns"),
+                 F.sum("return_quantity").cast(DEC30).alias("return_quantity"),
+                 F.sum("return_amount").cast(DEC30).alias("return_amount")))
 
 
 def approx_distinct_customers_by_month(m: Models, rsd: float = 0.01) -> DataFrame:
@@ -377,15 +382,14 @@ def approx_distinct_customers_by_month(m: Models, rsd: float = 0.01) -> DataFram
 
     The sketch merges partial states, so no task holds a month's customers.
     """
-    return (_sales(m).groupBy(*_ym())
-                     .agg(F.count(F.lit(1)).alias("line_count"),
-                          F.approx_count_distinct("customer_id", rsd).cast("long")
-                           .alias("approx_customers")))
+    return (_sales(m, "customer_id").groupBy(*_ym())
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_customers")))
 
 
 def approx_net_amount_quantiles(m: Models, accuracy: int = 10000) -> DataFrame:
     """Estimated median, 90th and 99th percentile line net amount per channel."""
-    lines = (_sales(m).filter(F.col("net_amount").isNotNull())
+    lines = (_sales(m, "channel", "net_amount").filter(F.col("net_amount").isNotNull())
              .select(normalized_label(F.col("channel")).alias("channel"),
                      F.col("net_amount").cast("double").alias("net")))
     agg = (lines.groupBy("channel")
@@ -403,20 +407,20 @@ def distributor_sell_in_vs_sell_out(m: Models) -> DataFrame:
     outer join meets one row per month, region and category on each side.
     """
     keys = ["year", "month", "region", "product_category"]
-    sell_in = (m["stg_distributor_orders"]
-               .select(*_ym("order_date"), normalized_label(F.col("region")).alias("region"),
-                       normalized_label(F.col("product_category")).alias("product_category"),
+
+    def monthly(rows: DataFrame, date: str, amount: str, count: str, total: str) -> DataFrame:
+        """Sums per label as stored, then per normalised label."""
+        as_stored = (rows.groupBy(*_ym(date), "region", "product_category")
+                     .agg(F.count(F.lit(1)).alias("rows"), F.sum(amount).alias("amount")))
+        labels = [normalized_label(F.col(c)).alias(c) for c in keys[2:]]
+        return as_stored.groupBy("year", "month", *labels).agg(F.sum("rows").alias(count),
+                                                               F.sum("amount").alias(total))
+
+    orders = m.columns("stg_distributor_orders", "order_date", "region", "product_category",
                        "delivered_amount")
-               .groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("sell_in_orders"),
-                    F.sum("delivered_amount").alias("sell_in_delivered")))
-    sell_out = (_sales(m)
-                .select(*_ym(), normalized_label(F.col("region")).alias("region"),
-                        normalized_label(F.col("product_category")).alias("product_category"),
-                        "net_amount")
-                .groupBy(*keys)
-                .agg(F.count(F.lit(1)).alias("sell_out_lines"),
-                     F.sum("net_amount").alias("sell_out_net")))
+    sell_in = monthly(orders, "order_date", "delivered_amount", "sell_in_orders", "sell_in_delivered")
+    sell_out = monthly(_sales(m, "region", "product_category", "net_amount"), "date_key",
+                       "net_amount", "sell_out_lines", "sell_out_net")
     joined = _null_safe_outer(sell_in, sell_out, keys)
     return joined.select(
         *keys,

@@ -29,20 +29,35 @@ def _typed_select(spec: RawSpec) -> str:
     return f"SELECT {', '.join(cols)} FROM {spec.table} WHERE {where}"
 
 
-def _silver_cte(spec: RawSpec) -> str:
-    tail = "_source_file, _ingested_at" if spec.keep_source_file else "_ingested_at"
-    out = ", ".join(spec.names) + ", " + tail
+def _silver_cte(spec: RawSpec, *columns: str) -> str:
+    """A silver table, or some of its columns; those returned break ties of the load order."""
+    names = [c for c in spec.names if not columns or c in columns]
+    tail = [] if columns else ["_source_file"] * spec.keep_source_file + ["_ingested_at"]
+    out = ", ".join(names + tail)
     typed = _typed_select(spec)
     if spec.dedup_key:
         key = ", ".join(spec.dedup_key)
-        rest = "".join(f", {c} DESC NULLS LAST" for c in spec.names
-                       if c not in spec.dedup_key)
+        rest = "".join(f", {c} DESC NULLS LAST" for c in names if c not in spec.dedup_key)
         return (f"SELECT {out} FROM ({typed}) t QUALIFY row_number() OVER ("
                 f"PARTITION BY {key} ORDER BY _ingested_at DESC NULLS LAST, "
                 f"_source_file DESC NULLS LAST, _batch_id DESC NULLS LAST{rest}) = 1")
     return f"SELECT {out} FROM ({typed}) t"
 
 
+def _sales(*columns: str) -> str:
+    return (f"(SELECT *, order_date AS date_key FROM "
+            f"({_silver_cte(specs.SALES, 'order_date', *columns)}))")
+
+
+def _orders(*columns: str) -> str:
+    return f"({_silver_cte(specs.DISTRIBUTOR_ORDERS, *columns)})"
+
+
+def _returns(*columns: str) -> str:
+    return (f"(SELECT *, return_date AS date_key FROM "
+            f"({_silver_cte(specs.RETURNS, 'return_date', *columns)}))")
+
+
 def _targets_cte() -> str:
     typed = _typed_select(specs.TARGET_PLAN)
     return (
@@ -128,12 +143,12 @@ SELECT a.employee_id, a.year, a.month, CAST(a.actual_sales AS DECIMAL(30,4)) AS
            AS achievement_pct
 FROM (SELECT employee_id, CAST(year(date_key) AS INTEGER) AS year,
              CAST(month(date_key) AS INTEGER) AS month, sum(net_amount) AS actual_sales
-      FROM (SELECT *, order_date AS date_key FROM stg_sales_transactions)
+      FROM {_sales('employee_id', 'net_amount')}
       WHERE employee_id IS NOT NULL GROUP BY ALL) a
 LEFT JOIN (SELECT * FROM fact_targets WHERE is_latest) t
        ON t.employee_id = a.employee_id AND t.year = a.year AND t.month = a.month""",
-                                 ("stg_sales_transactions", "fact_targets"))
-_CTES["mart_distributor_performance"] = ("""
+                                 ("fact_targets",))
+_CTES["mart_distributor_performance"] = (f"""
 SELECT d.distributor_id, d.distributor_name, d.tier, d.channel,
        CAST(count(*) AS BIGINT) AS order_count,
        CAST(sum(o.gross_amount) AS DECIMAL(30,4)) AS total_gross_amount,
@@ -141,9 +156,11 @@ SELECT d.distributor_id, d.distributor_name, d.tier, d.channel,
        CAST(sum(o.fill_rate_pct) AS DOUBLE) / count(o.fill_rate_pct) AS avg_fill_rate_pct,
        CAST(sum(CASE WHEN o.ontime_delivery IN ('Y', 'true', 'True', '1') THEN 1 ELSE 0 END)
             AS DOUBLE) / count(*) AS ontime_rate
-FROM stg_distributor_orders o JOIN dim_distributors d ON d.distributor_id = o.distributor_id
+FROM {_orders('distributor_id', 'gross_amount', 'delivered_amount', 'fill_rate_pct',
+              'ontime_delivery')} o
+JOIN dim_distributors d ON d.distributor_id = o.distributor_id
 GROUP BY d.distributor_id, d.distributor_name, d.tier, d.channel""",
-                                         ("stg_distributor_orders", "dim_distributors"))
+                                         ("dim_distributors",))
 
 
 def with_tables(final: str, *needed: str) -> str:
@@ -286,7 +303,6 @@ def _label(col: str) -> str:
 
 
 _YM = ("CAST(year(date_key) AS INTEGER) AS year, CAST(month(date_key) AS INTEGER) AS month")
-_SALES = "(SELECT *, order_date AS date_key FROM stg_sales_transactions)"
 
 
 MONTHLY_SALES_BY_REGION_CHANNEL_SQL = with_tables(f"""
@@ -294,7 +310,7 @@ SELECT {_YM}, {_label('region')} AS region, {_label('channel')} AS channel,
        CAST(sum(net_amount) AS DECIMAL(30,4)) AS net_sales,
        CAST(sum(gross_amount) AS DECIMAL(30,4)) AS gross_sales,
        CAST(count(*) AS BIGINT) AS line_count, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count
-FROM {_SALES} s GROUP BY 1, 2, 3, 4""", "stg_sales_transactions")
+FROM {_sales('region', 'channel', 'order_id', 'net_amount', 'gross_amount')} s GROUP BY 1, 2, 3, 4""")
 
 FISCAL_YEAR_SALES_SUMMARY_SQL = with_tables(f"""
 SELECT CAST(CASE WHEN month(date_key) >= 9 THEN year(date_key) ELSE year(date_key) - 1 END
@@ -304,62 +320,62 @@ SELECT CAST(CASE WHEN month(date_key) >= 9 THEN year(date_key) ELSE year(date_ke
        CAST(count(*) AS BIGINT) AS line_count, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
        CAST(count(DISTINCT customer_id) AS BIGINT) AS customer_count,
        min(date_key) AS first_date, max(date_key) AS last_date
-FROM {_SALES} s GROUP BY 1""", "stg_sales_transactions")
+FROM {_sales('order_id', 'customer_id', 'net_amount', 'gross_amount')} s GROUP BY 1""")
 
 NET_SALES_AFTER_RETURNS_SQL = with_tables(f"""
 SELECT COALESCE(s.employee_id, r.employee_id) AS employee_id, COALESCE(s.year, r.year) AS year,
        COALESCE(s.month, r.month) AS month, CAST(s.sales AS DECIMAL(30,4)) AS sales,
        CAST(r.returns AS DECIMAL(30,4)) AS returns,
        CAST(COALESCE(s.sales, 0) - COALESCE(r.returns, 0) AS DECIMAL(31,4)) AS net_after_returns
-FROM (SELECT employee_id, {_YM}, sum(net_amount) AS sales FROM {_SALES} x
+FROM (SELECT employee_id, {_YM}, sum(net_amount) AS sales FROM {_sales('employee_id', 'net_amount')} x
       WHERE employee_id IS NOT NULL GROUP BY 1, 2, 3) s
-FULL OUTER JOIN (SELECT employee_id, {_YM}, sum(return_amount) AS returns FROM fact_returns
+FULL OUTER JOIN (SELECT employee_id, {_YM}, sum(return_amount) AS returns FROM {_returns('employee_id', 'return_amount')}
       WHERE employee_id IS NOT NULL GROUP BY 1, 2, 3) r
   ON s.employee_id = r.employee_id AND s.year IS NOT DISTINCT FROM r.year
- AND s.month IS NOT DISTINCT FROM r.month""", "stg_sales_transactions", "fact_returns")
+ AND s.month IS NOT DISTINCT FROM r.month""")
 
-RETURN_RATE_BY_PRODUCT_SQL = with_tables("""
+RETURN_RATE_BY_PRODUCT_SQL = with_tables(f"""
 SELECT COALESCE(s.product_id, r.product_id) AS product_id,
        CAST(s.sold AS DECIMAL(30,4)) AS sold_quantity,
        CAST(r.ret AS DECIMAL(30,4)) AS returned_quantity,
        CASE WHEN s.sold IS NULL OR r.ret IS NULL OR s.sold = 0 THEN NULL
             ELSE CAST(r.ret AS DOUBLE) / CAST(s.sold AS DOUBLE) END AS return_rate
-FROM (SELECT product_id, sum(quantity) AS sold FROM stg_sales_transactions
+FROM (SELECT product_id, sum(quantity) AS sold FROM {_sales('product_id', 'quantity')}
       WHERE product_id IS NOT NULL GROUP BY 1) s
-FULL OUTER JOIN (SELECT product_id, sum(return_quantity) AS ret FROM fact_returns
-      WHERE product_id IS NOT NULL GROUP BY 1) r ON s.product_id = r.product_id""",
-                                         "stg_sales_transactions", "fact_returns")
+FULL OUTER JOIN (SELECT product_id, sum(return_quantity) AS ret FROM {_returns('product_id', 'return_quantity')}
+      WHERE product_id IS NOT NULL GROUP BY 1) r ON s.product_id = r.product_id""")
 
-TOP_CUSTOMERS_BY_NET_SALES_SQL = with_tables("""
+TOP_CUSTOMERS_BY_NET_SALES_SQL = with_tables(f"""
 SELECT CAST(row_number() OVER (ORDER BY t.net_sales DESC, t.customer_id) AS INTEGER) AS rank,
        t.customer_id, c.customer_name, CAST(t.net_sales AS DECIMAL(30,4)) AS net_sales,
        t.line_count
 FROM (SELECT customer_id, sum(net_amount) AS net_sales, CAST(count(*) AS BIGINT) AS line_count
-      FROM stg_sales_transactions WHERE customer_id IS NOT NULL GROUP BY 1
+      FROM {_sales('customer_id', 'net_amount')} WHERE customer_id IS NOT NULL GROUP BY 1
       HAVING sum(net_amount) IS NOT NULL ORDER BY net_sales DESC, customer_id LIMIT 20) t
 LEFT JOIN dim_customers c ON c.customer_id = t.customer_id""",
-                                             "stg_sales_transactions", "dim_customers")
+                                             "dim_customers")
 
-PROMOTION_WINDOW_SALES_SQL = with_tables("""
+PROMOTION_WINDOW_SALES_SQL = with_tables(f"""
 SELECT p.promotion_id, p.promotion_name, p.start_date, p.end_date,
        CAST(count(s.order_id) AS BIGINT) AS line_count,
        CAST(sum(s.net_amount) AS DECIMAL(30,4)) AS net_sales
 FROM stg_promotion_program p
-LEFT JOIN stg_sales_transactions s
+LEFT JOIN {_sales('order_id', 'product_id', 'net_amount')} s
   ON s.order_date BETWEEN p.start_date AND p.end_date
  AND (trim(p.applicable_products) = 'ALL'
       OR list_contains(list_transform(string_split(p.applicable_products, ','), lambda x: trim(x)),
                        s.product_id))
-GROUP BY 1, 2, 3, 4""", "stg_promotion_program", "stg_sales_transactions")
+GROUP BY 1, 2, 3, 4""", "stg_promotion_program")
 
-DISTRIBUTOR_MONTHLY_FILL_RATE_SQL = with_tables("""
+DISTRIBUTOR_MONTHLY_FILL_RATE_SQL = with_tables(f"""
 SELECT distributor_id, CAST(year(order_date) AS INTEGER) AS year,
        CAST(month(order_date) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS order_count,
        CAST(sum(fill_rate_pct) AS DOUBLE) / count(fill_rate_pct) AS avg_fill_rate_pct,
        CAST(sum(gross_amount) AS DECIMAL(30,4)) AS total_gross_amount,
        CAST(sum(delivered_amount) AS DECIMAL(30,4)) AS total_delivered_amount,
        CAST(count(*) FILTER (WHERE qty_delivered IS NULL) AS BIGINT) AS undelivered_orders
-FROM stg_distributor_orders GROUP BY 1, 2, 3""", "stg_distributor_orders")
+FROM {_orders('distributor_id', 'order_date', 'fill_rate_pct', 'gross_amount',
+              'delivered_amount', 'qty_delivered')} GROUP BY 1, 2, 3""")
 
 ONTIME_RATE_BY_REGION_SQL = with_tables(f"""
 SELECT {_label('region')} AS region, CAST(year(order_date) AS INTEGER) AS year,
@@ -368,7 +384,7 @@ SELECT {_label('region')} AS region, CAST(year(order_date) AS INTEGER) AS year,
            AS ontime_orders,
        CAST(count(*) FILTER (WHERE ontime_delivery IN ('Y', 'true', 'True', '1')) AS DOUBLE)
            / count(*) AS ontime_rate
-FROM stg_distributor_orders GROUP BY 1, 2""", "stg_distributor_orders")
+FROM {_orders('region', 'order_date', 'ontime_delivery')} GROUP BY 1, 2""")
 
 TARGET_REVISION_HISTORY_SQL = with_tables("""
 SELECT employee_id, year, month, CAST(count(*) AS BIGINT) AS version_count,
@@ -444,16 +460,16 @@ SELECT tier, channel, CAST(count(*) AS BIGINT) AS distributors,
        sum(ontime_rate) / count(ontime_rate) AS mean_ontime_rate
 FROM mart_distributor_performance GROUP BY 1, 2""", "mart_distributor_performance")
 
-SALES_BY_WEEKDAY_SQL = with_tables("""
+SALES_BY_WEEKDAY_SQL = with_tables(f"""
 SELECT d.fiscal_year, d.day_of_week, d.day_name,
        CAST(sum(s.net_amount) AS DECIMAL(30,4)) AS net_sales,
        CAST(count(*) AS BIGINT) AS line_count,
        CAST(count(DISTINCT d.date_key) AS BIGINT) AS active_days
-FROM stg_sales_transactions s JOIN dim_date d ON d.date_key = s.order_date
-GROUP BY 1, 2, 3""", "stg_sales_transactions", "dim_date")
+FROM {_sales('net_amount')} s JOIN dim_date d ON d.date_key = s.order_date
+GROUP BY 1, 2, 3""", "dim_date")
 
 
-DELIVERY_DELAY_BY_DISTRIBUTOR_SQL = with_tables("""
+DELIVERY_DELAY_BY_DISTRIBUTOR_SQL = with_tables(f"""
 SELECT distributor_id, CAST(count(*) AS BIGINT) AS delivered_orders,
        CAST(count(*) FILTER (WHERE delay < 0) AS BIGINT) AS early_orders,
        CAST(count(*) FILTER (WHERE delay = 0) AS BIGINT) AS on_date_orders,
@@ -461,16 +477,16 @@ SELECT distributor_id, CAST(count(*) AS BIGINT) AS delivered_orders,
        CAST(sum(delay) AS DOUBLE) / count(delay) AS mean_delay_days,
        CAST(max(delay) AS INTEGER) AS max_delay_days
 FROM (SELECT distributor_id, actual_delivery_date - expected_delivery_date AS delay
-      FROM stg_distributor_orders
+      FROM {_orders('distributor_id', 'expected_delivery_date', 'actual_delivery_date')}
       WHERE expected_delivery_date IS NOT NULL AND actual_delivery_date IS NOT NULL) o
-GROUP BY 1""", "stg_distributor_orders")
+GROUP BY 1""")
 
 RETURNS_BY_REASON_MONTH_SQL = with_tables(f"""
 SELECT {_label('return_reason')} AS return_reason, status, {_YM},
        CAST(count(*) AS BIGINT) AS returns,
        CAST(sum(return_quantity) AS DECIMAL(30,4)) AS return_quantity,
        CAST(sum(return_amount) AS DECIMAL(30,4)) AS return_amount
-FROM fact_returns GROUP BY 1, 2, 3, 4""", "fact_returns")
+FROM {_returns('return_reason', 'status', 'return_quantity', 'return_amount')} GROUP BY 1, 2, 3, 4""")
 
 
 # Whole-warehouse refresh and the streaming results.
@@ -489,7 +505,7 @@ FROM (SELECT * FROM stg_employees WHERE effective_date IS NOT NULL
 WINDOW w AS (PARTITION BY employee_id ORDER BY effective_date, version NULLS LAST,
              _ingested_at)""", "stg_employees")
 
-PROMOTION_COST_EFFICIENCY_SQL = with_tables("""
+PROMOTION_COST_EFFICIENCY_SQL = with_tables(f"""
 SELECT p.promotion_id, p.promotion_name, p.promotion_type, p.budget_vnd, p.actual_cost_vnd,
        CAST(count(s.order_id) AS BIGINT) AS line_count,
        CAST(sum(s.net_amount) AS DECIMAL(30,4)) AS net_sales,
@@ -501,12 +517,12 @@ SELECT p.promotion_id, p.promotion_name, p.promotion_type, p.budget_vnd, p.actua
                  / CAST(CAST(sum(s.net_amount) AS DECIMAL(30,4)) AS DOUBLE) END
            AS cost_per_net_sales
 FROM stg_promotion_program p
-LEFT JOIN stg_sales_transactions s
+LEFT JOIN {_sales('order_id', 'product_id', 'net_amount')} s
   ON s.order_date BETWEEN p.start_date AND p.end_date
  AND (trim(p.applicable_products) = 'ALL'
       OR list_contains(list_transform(string_split(p.applicable_products, ','),
                                       lambda x: trim(x)), s.product_id))
-GROUP BY 1, 2, 3, 4, 5""", "stg_promotion_program", "stg_sales_transactions")
+GROUP BY 1, 2, 3, 4, 5""", "stg_promotion_program")
 
 DISTRIBUTOR_SELL_IN_VS_SELL_OUT_SQL = with_tables(f"""
 SELECT COALESCE(i.year, o.year) AS year, COALESCE(i.month, o.month) AS month,
@@ -523,15 +539,13 @@ FROM (SELECT CAST(year(order_date) AS INTEGER) AS year,
              CAST(month(order_date) AS INTEGER) AS month, {_label('region')} AS region,
              {_label('product_category')} AS product_category, count(*) AS orders,
              sum(delivered_amount) AS delivered
-      FROM stg_distributor_orders GROUP BY 1, 2, 3, 4) i
+      FROM {_orders('order_date', 'region', 'product_category', 'delivered_amount')} GROUP BY 1, 2, 3, 4) i
 FULL OUTER JOIN
      (SELECT CAST(year(order_date) AS INTEGER) AS year,
              CAST(month(order_date) AS INTEGER) AS month, {_label('region')} AS region,
              {_label('product_category')} AS product_category, count(*) AS lines,
              sum(net_amount) AS net
-      FROM stg_sales_transactions GROUP BY 1, 2, 3, 4) o
+      FROM {_sales('region', 'product_category', 'net_amount')} GROUP BY 1, 2, 3, 4) o
   ON i.year IS NOT DISTINCT FROM o.year AND i.month IS NOT DISTINCT FROM o.month
  AND i.region IS NOT DISTINCT FROM o.region
- AND i.product_category IS NOT DISTINCT FROM o.product_category""",
-                                                  "stg_distributor_orders",
-                                                  "stg_sales_transactions")
+ AND i.product_category IS NOT DISTINCT FROM o.product_category""")

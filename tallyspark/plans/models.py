@@ -88,6 +88,14 @@ class Models:
             self._tables[name] = self._build(name)
         return self._tables[name]
 
+    def columns(self, name: str, *columns: str) -> DataFrame:
+        """Some columns of a table; a silver table not yet stored reads only them from raw."""
+        if name in silver.BUILDERS and name not in self._stored:
+            spec, _ = silver.BUILDERS[name]
+            if spec.dedup_key:
+                return silver.silver_model(self.raw(spec.table), spec, columns).select(*columns)
+        return self[name].select(*columns)
+
     def _build(self, name: str) -> DataFrame:
         if name in silver.BUILDERS:
             spec, builder = silver.BUILDERS[name]
@@ -114,9 +122,10 @@ class Models:
             # drag three dimension joins the mart does not need.
             if "fact_sales" in self._stored:
                 return marts.mart_sales_vs_target(self["fact_sales"], self["fact_targets"])
-            return marts.mart_sales_vs_target(self["stg_sales_transactions"],
-                                              self["fact_targets"], date_col="order_date")
+            sales = self.columns("stg_sales_transactions", "order_date", "employee_id", "net_amount")
+            return marts.mart_sales_vs_target(sales, self["fact_targets"], date_col="order_date")
         if name == "mart_distributor_performance":
-            return marts.mart_distributor_performance(self["stg_distributor_orders"],
-                                                      self["dim_distributors"])
+            orders = self.columns("stg_distributor_orders", "distributor_id", "gross_amount",
+                                  "delivered_amount", "fill_rate_pct", "ontime_delivery")
+            return marts.mart_distributor_performance(orders, self["dim_distributors"])
         raise KeyError(f"unknown warehouse table: {name}")

@@ -52,7 +52,7 @@ def null_key_count(df: DataFrame, table: str, key: str) -> DataFrame:
 
 
 def null_key_counts(m: Models) -> DataFrame:
-    return _union([null_key_count(m[t], t, k) for t, k in NULL_KEYS])
+    return _union([null_key_count(m.columns(t, k), t, k) for t, k in NULL_KEYS])
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,7 +64,7 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def duplicate_key_report(m: Models) -> DataFrame:
     frames = []
     for table, keys in UNIQUE_KEYS:
-        dup = duplicate_keys(m[table], keys)
+        dup = duplicate_keys(m.columns(table, *keys), keys)
         second = F.col(keys[1]) if len(keys) > 1 else F.lit(None).cast("string")
         frames.append(dup.select(F.lit(table).alias("table_name"),
                                  F.col(keys[0]).alias("key_1"), second.alias("key_2"),
@@ -119,7 +119,9 @@ def row_count(df: DataFrame, layer: str, table: str) -> DataFrame:
 def layer_row_reconciliation(m: Models) -> DataFrame:
     """Row counts of all raw, silver and gold tables side by side, in one job."""
     frames = [row_count(m.raw(t), "raw", t) for t in RAW_TABLES]
-    frames += [row_count(m[name], layer, name) for layer, name in BUILD_ORDER]
+    keys = dict(UNIQUE_KEYS)
+    frames += [row_count(m.columns(name, *keys[name]) if name in keys else m[name], layer, name)
+               for layer, name in BUILD_ORDER]
     return _union(frames)
 
 
@@ -164,13 +166,31 @@ def top_target_version_groups(m: Models) -> DataFrame:
     return top_groups(m["stg_sales_targets_versioned"], ["employee_id", "year", "month"])
 
 
+def fact_findings(m: Models) -> DataFrame:
+    """Orphans per key of the sales fact, and by how many rows it differs from silver.
+
+    One aggregate over the fact gives all its counts; silver's count enters negated, so the
+    difference is a sum.
+    """
+    finding = lambda check, table, count: F.struct(
+        F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), count.alias("violations"))
+    counts = [finding("orphan", f"fact_sales.{sk}", F.col("orphan_" + sk.removesuffix("_sk") + "s"))
+              for sk in ORPHAN_KEYS]
+    counts.append(finding("fact_vs_silver", "fact_sales", F.col("fact_rows")))
+    fact = orphan_counts(m["fact_sales"]).select(F.inline(F.array(*counts)))
+    silver = row_count(m.columns("stg_sales_transactions", "order_id"), "dwh", "fact_sales").select(
+        F.lit("fact_vs_silver").alias("check_name"), "table_name", (-F.col("row_count")).alias("violations"))
+    return (fact.unionByName(silver).groupBy("check_name", "table_name")
+            .agg(F.abs(F.sum("violations")).cast("long").alias("violations")))
+
+
 def data_quality_report(m: Models) -> DataFrame:
     """All blocking checks in one pass: violations and pass or fail per table."""
-    frames = [null_key_count(m[t], t, k).select(
+    frames = [null_key_count(m.columns(t, k), t, k).select(
         F.lit("null_key").alias("check_name"), "table_name",
         F.col("null_count").alias("violations")) for t, k in NULL_KEYS]
     for table, keys in UNIQUE_KEYS:
-        dup = duplicate_keys(m[table], keys).agg(F.count(F.lit(1)).alias("violations"))
+        dup = duplicate_keys(m.columns(table, *keys), keys).agg(F.count(F.lit(1)).alias("violations"))
         frames.append(dup.select(F.lit("duplicate_key").alias("check_name"),
                                  F.lit(table).alias("table_name"),
                                  F.col("violations").cast("long")))
@@ -181,18 +201,7 @@ def data_quality_report(m: Models) -> DataFrame:
                       .agg(F.count(F.lit(1)).cast("long").alias("violations"))
                       .select(F.lit("exactly_one").alias("check_name"),
                               F.lit(table).alias("table_name"), "violations"))
-    orphans = orphan_counts(m["fact_sales"])
-    for sk in ORPHAN_KEYS:
-        col = "orphan_" + sk.removesuffix("_sk") + "s"
-        frames.append(orphans.select(F.lit("orphan").alias("check_name"),
-                                     F.lit(f"fact_sales.{sk}").alias("table_name"),
-                                     F.col(col).alias("violations")))
-    # Row-count difference as one signed sum over both tables.
-    signed = (m["fact_sales"].select(F.lit(1).alias("d"))
-              .unionByName(m["stg_sales_transactions"].select(F.lit(-1).alias("d"))))
-    frames.append(signed.agg(F.abs(F.sum("d")).cast("long").alias("violations")).select(
-        F.lit("fact_vs_silver").alias("check_name"), F.lit("fact_sales").alias("table_name"),
-        "violations"))
+    frames.append(fact_findings(m))
     report = _union(frames)
     return report.withColumn("passed", F.col("violations") == 0)
 

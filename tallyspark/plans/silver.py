@@ -8,6 +8,8 @@ per key where the source has one.  One shuffle, on the key.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tallyspark.operators.cleaning import cast_columns, require_non_blank
@@ -32,17 +34,23 @@ def typed(raw: DataFrame, spec: RawSpec) -> DataFrame:
     return cast_columns(kept, spec.columns, spec.blank_is_null)
 
 
-def silver_model(raw: DataFrame, spec: RawSpec) -> DataFrame:
-    """The silver table of any source with a dedup key, or none."""
+def silver_model(raw: DataFrame, spec: RawSpec, columns: Collection[str] | None = None) -> DataFrame:
+    """The silver table of any source with a dedup key, or none.
+
+    With ``columns``, only those, and only they and the load order are read.  Rows tied on
+    the load order are interchangeable; the columns returned break the tie, so the result
+    never depends on input order.
+    """
     df = typed(raw, spec)
+    names = [c for c in spec.names if columns is None or c in columns]
     if spec.dedup_key:
-        # Rows tied on the load order are interchangeable; the remaining
-        # columns break the tie so the result never depends on input order.
-        rest = [c for c in spec.names if c not in spec.dedup_key]
+        rest = [c for c in names if c not in spec.dedup_key]
         df = keep_latest(df, spec.dedup_key,
                          load_order() + [df[c].desc_nulls_last() for c in rest])
+    if columns is not None:
+        return df.select(*names)
     tail = ["_source_file", "_ingested_at"] if spec.keep_source_file else ["_ingested_at"]
-    return df.select(*spec.names, *tail)
+    return df.select(*names, *tail)
 
 
 def stg_sales_transactions(raw: DataFrame) -> DataFrame:

@@ -91,3 +91,21 @@ def test_distributed_latest_flag_has_no_window(spark, sf0001):
     plan = plan_of(Models.from_folder(spark, sf0001)["stg_sales_targets_versioned"])
     assert "Window" not in plan
     assert "HashAggregate" in plan or "SortAggregate" in plan
+
+
+def test_queries_over_raw_sales_read_only_their_columns(models):
+    plan = plan_of(analytics.approx_distinct_customers_by_month(models))
+    read = plan.split("FileScan parquet [")[1].split("]")[0]
+    assert {column.split("#")[0] for column in read.split(",")} == {
+        "order_id", "product_id", "order_date", "customer_id",
+        "_ingested_at", "_source_file", "_batch_id"}
+
+
+def test_promotions_read_sales_once(models):
+    plan = plan_of(analytics.promotion_window_sales(models))
+    assert plan.count("sales_transactions.parquet") == 1
+
+
+def test_quality_report_builds_the_sales_fact_once(models):
+    plan = plan_of(quality.fact_findings(models))
+    assert plan.count("sales_transactions.parquet") == 2  # the fact, and the silver row count
