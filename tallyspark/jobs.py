@@ -14,11 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.plans import analytics, quality
-from tallyspark.plans.models import Models
+from tallyspark.plans import analytics, catalog, merges, quality
+from tallyspark.plans.models import BUILD_ORDER, RAW_TABLES, Models
+from tallyspark.plans.refresh import refresh_warehouse
 from tallyspark.plans.warehouse import Warehouse
 from tallyspark.sources import ingest, specs
-from tallyspark.sources.tables import read_table
+from tallyspark.sources.tables import read_table, table_path
+from tallyspark.streaming.files import run_sales_file_stream
 
 
 def models(spark: SparkSession, data_dir: str) -> Models:
@@ -389,31 +391,59 @@ def streaming_monthly_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sales_stream(spark, data_dir, "monthly").monthly_actuals(spark)
 
 
+def streaming_sales_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sales rows of the landed sales files, loaded as a stream, each file once."""
+    warehouse = warehouse_for(spark, data_dir, "stream-files")
+    landed = (spark.readStream.schema(landed_files(spark, data_dir).schema)
+              .parquet(f"{data_dir}/landed_files.{{parquet}}"))
+    return run_sales_file_stream(landed, warehouse, f"{warehouse.root}/_checkpoint").rows(spark)
+
+
 # Whole-warehouse and incremental dimension jobs.
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all silver and gold tables from raw; one row per stored table."""
-    from tallyspark.plans.refresh import refresh_warehouse
-
     return refresh_warehouse(models(spark, data_dir), warehouse_for(spark, data_dir))
 
 
 def customer_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer loads merged in load order into a type-1 dimension with stable keys."""
-    from tallyspark.plans import merges
-
-    m = models(spark, data_dir)
-    merged = merges.customer_dimension_merge(m.raw("customer_master"))
-    return warehouse_for(spark, data_dir).overwrite(merged, "dwh", "dim_customers_merged")
+    """Type-1 customers whose surrogate keys stay the same from run to run."""
+    warehouse = warehouse_for(spark, data_dir)
+    merged = merges.merge_customers(warehouse, models(spark, data_dir).raw("customer_master"))
+    return warehouse.overwrite(merged, "dwh", "dim_customers_merged")
 
 
 def employee_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employee loads merged in load order into a type-2 dimension."""
-    from tallyspark.plans import merges
+    """Type-2 employees whose surrogate keys stay the same from run to run."""
+    warehouse = warehouse_for(spark, data_dir)
+    merged = merges.merge_employees(warehouse, models(spark, data_dir).raw("employee_master"))
+    return warehouse.overwrite(merged, "dwh", "dim_employees_merged")
+
 
-    m = models(spark, data_dir)
-    merged = merges.employee_scd2_merge(m.raw("employee_master"))
-    return warehouse_for(spark, data_dir).overwrite(merged, "dwh", "dim_employees_merged")
+def file_drop_to_sales_mart(spark: SparkSession, data_dir: str, **run) -> DataFrame:
+    """Sales against target from the files of the drop: land the new ones, rebuild all tables.
+
+    The tables are built from everything landed so far; files that landed before are skipped.
+    """
+    loader = ingestor(spark, data_dir, "drop-to-mart", **run)
+    loader.load_inbox(landed_files(spark, data_dir), only_new=True)
+    landed = Models(spark, lambda table: loader.committed(specs.BY_TABLE[table]))
+    refresh_warehouse(landed, loader.warehouse)
+    return loader.warehouse.read("dwh", "mart_sales_vs_target")
+
+
+def warehouse_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the raw, staging and dwh tables, and how well it is filled.
+
+    Afterwards SQL finds the tables by name, such as ``raw.customer_master``.
+    """
+    warehouse = warehouse_for(spark, data_dir)
+    refresh_warehouse(models(spark, data_dir), warehouse, run_checks=False)
+    names = [("raw", t, table_path(data_dir, t)) for t in RAW_TABLES]
+    names += [(layer, t, warehouse.path(layer, t)) for layer, t in BUILD_ORDER]
+    for name in names:
+        catalog.name_table(spark, *name)
+    return catalog.describe_tables(spark, [name[:2] for name in names])
 
 
 def calendar_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:

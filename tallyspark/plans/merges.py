@@ -1,127 +1,70 @@
-"""Incremental dimension merges that keep surrogate keys stable across loads.
-
-The rebuilt dimensions renumber their keys on every run.  These merges are
-the alternative for consumers that store keys: each load is merged into the
-current dimension, existing rows keep their key, and only new natural keys
-get new numbers (after the current maximum).  A merge is a handful of joins on
-the natural key; replaying history applies the loads in load-time order, with
-a checkpoint after each one so the plan does not grow with the history.
+"""Dimensions whose surrogate keys stay the same across loads.
+
+The rebuilt dimensions renumber their keys on every run.  These are the alternative for
+consumers that store keys.  Each dimension has a stored table of natural keys and their
+numbers that only grows: a run numbers the keys it sees for the first time, after the highest
+number ever given, and leaves the rest alone.  The attributes come from the newest load of each
+natural key, so a load that arrives late neither changes a key nor replaces newer values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.operators.keys import surrogate_key
-from tallyspark.operators.latest import keep_latest
+from tallyspark.operators.latest import keep_latest, load_order
 from tallyspark.operators.scd import scd2_from_versions
 from tallyspark.plans import gold, silver
+from tallyspark.plans.warehouse import Warehouse
 from tallyspark.sources import specs
 
 
-def _null_safe_key(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                   prefix: str) -> Column:
-    """``left[k] <=> right[prefix + k]`` for every key part."""
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(right[prefix + k])
-        cond = part if cond is None else cond & part
-    return cond
+def with_lasting_keys(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str],
+                      sk: str) -> DataFrame:
+    """``rows`` with the number that each natural key got when it first appeared.
 
+    ``table`` stores the numbers.  NULL key parts are equal.  A run that stops before its new
+    numbers are stored has given none.
+    """
+    schema = T.StructType([*(rows.schema[k] for k in keys), T.StructField(sk, T.LongType())])
 
-def _next_keys(current: DataFrame | None, sk: str) -> int:
-    """The largest key in use (one scalar), 0 for an empty dimension."""
-    if current is None:
-        return 0
-    top = current.agg(F.max(sk)).first()[0]
-    return int(top or 0)
+    def same(known: DataFrame) -> Column:
+        return reduce(Column.__and__, [rows[k].eqNullSafe(known[f"_{k}"]) for k in keys])
 
+    def numbers() -> DataFrame:
+        known = warehouse.read_or_empty("dwh", table, schema)
+        return known.select(sk, *[F.col(k).alias(f"_{k}") for k in keys])
 
-def merge_keys(current: DataFrame | None, incoming: DataFrame, keys: Sequence[str],
-               sk: str, new_order: Sequence[Column | str]) -> DataFrame:
-    """Upsert ``incoming`` (one row per key) into ``current`` by natural key.
+    known = numbers()
+    highest = known.agg(F.max(sk)).first()[0] or 0
+    fresh = rows.join(known, same(known), "left_anti").select(*keys).distinct()
+    warehouse.append(surrogate_key(fresh, keys, sk, offset=highest), "dwh", table)
+    known = numbers()
+    return rows.join(known, same(known)).select(sk, *[rows[c] for c in rows.columns])
 
-    Rows of known keys take the incoming values and keep their ``sk``; new
-    keys are numbered after the current maximum in ``new_order``; keys absent
-    from the load stay as they are.  NULL key parts match NULL.
-    """
-    columns = [c for c in incoming.columns if c != sk]
-    if current is None:
-        return surrogate_key(incoming.select(*columns), new_order, sk)
-    known = current.select(*[F.col(k).alias("_old_" + k) for k in keys],
-                           F.col(sk).alias("_old_sk"))
-    matched = (incoming.join(known, _null_safe_key(incoming, known, keys, "_old_"), "left")
-               .select(*columns, F.col("_old_sk").alias(sk)))
-    updated = matched.filter(F.col(sk).isNotNull()).select(sk, *columns)
-    fresh = matched.filter(F.col(sk).isNull()).select(*columns)
-    numbered = surrogate_key(fresh, new_order, sk, offset=_next_keys(current, sk))
-    arriving = incoming.select(*[F.col(k).alias("_new_" + k) for k in keys])
-    kept = (current.join(arriving, _null_safe_key(current, arriving, keys, "_new_"),
-                         "left_anti").select(sk, *columns))
-    return kept.unionByName(updated).unionByName(numbered)
-
-
-def _at(value) -> Column:
-    """A zone-less timestamp literal, independent of the session time zone."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
-def load_times(raw: DataFrame) -> list:
-    """Distinct load times in order: one per file load, not per row."""
-    return [r[0] for r in raw.select("_ingested_at").distinct()
-            .orderBy("_ingested_at").collect()]
-
-
-def customer_dimension_merge(raw_customers: DataFrame) -> DataFrame:
-    """Apply customer loads in load order to a type-1 dimension with stable keys."""
-    business = list(gold.CUSTOMER_COLUMNS)
-    typed = silver.typed(raw_customers, specs.CUSTOMERS)
-    current = None
-    for loaded_at in load_times(raw_customers):
-        load = keep_latest(typed.filter(F.col("_ingested_at") == _at(loaded_at)),
-                           ["customer_id"]).select(*business)
-        current = merge_keys(current, load, ["customer_id"], "customer_sk",
-                             ["customer_id"]).checkpoint()
-    if current is None:
-        return surrogate_key(typed.select(*business).limit(0), ["customer_id"],
-                             "customer_sk")
-    return current.select("customer_sk", *business)
-
-
-def _validity(versions: DataFrame) -> DataFrame:
-    """Close each dated version the day before the next one of its employee.
-
-    Uses the SCD2 operator on the version order (a join on consecutive
-    positions, no window per employee) and keeps the merged keys.
-    """
-    positioned = scd2_from_versions(versions, key="employee_id", start="effective_date",
-                                    end="resign_date",
-                                    order_by=gold.employee_version_order(), sk="_position")
-    return positioned.drop("_position")
+
+def merge_customers(warehouse: Warehouse, raw_customers: DataFrame) -> DataFrame:
+    """Type-1 customers: the newest values of each, under a lasting ``customer_sk``."""
+    newest = silver.stg_customers(raw_customers).select(*gold.CUSTOMER_COLUMNS)
+    return with_lasting_keys(warehouse, "customer_keys", newest, ["customer_id"], "customer_sk")
 
 
-def employee_scd2_merge(raw_employees: DataFrame) -> DataFrame:
-    """Merge employee loads into a type-2 dimension, replacing re-sent versions.
+def merge_employees(warehouse: Warehouse, raw_employees: DataFrame) -> DataFrame:
+    """Type-2 employees: a version sent again replaces the earlier one and keeps its key.
 
-    The stored versions are keyed by ``(employee_id, version)``; a re-sent
-    version replaces the stored one (keeping its key) instead of adding a
-    zero-length row.  Validity intervals are recomputed after each merge.
+    Each dated version ends the day before the next one of its employee begins.
     """
     typed = silver.typed(raw_employees, specs.EMPLOYEES)
-    stored_cols = list(specs.EMPLOYEES.names) + ["_ingested_at"]
-    order = [F.col("_ingested_at").desc_nulls_last(), F.col("_source_file").desc_nulls_last(),
-             F.col("_batch_id").desc_nulls_last()]
-    current = None
-    for loaded_at in load_times(raw_employees):
-        load = keep_latest(typed.filter(F.col("_ingested_at") == _at(loaded_at)),
-                           ["employee_id", "version"], order).select(*stored_cols)
-        current = merge_keys(current, load, ["employee_id", "version"], "employee_sk",
-                             gold.employee_version_order()).checkpoint()
-    if current is None:
-        current = surrogate_key(typed.select(*stored_cols).limit(0),
-                                gold.employee_version_order(), "employee_sk")
-    return _validity(current).select("employee_sk", *gold.EMPLOYEE_COLUMNS,
-                                      "effective_from", "effective_to", "is_current")
+    identity = ["employee_id", "version"]
+    rest = [F.col(c).desc_nulls_last() for c in specs.EMPLOYEES.names if c not in identity]
+    versions = scd2_from_versions(keep_latest(typed, identity, load_order() + rest),
+                                  key="employee_id", start="effective_date", end="resign_date",
+                                  order_by=gold.employee_version_order(), sk="_position")
+    columns = [*gold.EMPLOYEE_COLUMNS, "effective_from", "effective_to", "is_current"]
+    return with_lasting_keys(warehouse, "employee_keys", versions.select(*columns), identity,
+                             "employee_sk")

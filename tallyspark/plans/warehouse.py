@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.session import shared_dir
@@ -58,6 +56,10 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(layer, table))
         return self.read(layer, table)
 
+    def append(self, df: DataFrame, layer: str, table: str) -> None:
+        """Add rows to a table that only grows."""
+        df.write.mode("append").parquet(self.path(layer, table))
+
     def write_batch(self, df: DataFrame, layer: str, table: str, batch_id: str) -> None:
         """Add one load to an append-only table as its own ``_load=<batch>`` folder.
 
@@ -74,12 +76,3 @@ class Warehouse:
         if self.exists(layer, table):
             return self.spark.read.schema(schema).parquet(self.path(layer, table))
         return self.spark.createDataFrame([], schema)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python's own file functions."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

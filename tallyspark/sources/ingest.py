@@ -296,26 +296,33 @@ class Ingestor:
 
     # Reading the committed state.
 
-    def log(self) -> DataFrame:
-        return (self.warehouse.read_or_empty("raw", LOG, STORED_LOG_SCHEMA)
-                .select(*STORED_LOG_SCHEMA.fieldNames()))
+    def _stored(self, table: str, schema: T.StructType, batch_id: str | None) -> DataFrame:
+        """Rows of a raw table; those of one batch come from its own folder alone."""
+        stored = self.warehouse.read_or_empty(
+            "raw", table, T.StructType([*schema.fields, T.StructField("_load", T.StringType())]))
+        if batch_id is not None:
+            stored = stored.filter(F.col("_load") == batch_id)
+        return stored.select(*schema.fieldNames())
+
+    def log(self, batch_id: str | None = None) -> DataFrame:
+        return self._stored(LOG, STORED_LOG_SCHEMA, batch_id)
 
     def audit(self) -> DataFrame:
         """The audit rows of this batch, in the log's public columns."""
-        return (self.log().filter(F.col("batch_id") == self.batch_id)
+        return (self.log(self.batch_id)
                 .select(*[f.name for f in INGEST_LOG_SCHEMA.fields]))
 
-    def committed(self, spec: RawSpec) -> DataFrame:
-        """Raw rows of ``spec`` whose file the log marks SUCCESS."""
-        raw = self.warehouse.read_or_empty("raw", spec.table, spec.raw_schema())
-        ok = (self.log().filter(F.col("status") == "SUCCESS")
+    def committed(self, spec: RawSpec, batch_id: str | None = None) -> DataFrame:
+        """Raw rows of ``spec`` whose file the log marks SUCCESS, of all batches or one."""
+        raw = self._stored(spec.table, spec.raw_schema(), batch_id)
+        ok = (self.log(batch_id).filter(F.col("status") == "SUCCESS")
               .select(F.col("batch_id").alias("_batch_id"),
                       F.col("source_file").alias("_source_file")).distinct())
         return raw.join(ok, ["_batch_id", "_source_file"], "left_semi").select(
             *spec.raw_schema().fieldNames())
 
     def batch_rows(self, spec: RawSpec) -> DataFrame:
-        return self.committed(spec).filter(F.col("_batch_id") == self.batch_id)
+        return self.committed(spec, self.batch_id)
 
     # Loading.
 
@@ -328,8 +335,8 @@ class Ingestor:
         files = routed.select("path", "modification_time", "content", "table", "mode")
         return self._spread(files).mapInPandas(_decode_partition, DECODED_SCHEMA)
 
-    def _stage(self, decoded: DataFrame, kind: str) -> DataFrame:
-        """Write the decoded files once to the batch's landing folder."""
+    def _stage(self, decoded: DataFrame, kind: str, parts: tuple[str, ...] = ("kind",)) -> DataFrame:
+        """Write the decoded files once to the batch's landing folder, split by ``parts``."""
         tag = f"{kind}-{uuid.uuid4().hex[:8]}"
         path = f"{self.warehouse.root}/_landing/{self.batch_id}/{tag}"
         key = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -337,13 +344,13 @@ class Ingestor:
         # Files can be large: hand them to Python a few at a time.
         self.spark.conf.set(key, str(self.files_per_batch))
         try:
-            decoded.write.mode("overwrite").parquet(path)
+            decoded.write.mode("overwrite").partitionBy(*parts).parquet(path)
         finally:
             if previous is None:
                 self.spark.conf.unset(key)
             else:
                 self.spark.conf.set(key, previous)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(decoded.schema).parquet(path)
 
     def _log_rows(self, staged: DataFrame, table_col: Column) -> DataFrame:
         return staged.filter(F.col("kind") == "status").select(
@@ -357,7 +364,7 @@ class Ingestor:
     def load(self, routed: DataFrame) -> DataFrame:
         """Decode and append routed files (columns path, modification_time,
         content, table, mode); return this batch's audit rows."""
-        staged = self._stage(self._decode(routed), "files")
+        staged = self._stage(self._decode(routed), "files", ("kind", "table"))
         succeeded = staged.filter((F.col("kind") == "status")
                                   & (F.col("status") == "SUCCESS")).select("path")
         decoded = (staged.filter(F.col("kind") == "row")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tallyspark.plans.warehouse import Warehouse
 from tallyspark.sources import specs
-from tallyspark.sources.ingest import CSV, INBOX, Ingestor, file_name, relative_path
+from tallyspark.sources.ingest import CSV, Ingestor, relative_path
 
 
 def drop_stream(spark: SparkSession, drop_dir: str, glob: str = "SRC01_*",
@@ -54,15 +54,9 @@ class SalesFileSink:
         return str(uuid.uuid5(uuid.NAMESPACE_URL, f"{self.stream_id}/{epoch_id}"))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        loader = Ingestor(spark, self.warehouse, self.batch_id(epoch_id), loaded_at)
-        name = file_name(F.col("path"))
-        files = batch.filter(F.col("path").startswith(INBOX)
-                             & name.startswith("SRC01_")
-                             & F.lower(name).endswith(".csv"))
-        loader.load(files.withColumn("table", F.lit(self.spec.table))
-                    .withColumn("mode", F.lit(CSV)))
+        loader = Ingestor(batch.sparkSession, self.warehouse, self.batch_id(epoch_id), loaded_at)
+        loader.load_source(batch, self.spec, CSV, (".csv",), False)
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """All committed raw sales rows landed by the stream."""
@@ -70,13 +64,15 @@ class SalesFileSink:
         return loader.committed(self.spec)
 
 
-def run_sales_file_stream(spark: SparkSession, drop_dir: str, warehouse: Warehouse,
-                          checkpoint: str, files_per_trigger: int = 4,
+def run_sales_file_stream(files: DataFrame, warehouse: Warehouse, checkpoint: str,
                           timeout_sec: int | None = None) -> SalesFileSink:
-    """Ingest every file available in the drop, then stop (restartable)."""
+    """Ingest every file the stream ``files`` has now, then stop (restartable).
+
+    ``files`` is ``drop_stream`` of a folder, or a stream over a table of landed files, which
+    also holds empty files: they get their audit row.
+    """
     sink = SalesFileSink(warehouse, checkpoint)
-    query = (drop_stream(spark, drop_dir, files_per_trigger=files_per_trigger)
-             .writeStream.foreachBatch(sink)
+    query = (files.writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination(timeout_sec)

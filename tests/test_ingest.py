@@ -1,6 +1,7 @@
 """Ingestion from a file drop built in the test (all file contents are made up)."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -175,8 +176,6 @@ def test_file_failing_halfway_lands_nothing(spark):
 
 
 def test_drop_folder_reads_like_the_landed_table(spark):
-    import os
-
     folder = tempfile.mkdtemp(prefix="drop-")
     os.makedirs(os.path.join(folder, "inbox", "a"))
     with open(os.path.join(folder, "inbox", "a", "SRC03_x.csv"), "wb") as handle:
@@ -229,3 +228,40 @@ def test_every_run_keeps_what_earlier_runs_loaded(spark):
     assert {r.customer_name for r in stored.collect()} == {"Đà shop", "Second"}
     given = jobs.ingest_customer_file(spark, folder, batch_id="mine", loaded_at=LOADED).first()
     assert (given._batch_id, given._ingested_at) == ("mine", LOADED)
+
+
+def test_file_stream_loads_each_file_once_and_logs_empty_ones(spark):
+    folder = tempfile.mkdtemp(prefix="raw-")
+    header = ",".join(specs.SALES.names)
+    line = ",".join(["O1", "2025-01-02"] + [""] * (len(specs.SALES.names) - 2))
+    files = [("inbox/a/SRC01_1.csv", f"{header}\n{line}\n".encode()), ("inbox/a/SRC01_2.csv", b"")]
+    for expected in (1, 1, 2):
+        if expected == 2:
+            files = [("inbox/b/SRC01_3.csv", files[0][1])]
+        if expected == 2 or not os.path.exists(f"{folder}/landed_files.parquet"):
+            landed(spark, files).write.mode("append").parquet(f"{folder}/landed_files.parquet")
+        assert jobs.streaming_sales_file_ingest(spark, folder).count() == expected
+    log = ingest.Ingestor(spark, jobs.warehouse_for(spark, folder, "stream-files"), "", LOADED).log()
+    assert sorted((r.source_file, r.status) for r in log.collect()) == [
+        ("SRC01_1.csv", "SUCCESS"), ("SRC01_2.csv", "FAILED"), ("SRC01_3.csv", "SUCCESS")]
+
+
+def test_landed_files_reach_the_mart(spark):
+    """One salesperson sells 30 and 12 in January against a target of 84."""
+    folder = tempfile.mkdtemp(prefix="raw-")
+
+    def csv(spec, *rows):
+        lines = [",".join(str(row.get(c, "")) for c in spec.names) for row in rows]
+        return "\n".join([",".join(spec.names), *lines, ""]).encode()
+
+    sale = {"order_id": "O1", "order_date": "2025-01-02", "product_id": "P1", "employee_id": "E1",
+            "net_amount": 30}
+    target = {"employee_id": "E1", "year": 2025, "month": 1, "target_revenue": 84,
+              "effective_from": "2025-01-01"}
+    files = [("inbox/a/SRC01_1.csv", csv(specs.SALES, sale, sale | {"product_id": "P2", "net_amount": 12})),
+             ("inbox/b/SRC02_1.csv", csv(specs.TARGET_PLAN, target))]
+    landed(spark, files).write.parquet(f"{folder}/landed_files.parquet")
+    for _ in range(2):
+        row = jobs.file_drop_to_sales_mart(spark, folder).first()
+        assert (row.employee_id, row.actual_sales, row.target_revenue, row.achievement_pct) == (
+            "E1", 42, 84, 50)

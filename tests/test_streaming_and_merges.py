@@ -14,6 +14,7 @@ from tallyspark.plans import merges
 from tallyspark.plans.models import Models
 from tallyspark.plans.refresh import refresh_warehouse
 from tallyspark.plans.warehouse import Warehouse
+from tallyspark.sources import specs
 from tallyspark.streaming.sales import (list_snapshots, read_raw_sales_stream,
                                         run_sales_stream)
 from tests.compare import assert_same, duck
@@ -69,18 +70,30 @@ def test_stream_restart_gives_same_result(spark, sf0001):
                 "monthly after restart")
 
 
-def test_customer_merge_keeps_keys(spark, sf001):
-    raw = Models.from_folder(spark, sf001).raw("customer_master")
-    first_load = raw.agg(F.min("_ingested_at")).first()[0]
-    early = merges.customer_dimension_merge(raw.filter(F.col("_ingested_at") == first_load))
-    full = merges.customer_dimension_merge(raw)
-    before = {r.customer_id: r.customer_sk for r in early.collect()}
-    after = {r.customer_id: r.customer_sk for r in full.collect()}
-    assert all(after[k] == v for k, v in before.items())
-    assert len(set(after.values())) == len(after)
-    stg = jobs.stg_customers(spark, sf001).drop("_ingested_at")
-    assert full.drop("customer_sk").exceptAll(stg).count() == 0
-    assert stg.exceptAll(full.drop("customer_sk")).count() == 0
+def raw_customers(spark, *rows):
+    """Made-up raw rows of (customer_id, customer_name, load day)."""
+    loads = spark.createDataFrame([(*r[:2], f"2025-01-0{r[2]}") for r in rows],
+                                  "customer_id string, customer_name string, day string")
+    given = {"customer_id": F.col("customer_id"), "customer_name": F.col("customer_name"),
+             "_ingested_at": F.col("day").cast("timestamp_ntz"), "_batch_id": F.col("day")}
+    return loads.select(*[given.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name)
+                          for f in specs.CUSTOMERS.raw_schema()])
+
+
+def test_late_load_changes_no_customer_key_and_no_newer_value(spark):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    first = [("C1", "one", 2), ("C5", "five", 2)]
+    late = [("C0", "zero", 1), ("C5", "old five", 1)]
+
+    def merged(*rows):
+        rows = merges.merge_customers(warehouse, raw_customers(spark, *rows)).collect()
+        return {r.customer_id: (r.customer_sk, r.customer_name) for r in rows}
+
+    assert merged() == {}
+    assert merged(*first) == {"C1": (1, "one"), "C5": (2, "five")}
+    assert merged(*first, *late) == {"C0": (3, "zero"), "C1": (1, "one"), "C5": (2, "five")}
+    assert merged(*late) == {"C0": (3, "zero"), "C5": (2, "old five")}
+    assert merged(("C9", "nine", 3)) == {"C9": (4, "nine")}
 
 
 def test_employee_merge_replaces_resent_versions(spark, sf001):
@@ -137,3 +150,15 @@ def test_sales_streams_read_one_file_and_a_folder_of_parts(spark, sf0001):
     one, parts = (jobs.streaming_monthly_actuals(spark, x) for x in (sf0001, folder))
     assert one.count() > 0
     assert one.exceptAll(parts).count() == parts.exceptAll(one).count() == 0
+
+
+def test_tables_answer_to_their_names_in_sql(spark, sf0001):
+    told = {(r.table_schema, r.table_name, r.column_name): r
+            for r in jobs.warehouse_data_dictionary(spark, sf0001).collect()}
+    assert len({k[:2] for k in told}) == 30
+    stored = spark.sql("SELECT count(*) AS n, count(NULLIF(phone, '')) AS phones "
+                       "FROM raw.customer_master").first()
+    phone = told["raw", "customer_master", "phone"]
+    assert (phone.row_count, phone.filled_count) == (stored.n, stored.phones) and stored.n > 0
+    assert told["dwh", "fact_sales", "order_id"].ordinal_position == 1
+    assert jobs.warehouse_data_dictionary(spark, sf0001).count() == len(told)
