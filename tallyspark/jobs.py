@@ -12,7 +12,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyspark.plans import analytics, catalog, merges, quality
 from tallyspark.plans.models import BUILD_ORDER, RAW_TABLES, Models

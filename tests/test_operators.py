@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyspark.functions.measures import achievement_pct, target_variance
 from tallyspark.operators.cleaning import cast_columns, require_non_blank

@@ -5,7 +5,6 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tallyspark import jobs
