@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.chain_crf import ChainCRF, train_crf
-from tallyspark.llm.words import lines_of, mix, range_hashes, text_slices, window_hashes, window_starts, words_of
+from tallyspark.llm.words import lines_of, mix, text_slices, window_hashes, window_starts, words_of
 from tallyspark.llm.words import SEPARATORS
 
 SYMBOLS = b"#*$%&|<>"
