@@ -20,6 +20,7 @@ from tallyspark.plans.warehouse import Warehouse
 from tallyspark.sources import ingest, specs
 from tallyspark.sources.tables import read_table, table_path
 from tallyspark.streaming.files import run_sales_file_stream
+from tallyspark.streaming.sales import SalesLines, read_raw_sales_stream, run_sales_stream
 
 
 def models(spark: SparkSession, data_dir: str) -> Models:
@@ -370,24 +371,21 @@ def target_archive_version_summary(spark: SparkSession, data_dir: str, **run) ->
 
 # Streaming over the raw sales table.
 
-def _sales_stream(spark: SparkSession, data_dir: str, job: str):
-    from tallyspark.session import shared_dir
-    from tallyspark.streaming.sales import read_raw_sales_stream, run_sales_stream
-
-    root = f"{shared_dir(spark)}/stream-{job}-{_tag(job, data_dir)}"
+def _sales_stream(spark: SparkSession, data_dir: str, job: str) -> SalesLines:
+    warehouse = warehouse_for(spark, data_dir, f"stream-{job}")
     # As a pattern, the path may name a single file as well as a folder of part files.
     stream = read_raw_sales_stream(spark, f"{data_dir}/sales_transactions.{{parquet}}")
-    return run_sales_stream(stream, f"{root}/out", f"{root}/checkpoint")
+    return run_sales_stream(stream, SalesLines(warehouse), f"{warehouse.root}/_checkpoint")
 
 
 def streaming_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver sales table kept by merging the raw sales stream."""
-    return _sales_stream(spark, data_dir, "upsert").silver(spark)
+    return _sales_stream(spark, data_dir, "upsert").silver()
 
 
 def streaming_monthly_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly net sales per salesperson maintained from the raw sales stream."""
-    return _sales_stream(spark, data_dir, "monthly").monthly_actuals(spark)
+    return _sales_stream(spark, data_dir, "monthly").monthly_actuals()
 
 
 def streaming_sales_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

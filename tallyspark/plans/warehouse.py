@@ -56,6 +56,11 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(layer, table))
         return self.read(layer, table)
 
+    def overwrite_folders(self, df: DataFrame, layer: str, table: str, column: str) -> None:
+        """Replace the table's folders for the values of ``column`` in ``df``; leave the others."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(self.path(layer, table)))
+
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         """Add rows to a table that only grows."""
         df.write.mode("append").parquet(self.path(layer, table))

@@ -1,36 +1,25 @@
-"""Streaming sales: the silver upsert and monthly actuals kept current by a stream.
-
-Raw sales rows arrive as a stream (new Parquet files of the raw table, in any
-split and order).  Each row is filtered and cast as in the silver model, then
-a streaming aggregation keyed by ``(order_id, product_id)`` keeps the winning
-row of each line in Spark's fault-tolerant state store: the maximum of a
-struct that starts with the load order (``_ingested_at``, ``_source_file``,
-``_batch_id``), so an older or replayed row never wins.  The aggregation runs
-in the JVM with partial aggregation before the shuffle.
-
-In update mode each micro-batch emits the current winner of every line it
-touched.  The ``foreachBatch`` sink compares them with the stored winners of
-those lines, keeps the real changes, and writes the changes and the monthly
-deltas into folders named by the epoch (overwritten on replay, reading only
-earlier epochs), so a restart from the checkpoint gives the same files.  The
-silver table is the newest change per line; monthly actuals are the sum of
-the deltas: a replaced amount leaves its old month and the new one enters
-its month, and nothing is dropped by age.
+"""Silver sales kept current by a stream of raw rows, with monthly totals per salesperson.
+
+Silver lines are stored in folders by a hash of their order.  A micro-batch is merged with the
+stored lines of the folders it touches: the newest load of each line stays, so rows that are
+old or sent again change nothing and batches may come in any order.  Only the touched folders
+are written again, together with their monthly totals.  No state outgrows a micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.operators.latest import keep_latest, load_order
 from tallyspark.plans import silver
+from tallyspark.plans.warehouse import Warehouse
 from tallyspark.sources import specs
 
-_KEYS = ["order_id", "product_id"]
-_ORDER = ["_ingested_at", "_source_file", "_batch_id"]
-_SILVER_COLS = specs.SALES.names + ["_source_file", "_ingested_at"]
-_VALUES = [c for c in specs.SALES.names if c not in _KEYS]
+LINES, TOTALS, MERGED = "sales_lines", "sales_totals", "sales_lines_merged"
+COLUMNS = [*specs.SALES.names, "_source_file", "_ingested_at"]
+MONTH = ["employee_id", "year", "month"]
 
 
 def read_raw_sales_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -42,179 +31,58 @@ def read_raw_sales_stream(spark: SparkSession, folder: str, glob: str = "*.parqu
             .parquet(folder))
 
 
-def line_winners(raw_stream: DataFrame) -> DataFrame:
-    """Filtered, cast rows reduced to the winning row per line (stateful)."""
-    typed = silver.typed(raw_stream, specs.SALES)
-    return (typed.groupBy(*_KEYS)
-                 .agg(F.max(F.struct(*_ORDER, *_VALUES)).alias("w"))
-                 .select(*_KEYS, "w.*"))
-
-
-def _monthly_deltas(changes: DataFrame) -> DataFrame:
-    """Per employee-month: amount, priced lines and lines entering minus leaving."""
-    def side(df: DataFrame, emp: str, day: str, amount: str, sign: int) -> DataFrame:
-        return df.select(
-            F.col(emp).alias("employee_id"), F.year(day).alias("year"),
-            F.month(day).alias("month"),
-            (F.coalesce(F.col(amount), F.lit(0)) * sign).alias("net"),
-            (F.col(amount).isNotNull().cast("long") * sign).alias("priced"),
-            F.lit(sign).cast("long").alias("lines"))
-
-    entering = side(changes, "employee_id", "order_date", "net_amount", 1)
-    leaving = side(changes.filter("replaced"), "old_employee_id", "old_order_date",
-                   "old_net_amount", -1)
-    both = entering.unionByName(leaving).filter(F.col("employee_id").isNotNull())
-    return both.groupBy("employee_id", "year", "month").agg(
-        F.sum("net").cast(T.DecimalType(30, 4)).alias("net"),
-        F.sum("priced").alias("priced"), F.sum("lines").alias("lines"))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-                .exists(hpath))
-
-
-def _order_key(prefix: str = "") -> F.Column:
-    return F.struct(*[F.col(prefix + c) for c in _ORDER])
-
-
-def list_snapshots(spark: SparkSession, root: str) -> list[int]:
-    """Epochs of the complete snapshots under ``root/snapshots``, ascending."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{root}/snapshots")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    done = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("through=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "monthly/_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
-
-
-class SalesStreamSink:
-    """Writes each micro-batch's changes and monthly deltas under ``root``.
-
-    Every ``compact_every`` epochs it also writes a snapshot of all current
-    lines and monthly totals; reads then start from the newest snapshot and
-    add only later epochs, so their cost no longer grows with the history.
+class SalesLines:
+    """The stored lines and totals, in ``folders`` folders.
+
+    One task merges one folder, so their number should grow with the table.  It is fixed
+    once lines are stored.
     """
 
-    def __init__(self, root: str, compact_every: int = 20):
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
-
-    def _snapshot_before(self, spark: SparkSession, epoch: int | None) -> int | None:
-        done = [e for e in list_snapshots(spark, self.root) if epoch is None or e < epoch]
-        return done[-1] if done else None
-
-    def _lines(self, spark: SparkSession, before: int | None) -> DataFrame | None:
-        """Current winner of every line, from epochs before ``before`` (all if None)."""
-        snap = self._snapshot_before(spark, before)
-        parts = []
-        if snap is not None:
-            parts.append(spark.read.parquet(f"{self.root}/snapshots/through={snap}/lines"))
-        if _exists(spark, f"{self.root}/changes"):
-            later = spark.read.parquet(f"{self.root}/changes")
-            if snap is not None:
-                later = later.filter(F.col("epoch") > snap)
-            if before is not None:
-                later = later.filter(F.col("epoch") < before)
-            parts.append(later)
-        if not parts:
-            return None
-        lines = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        w = Window.partitionBy(*_KEYS).orderBy(F.col("epoch").desc())
-        return lines.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
-
-    def _totals(self, spark: SparkSession) -> DataFrame:
-        snap = self._snapshot_before(spark, None)
-        deltas = spark.read.parquet(f"{self.root}/monthly_deltas")
-        if snap is not None:
-            deltas = deltas.filter(F.col("epoch") > snap).drop("epoch").unionByName(
-                spark.read.parquet(f"{self.root}/snapshots/through={snap}/monthly"))
-        return deltas.groupBy("employee_id", "year", "month").agg(
-            F.sum("net").alias("net"), F.sum("priced").alias("priced"),
-            F.sum("lines").alias("lines"))
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        # Materialize the touched lines once; rewriting on replay is harmless.
-        staged = f"{self.root}/winners/epoch={epoch_id}"
-        batch.write.mode("overwrite").parquet(staged)
-        winners = spark.read.parquet(staged)
-        stored = self._lines(spark, before=epoch_id)
-        if stored is None:
-            changed = winners.select(*winners.columns, F.lit(False).alias("replaced"),
-                                     *[F.lit(None).cast(winners.schema[c].dataType)
-                                       .alias("old_" + c)
-                                       for c in ("employee_id", "order_date", "net_amount")])
-        else:
-            touched = (stored.join(winners.select(*_KEYS), _KEYS, "left_semi")
-                       .select(*_KEYS, *[F.col(c).alias("old" + c) for c in _ORDER],
-                               *[F.col(c).alias("old_" + c)
-                                 for c in ("employee_id", "order_date", "net_amount")]))
-            joined = winners.join(touched, _KEYS, "left")
-            is_new = F.col("old_ingested_at").isNull() | (
-                _order_key() > F.struct(*[F.col("old" + c) for c in _ORDER]))
-            changed = (joined.filter(is_new)
-                       .withColumn("replaced", F.col("old_ingested_at").isNotNull())
-                       .drop(*["old" + c for c in _ORDER]))
-        out = f"{self.root}/changed/epoch={epoch_id}"
-        changed.write.mode("overwrite").parquet(out)
-        changed = spark.read.parquet(out)
-        changed.select(*_SILVER_COLS, "_batch_id").write.mode("overwrite").parquet(
-            f"{self.root}/changes/epoch={epoch_id}")
-        _monthly_deltas(changed).write.mode("overwrite").parquet(
-            f"{self.root}/monthly_deltas/epoch={epoch_id}")
-        if (epoch_id + 1) % self.compact_every == 0:
-            self.compact(spark, epoch_id)
-
-    def compact(self, spark: SparkSession, through: int) -> None:
-        """Snapshot all lines and monthly totals up to and including ``through``."""
-        snap = f"{self.root}/snapshots/through={through}"
-        lines = self._lines(spark, before=through + 1)
-        lines.withColumn("epoch", F.lit(through)).write.mode("overwrite").parquet(
-            f"{snap}/lines")
-        deltas = spark.read.parquet(f"{self.root}/monthly_deltas").filter(
-            F.col("epoch") <= through)
-        prior = self._snapshot_before(spark, through)
-        if prior is not None:
-            deltas = deltas.filter(F.col("epoch") > prior).drop("epoch").unionByName(
-                spark.read.parquet(f"{self.root}/snapshots/through={prior}/monthly"))
-        else:
-            deltas = deltas.drop("epoch")
-        (deltas.groupBy("employee_id", "year", "month")
-         .agg(F.sum("net").cast(T.DecimalType(30, 4)).alias("net"),
-              F.sum("priced").alias("priced"), F.sum("lines").alias("lines"))
-         .write.mode("overwrite").parquet(f"{snap}/monthly"))
-
-    def silver(self, spark: SparkSession) -> DataFrame:
-        """The current silver sales table: the newest change of each line."""
-        return self._lines(spark, before=None).select(*_SILVER_COLS)
-
-    def monthly_actuals(self, spark: SparkSession) -> DataFrame:
-        """Net sales per employee and month over the current silver lines."""
-        totals = self._totals(spark)
-        return totals.filter(F.col("lines") > 0).select(
-            "employee_id", "year", "month",
-            F.when(F.col("priced") > 0, F.col("net")).cast(T.DecimalType(30, 4))
-             .alias("actual_sales"))
-
-
-def run_sales_stream(raw_stream: DataFrame, root: str, checkpoint: str,
-                     timeout_sec: int | None = None, compact_every: int = 20
-                     ) -> SalesStreamSink:
-    """Process everything available in the stream, then stop (restartable)."""
-    sink = SalesStreamSink(root, compact_every)
-    query = (line_winners(raw_stream).writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_sec)
-    if query.exception() is not None:
-        raise query.exception()
-    return sink
+    def __init__(self, warehouse: Warehouse, folders: int = 16):
+        self.warehouse = warehouse
+        self.folders = folders
+
+    def merge(self, raw: DataFrame, epoch: int | None = None) -> None:
+        """Merge raw rows into the stored lines; doing it again changes nothing."""
+        arrived = silver.typed(raw, specs.SALES).select(
+            *COLUMNS, "_batch_id", F.pmod(F.xxhash64("order_id"), F.lit(self.folders)).cast("int").alias("folder"))
+        touched = [r.folder for r in arrived.select("folder").distinct().collect()]
+        known = (Warehouse(raw.sparkSession, self.warehouse.root)
+                 .read_or_empty("staging", LINES, arrived.schema).filter(F.col("folder").isin(touched)))
+        values = [F.col(c).desc_nulls_last() for c in specs.SALES.names if c not in specs.SALES.dedup_key]
+        merged = keep_latest(known.unionByName(arrived).repartition("folder"),
+                             ["folder", *specs.SALES.dedup_key], load_order() + values)
+        self.warehouse.overwrite(merged, "staging", MERGED)
+        self.publish()
+
+    def publish(self) -> None:
+        """Put the last merge in place of the folders it touched.
+
+        Lines are merged into a table of their own first.  If a run stops while folders are
+        being replaced, the next one replaces them again from there.
+        """
+        if not self.warehouse.exists("staging", f"{MERGED}/_SUCCESS"):
+            return
+        merged = self.warehouse.read("staging", MERGED)
+        totals = (merged.groupBy("folder", "employee_id", F.year("order_date").alias("year"),
+                                 F.month("order_date").alias("month"))
+                  .agg(F.sum("net_amount").cast(T.DecimalType(30, 4)).alias("actual_sales")))
+        self.warehouse.overwrite_folders(merged, "staging", LINES, "folder")
+        self.warehouse.overwrite_folders(totals, "staging", TOTALS, "folder")
+
+    def silver(self) -> DataFrame:
+        """The newest load of each line."""
+        return self.warehouse.read("staging", LINES).select(*COLUMNS)
+
+    def monthly_actuals(self) -> DataFrame:
+        """Net sales per employee and month over the stored lines."""
+        return (self.warehouse.read("staging", TOTALS).filter("employee_id IS NOT NULL").groupBy(*MONTH)
+                .agg(F.sum("actual_sales").cast(T.DecimalType(30, 4)).alias("actual_sales")))
+
+
+def run_sales_stream(raw_stream: DataFrame, lines: SalesLines, checkpoint: str) -> SalesLines:
+    """Merge everything the stream has to offer, then stop; a later run goes on from there."""
+    lines.publish()
+    (raw_stream.writeStream.foreachBatch(lines.merge).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    return lines

@@ -14,8 +14,7 @@ from tallyspark.plans.models import Models
 from tallyspark.plans.refresh import refresh_warehouse
 from tallyspark.plans.warehouse import Warehouse
 from tallyspark.sources import specs
-from tallyspark.streaming.sales import (list_snapshots, read_raw_sales_stream,
-                                        run_sales_stream)
+from tallyspark.streaming.sales import SalesLines, read_raw_sales_stream, run_sales_stream
 from tests.compare import assert_same, duck
 
 
@@ -39,36 +38,74 @@ def split_sales(data_dir: str, folder: str, replay: bool = True) -> list[str]:
     return paths
 
 
+def stored_lines(spark) -> SalesLines:
+    return SalesLines(Warehouse(spark, tempfile.mkdtemp(prefix="stream-")), folders=5)
+
+
 def test_stream_in_scrambled_batches_equals_silver(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="raw-sales-")
     split_sales(sf0001, folder)
-    root = tempfile.mkdtemp(prefix="stream-")
-    stream = read_raw_sales_stream(spark, folder, files_per_trigger=150)
-    sink = run_sales_stream(stream, f"{root}/out", f"{root}/ckpt", compact_every=2)
-    assert list_snapshots(spark, f"{root}/out")  # compaction ran, reads start from it
+    lines = stored_lines(spark)
+    run_sales_stream(read_raw_sales_stream(spark, folder, files_per_trigger=150), lines,
+                     f"{lines.warehouse.root}/checkpoint")
     con = duck(sf0001)
-    assert_same(sink.silver(spark), con, X.STREAMING_SALES_UPSERT_SQL, "upsert")
-    assert_same(sink.monthly_actuals(spark), con, X.STREAMING_MONTHLY_ACTUALS_SQL, "monthly")
+    assert_same(lines.silver(), con, X.STREAMING_SALES_UPSERT_SQL, "upsert")
+    assert_same(lines.monthly_actuals(), con, X.STREAMING_MONTHLY_ACTUALS_SQL, "monthly")
 
 
 def test_stream_restart_gives_same_result(spark, sf0001):
     source = tempfile.mkdtemp(prefix="raw-all-")
     paths = split_sales(sf0001, source, replay=False)
     folder = tempfile.mkdtemp(prefix="raw-arriving-")
+    lines = stored_lines(spark)
     half = len(paths) // 2
-    for p in paths[:half]:
-        os.link(p, os.path.join(folder, os.path.basename(p)))
-    root = tempfile.mkdtemp(prefix="stream-")
-    run_sales_stream(read_raw_sales_stream(spark, folder, files_per_trigger=200),
-                     f"{root}/out", f"{root}/ckpt")
-    for p in paths[half:]:
-        os.link(p, os.path.join(folder, os.path.basename(p)))
-    sink = run_sales_stream(read_raw_sales_stream(spark, folder, files_per_trigger=200),
-                            f"{root}/out", f"{root}/ckpt", compact_every=3)
-    assert_same(sink.monthly_actuals(spark), duck(sf0001), X.STREAMING_MONTHLY_ACTUALS_SQL,
+    for arriving in (paths[:half], paths[half:]):
+        for p in arriving:
+            os.link(p, os.path.join(folder, os.path.basename(p)))
+        run_sales_stream(read_raw_sales_stream(spark, folder, files_per_trigger=200), lines,
+                         f"{lines.warehouse.root}/checkpoint")
+    assert_same(lines.monthly_actuals(), duck(sf0001), X.STREAMING_MONTHLY_ACTUALS_SQL,
                 "monthly after restart")
 
 
+def raw_sales(spark, *rows):
+    """Made-up raw rows of (order_id, employee_id, order_date, net_amount, load day)."""
+    names = ["order_id", "employee_id", "order_date", "net_amount", "_batch_id"]
+    loads = spark.createDataFrame(rows, [*names]).withColumns({
+        "product_id": F.lit("P1"), "customer_id": F.lit("C1"),
+        "_ingested_at": F.col("_batch_id").cast("timestamp_ntz")})
+    return loads.select(*[F.col(f.name) if f.name in loads.columns
+                          else F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in specs.SALES.raw_schema()])
+
+
+def test_replaced_line_moves_its_amount_and_old_loads_change_nothing(spark):
+    lines = stored_lines(spark)
+
+    def actuals(*rows):
+        lines.merge(raw_sales(spark, *rows))
+        return {(r.employee_id, r.year, r.month): int(r.actual_sales)
+                for r in lines.monthly_actuals().collect()}
+
+    first = ("O1", "E1", "2025-01-31", "100", "2025-02-02")
+    assert actuals(first, ("O2", "E1", "2025-01-05", "7", "2025-02-02")) == {("E1", 2025, 1): 107}
+    moved = {("E1", 2025, 1): 7, ("E2", 2025, 2): 90}
+    assert actuals(("O1", "E2", "2025-02-01", "90", "2025-02-03")) == moved
+    assert actuals(first, ("O1", "E3", "2025-03-01", "1", "2025-02-01")) == moved
+
+
+def test_interrupted_replacement_is_finished_by_the_next_run(spark):
+    lines = stored_lines(spark)
+    lines.merge(raw_sales(spark, *[(f"O{i}", "E1", "2025-01-05", "1", "2025-02-02") for i in range(40)]))
+    # As if the run had stopped after some folders were taken away: the merge is all that is left.
+    after = SalesLines(Warehouse(spark, tempfile.mkdtemp(prefix="stream-")), folders=5)
+    after.warehouse.overwrite(lines.warehouse.read("staging", "sales_lines_merged"),
+                              "staging", "sales_lines_merged")
+    after.publish()
+    assert after.silver().count() == 40
+    assert int(after.monthly_actuals().first().actual_sales) == 40
+
+
 def raw_customers(spark, *rows):
     """Made-up raw rows of (customer_id, customer_name, load day)."""
     loads = spark.createDataFrame([(*r[:2], f"2025-01-0{r[2]}") for r in rows],
