@@ -25,8 +25,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest doc_id."""
-    return docs.join(near_duplicate_texts(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each group of near-duplicates, the one with the smallest doc_id.
+
+    Of rows that repeat, one stays.  Documents without an id stay.
+    """
+    others = near_duplicate_texts(docs).filter("not kept").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,12 +41,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or drop whole documents so that sources have their target weights."""
-    copies = (mix_sources(docs, SOURCE_WEIGHTS)
-              .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-              .filter("copies > 0"))
-    return (docs.join(copies, "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+    """Repeat or drop whole documents so that sources have their target weights.
+
+    Rows of one doc_id, or without any, share alike.  Documents without words go.
+    """
+    times = F.round(F.sum("taken") / F.sum("size")).cast("int")
+    copies = (mix_sources(docs, SOURCE_WEIGHTS).filter("size > 0").groupBy("doc_id").agg(times.alias("times"))
+              .select(F.col("doc_id").alias("taken_id"), F.explode(F.array_repeat(F.lit(0), F.col("times")))))
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"])).select(docs["*"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
