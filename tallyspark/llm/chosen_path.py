@@ -59,9 +59,10 @@ def similarity_join(sketches: DataFrame, rows: DataFrame, runs: int, levels: int
                     may_link: Compare, links: Compare) -> DataFrame:
     """Count each row's links and find what it can reach by them.
 
-    ``rows`` has a unique ``id`` and what ``links`` compares.  ``sketches`` has the ``id``
+    ``rows`` has an ``id`` and what ``links`` compares.  Rows that repeat count as one; rows
+    without an id link with nothing, and one row with ``kept`` stands for them.  ``sketches`` has the ``id``
     of each row that can link at all, ``content`` (equal for copies), the sampled
-    ``tokens`` and what ``may_link`` compares.  Returns one row for each of ``rows``:
+    ``tokens`` and what ``may_link`` compares.  Returns one row for each id of ``rows``:
     ``id``, ``class_id`` (smallest id of its copies), ``n_links`` (other rows linked to
     it, copies included), ``component_id`` (smallest id reachable by links, itself
     included) and ``kept`` (``id`` is that one).
@@ -70,7 +71,7 @@ def similarity_join(sketches: DataFrame, rows: DataFrame, runs: int, levels: int
     of the chosen paths; what may be linked there is connected, and all pairs of a
     connected group are then decided on the rows themselves.
     """
-    sketches = stored(sketches, "sketches")
+    sketches = stored(sketches.filter("id is not null").dropDuplicates(["id", "content"]), "sketches")
     sketch = [c for c in sketches.columns if c not in ("id", "content")]
     classes = stored(sketches.groupBy("content").agg(
         F.min("id").alias("id"), F.count("*").alias("weight"), *(F.first(c).alias(c) for c in sketch)), "classes")
@@ -92,8 +93,8 @@ def similarity_join(sketches: DataFrame, rows: DataFrame, runs: int, levels: int
              .join(found, "content", "left")
              .select("id", "class_id", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                      F.coalesce("component", "class_id").alias("component_id")))
-    return (rows.select("id").join(known, "id", "left")
+    return (rows.select("id").distinct().join(known, "id", "left")
             .select("id", F.coalesce("class_id", "id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component_id", "id").alias("component_id"))
-            .withColumn("kept", F.col("id") == F.col("component_id")))
+            .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))))

@@ -81,15 +81,27 @@ def _parents(labels: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return smallest[labels]
 
 
+def _members_once(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """``table``, sorted by block and id, without repeated members; and the blocks' bounds."""
+    block, ids = table.column("block").to_numpy(), table.column("id").to_numpy()
+    again = (block[1:] == block[:-1]) & (ids[1:] == ids[:-1])
+    if again.any():
+        once = np.append(True, ~again)
+        table, block = table.filter(pa.array(once)), block[once]
+    return table, np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1, [len(block)]])
+
+
 def compare_blocks(members: DataFrame, compare: Compare) -> DataFrame:
     """(id, parent, n_links) for each member with a link in one of its blocks.
 
     ``members`` has ``id``, ``weight``, the columns of ``in_blocks`` and what ``compare``
     reads.  ``n_links`` sums the weights of the linked rows; ``parent`` is the
     smallest id of the same component in the block, so that (id, parent) connects what is linked.
+    A member that is there twice counts once.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, "block"):
+        for table, _ in whole_groups(batches, "block"):
+            table, bounds = _members_once(table)
             decide = compare(table)
             ids, weight, side = (table.column(c).to_numpy() for c in ("id", "weight", "side"))
             across = table.column("across").to_numpy()
@@ -112,7 +124,7 @@ def compare_blocks(members: DataFrame, compare: Compare) -> DataFrame:
                     [pa.array(np.concatenate(x)) for x in zip(*out, strict=True)],
                     ["id", "parent", "n_links"])
 
-    return (members.repartition("block").sortWithinPartitions("block")
+    return (members.repartition("block").sortWithinPartitions("block", "id")
             .mapInArrow(task, "id long, parent long, n_links long"))
 
 

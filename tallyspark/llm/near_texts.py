@@ -100,7 +100,8 @@ def near_duplicate_texts(docs: DataFrame, n: int = 5, threshold: float = 0.8,
                          recall: float = 0.999) -> DataFrame:
     """Links between texts whose sets of ``n``-word shingles have Jaccard >= ``threshold``.
 
-    Takes ``doc_id`` (unique) and ``text``.  Returns one row per document: ``doc_id``,
+    Takes ``doc_id`` and ``text``; rows that repeat are one document, and an id names one text.
+    Documents without an id link with nothing and share one row.  Returns one row per document: ``doc_id``,
     ``class_id`` (smallest doc_id with the same shingles), ``n_links`` (other documents
     linked to it, copies included), ``component_id`` (smallest doc_id reachable by links)
     and ``kept`` (it is that one).  Null and empty texts link with nothing; a text of fewer

@@ -110,8 +110,8 @@ def _by_cosine(threshold: float):
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999) -> DataFrame:
     """Links between vectors of cosine ``threshold`` or more, whatever their labels.
 
-    Takes ``vec_id`` (unique) and ``embedding`` (array of numbers).  Returns one row per
-    vector: ``vec_id``, ``n_links`` (other vectors linked to it), ``component_id``
+    Takes ``vec_id`` and ``embedding`` (array of numbers); rows that repeat are one vector.
+    Vectors without an id link with nothing and share one row.  Returns one row per vector: ``vec_id``, ``n_links`` (other vectors linked to it), ``component_id``
     (smallest vec_id reachable by links, itself included) and ``kept`` (it is that one).
     A vector that is null, empty, zero, or holds null or non-finite components links with
     nothing; so do vectors of different lengths.

@@ -99,7 +99,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = warc.archive_and_read(read(spark, folder, "pages")).filter(F.col("record_type") != warc.GAP)
 
     def page(header: str) -> Column:
-        return F.regexp_extract(F.col("headers")[header], r"^<urn:page:(-?\d+)>$", 1).cast("long")
+        return F.regexp_extract(F.col("headers")[header], r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
 
     revisit = F.col("record_type") == "revisit"
     return records.select(

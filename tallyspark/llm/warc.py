@@ -60,7 +60,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 100, records_pe
 
     The payload is the html in UTF-8; null is empty.  Of equal payloads of ``min_bytes`` or
     more, the one with the smallest page_id is stored as response and the others revisit
-    it.  A file has at most ``records_per_file`` records.
+    it.  Rows that repeat are stored each; a page without an id has ``None`` in its place.
+    A file has at most ``records_per_file`` records.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     known = stored(pages.select("page_id", F.sha2("payload", 256).alias("digest"),
