@@ -1,21 +1,23 @@
 """Removal of word passages that a corpus holds more than once.
 
-Every ``window`` consecutive words are an edge of the corpus's de Bruijn graph, and an
-edge that occurs twice is a repeated passage.  Writing out every edge would multiply the
-corpus, so the graph is kept in compact form: the smallest hashed k-mer of a window is
-its node, and the edges that follow each other on one node travel as one path.  Equal
+A passage is repeated if each of its windows of ``window`` consecutive words occurs twice.
+Comparing every window would multiply the corpus, so the smallest hashed k-mer of a window
+is its node, and the windows that follow each other on one node travel as one path.  Equal
 text has equal nodes and paths wherever it stands.
 
-1. Each task cuts its texts into paths and merges equal ones, with their coordinates.
-2. Paths meet at their node.  A path that occurs twice is repeated as a whole.  Only at
-   nodes where different paths branch are single edges compared.
-3. Coordinates of repeated edges return to their documents by a join; overlapping edges
+1. Each task cuts its texts into paths and notes their source coordinates.
+2. Paths that share their node with others may be repeated.  Where all paths of a node are
+   equal, they are compared as a whole; where they differ, window by window.
+3. The words at these coordinates are compared by a cryptographic digest, so hashes that
+   are equal by chance remove nothing.
+4. Coordinates of repeated windows return to their documents by a join; overlapping windows
    form one long repeated span, which is removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import compress
 
 import numpy as np
@@ -23,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.words import (mix, range_hashes, text_slices, window_hashes, window_starts,
-                                  words_of)
+from tallyspark.llm.storage import stored
+from tallyspark.llm.words import range_hashes, text_slices, window_hashes, window_starts, words_of
 
-PATHS = ("node long, path long, n int, edges array<int>, "
-         "row_keys array<long>, starts array<int>")
+PATHS = "node long, path long, row_key long, start int, n_windows int"
+PASSAGES = "digest binary, row_key long, start int, n_windows int"
 
 
 def smallest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
@@ -41,14 +43,8 @@ def smallest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
     return best
 
 
-def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    offsets = np.zeros(len(sizes) + 1, np.int32)
-    np.cumsum(sizes, out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-
-
 def text_paths(batches: Iterator[pa.RecordBatch], window: int, k: int) -> Iterator[pa.RecordBatch]:
-    """Paths of the texts in each slice; equal paths are merged with their coordinates."""
+    """The paths of each text, with the word they start at and their number of windows."""
     for part in text_slices(batches):
         words = words_of(part.column("text"))
         starts = window_starts(words, window)
@@ -57,48 +53,56 @@ def text_paths(batches: Iterator[pa.RecordBatch], window: int, k: int) -> Iterat
         hashes = words.hashes()
         grams = window_hashes(hashes, k)
         anchors = smallest_in_reach(grams, window - k + 1)[starts]
-        edges = range_hashes(hashes, starts, starts + window)
         head = np.flatnonzero(np.diff(anchors, prepend=-1))
         tail = np.append(head[1:], len(starts))
-        paths = range_hashes(edges, head, tail)
-        _, first, same = np.unique(paths, return_index=True, return_inverse=True)
-        together = np.argsort(same, kind="stable")
+        paths = range_hashes(hashes, starts[head], starts[tail - 1] + window)
         text_of = words.text_of[starts[head]]
-        keys = part.column("row_key").to_numpy()[text_of]
-        places = (starts[head] - words.first[text_of]).astype(np.int32)
-        length = (tail - head)[first]
-        codes = np.repeat(head[first] - np.cumsum(length) + length, length) + np.arange(length.sum())
-        n = np.bincount(same, minlength=len(first))
         yield pa.RecordBatch.from_arrays([
-            pa.array(grams[anchors[head[first]]].view(np.int64)),
-            pa.array(paths[first].view(np.int64)),
-            pa.array(n.astype(np.int32)),
-            _lists(length, (mix(edges[codes]) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-            _lists(n, keys[together]),
-            _lists(n, places[together]),
-        ], ["node", "path", "n", "edges", "row_keys", "starts"])
+            pa.array(grams[anchors[head]].view(np.int64)),
+            pa.array(paths.view(np.int64)),
+            part.column("row_key").take(pa.array(text_of)),
+            pa.array((starts[head] - words.first[text_of]).astype(np.int32)),
+            pa.array((tail - head).astype(np.int32)),
+        ], ["node", "path", "row_key", "start", "n_windows"])
 
 
-def repeated_edges(texts: DataFrame, window: int, k: int) -> DataFrame:
-    """(row_key, start, n_edges): runs of windows that also start anywhere else."""
+def _passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Digests of the words at the coordinates in ``spans``; a span that differs gives each window."""
+    for part in text_slices(batches):
+        digests, keys, starts, sizes = [], [], [], []
+        for text, key, spans in zip(part.column("text").cast(pa.binary()), part.column("row_key").to_pylist(),
+                                    part.column("spans"), strict=True):
+            words = text.as_py().split()  # bytes split at the separators of words.py
+            bounds = np.cumsum([0, *(len(x) + 1 for x in words)]).tolist()
+            line = b" ".join(words)
+            start, size, differs = (spans.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+            times = np.where(differs, size, 1)
+            first = np.repeat(start - np.cumsum(times) + times, times) + np.arange(times.sum())
+            size = np.repeat(np.where(differs, 1, size), times)
+            digests += [blake2b(line[bounds[a]:bounds[b] - 1], digest_size=16).digest()
+                        for a, b in zip(first.tolist(), (first + size + window - 1).tolist(), strict=True)]
+            keys.append(np.full(len(first), key, np.int64))
+            starts.append(first)
+            sizes.append(size)
+        if digests:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(digests, pa.binary()), pa.array(np.concatenate(keys)),
+                 pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(sizes).astype(np.int32))],
+                ["digest", "row_key", "start", "n_windows"])
+
+
+def repeated_windows(texts: DataFrame, window: int, k: int) -> DataFrame:
+    """(row_key, start, n_windows): runs of windows whose words also stand anywhere else."""
     node = Window.partitionBy("node")
-    paths = (texts.select("row_key", "text")
-             .mapInArrow(lambda batches: text_paths(batches, window, k), PATHS)
-             .withColumn("at_node", F.sum("n").over(node))
-             .filter("at_node > 1")
-             .withColumn("alike", F.sum("n").over(Window.partitionBy("node", "path")))
-             .withColumn("rarest", F.min("alike").over(node)))
-    whole = paths.filter("alike > 1").select(
-        F.explode(F.arrays_zip("row_keys", "starts")).alias("at"), F.size("edges").alias("n_edges"))
-    single = (paths.filter("rarest = 1")
-              .select("node", "n", "alike", "row_keys", "starts", F.posexplode("edges").alias("i", "edge"))
-              .withColumn("found", F.sum("n").over(Window.partitionBy("node", "edge")))
-              .filter("alike = 1 and found > 1")
-              .select(F.struct(F.col("row_keys")[0].alias("row_keys"),
-                               (F.col("starts")[0] + F.col("i")).alias("starts")).alias("at"),
-                      F.lit(1).alias("n_edges")))
-    return whole.union(single).select(
-        F.col("at.row_keys").alias("row_key"), F.col("at.starts").alias("start"), "n_edges")
+    paths = texts.select("row_key", "text").mapInArrow(lambda batches: text_paths(batches, window, k), PATHS)
+    spans = (paths.withColumn("n", F.count("*").over(node))
+             .withColumn("differs", F.min("path").over(node) != F.max("path").over(node))
+             .filter("n > 1").groupBy("row_key")
+             .agg(F.collect_set(F.struct("start", "n_windows", "differs")).alias("spans")))
+    passages = stored(texts.join(spans, "row_key").mapInArrow(lambda batches: _passages(batches, window), PASSAGES),
+                      "passages")
+    repeated = passages.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
+    return passages.join(repeated, "digest").select("row_key", "start", "n_windows")
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -110,7 +114,7 @@ def _without_spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
             removed = 0
             if found.is_valid and len(found):
                 start = found.values.field("start").to_numpy()
-                end = start + found.values.field("n_edges").to_numpy() + window - 1
+                end = start + found.values.field("n_windows").to_numpy() + window - 1
                 depth = np.bincount(start, minlength=len(words) + 1)
                 depth -= np.bincount(end, minlength=len(words) + 1)
                 keep = np.cumsum(depth[:-1]) == 0
@@ -139,8 +143,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, k: int = 16) ->
     does not change the result.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    spans = (repeated_edges(texts, window, k).groupBy("row_key")
-             .agg(F.collect_set(F.struct("start", "n_edges")).alias("spans")))
+    spans = (repeated_windows(texts, window, k).groupBy("row_key")
+             .agg(F.collect_set(F.struct("start", "n_windows")).alias("spans")))
     return (texts.join(spans, "row_key", "left").select("doc_id", "text", "spans")
             .mapInArrow(lambda batches: _without_spans(batches, window),
                         "doc_id long, text string, n_words long, n_removed long"))

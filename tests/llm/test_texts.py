@@ -3,12 +3,15 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyspark.llm import languages, line_quality, mixing, near_texts, personal_data, repeats
 from tallyspark.llm.chain_crf import ChainCRF
+from tallyspark.llm.words import window_hashes, words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, spans string"
@@ -47,6 +50,19 @@ def test_repeated_passages_match_brute_force(spark, docs):
     assert repeats.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_different_words_around_a_common_phrase_stay(spark):
+    # 400,000 different windows of made-up words share the k-mer with the smallest hash.
+    draw = np.random.default_rng(4)
+    names = np.array(["".join(x) for x in product("abcdefgh", repeat=4)])
+    phrases = names[draw.integers(0, len(names), (20_000, 16))]
+    hashes = window_hashes(words_of(pa.array([" ".join(phrases.ravel())])).hashes(), 16)[::16]
+    phrase = phrases[hashes.argmin()].tolist()
+    around = names[draw.integers(0, len(names), (20_000, 38))].tolist()
+    rows = [(i, " ".join(x[:19] + phrase + x[19:])) for i, x in enumerate(around)]
+    found = repeats.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.filter("n_removed > 0").count() == 0
+
+
 def test_near_duplicates_match_brute_force(docs):
     sets = [{*zip(*(w[i:] for i in range(5)), strict=False)} or {*[tuple(w)][:len(w)]}
             for w in (WORD.findall(t or "") for t in texts())]
