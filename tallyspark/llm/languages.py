@@ -155,7 +155,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 800) -> Langua
             rows = (of == a) | (of == b)
             pairs.append((a, b))
             weights.append(train_svm(x[rows], of[rows] == a))
-    return LanguageModel(families, pairs, np.array(weights).reshape(len(pairs), -1))
+    return LanguageModel(families, pairs, np.array(weights).reshape(len(pairs), 1 << BUCKET_BITS))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

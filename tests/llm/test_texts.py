@@ -135,6 +135,12 @@ def test_languages_are_told_apart(spark, docs):
     assert {r.lang_pred for r in languages.identify_languages(docs, none).collect()} == {"und"}
 
 
+def test_labels_of_one_language_or_without_letters(docs):
+    one = languages.identify_languages(docs, languages.train_language_model(docs.filter("lang = 'en'")))
+    assert {r.lang_pred for r in one.filter("text rlike '[a-z]'").collect()} == {"en"}
+    assert languages.train_language_model(docs.filter("doc_id = 1")).families == {}
+
+
 # Addresses and numbers below are made up.
 PHRASES = ["mail a.b@mail1.example.com now", "ip 10.2.3.4 and 300.1.1.1", "card 4111 1111 1111 1111 x",
            "call +1 (825) 555-4756", "version 1.2.3 of 2024-01-05", None, "", "no data"]
