@@ -19,8 +19,14 @@ from tallyspark.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a language; fill in a missing ``lang``."""
-    found = identify_languages(docs, train_language_model(docs)).filter(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents without any text in a language; fill in a missing ``lang``.
+
+    Where no document tells its language, all texts with a letter stay as they are.
+    """
+    model = train_language_model(docs.filter(F.col("lang") != UNDETERMINED))
+    if not model.families:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model).filter(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

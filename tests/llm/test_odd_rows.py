@@ -60,6 +60,14 @@ def test_pages_without_an_id_are_stored(spark):
     assert warc.archive_and_read(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_documents_without_known_languages_stay(spark, docs, lang):
+    unlabelled = docs.withColumn("lang", F.lit(lang).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 1, 2, 5, None]
+    assert kept.columns == docs.columns
+
+
 def test_stages_take_any_rows(spark, docs):
     ids = {name: sorted((r.doc_id for r in stage(spark, docs, "").collect()), key=str)
            for name, stage in corpus_pipeline.STAGES}
