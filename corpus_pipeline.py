@@ -33,10 +33,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest doc_id.
 
-    Of rows that repeat, one stays.  Documents without an id stay.
+    Of rows that repeat, one stays.  A document without an id stays if no other of its group has one.
     """
-    others = near_duplicate_texts(docs).filter("not kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    linked = stored(near_duplicate_texts(docs.select(key.alias("doc_id"), "text")).filter("n_links > 0")
+                    .select(F.col("doc_id").alias("linked_key"), "component_id"), "linked")
+    named = docs.select(key.alias("linked_key"), "doc_id").join(linked, "linked_key")
+    first = named.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "linked_key"))["linked_key"].alias("linked_key"))
+    others = linked.join(first, "linked_key", "left_anti").select("linked_key")
+    return docs.join(others, key == others["linked_key"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,12 +55,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop whole documents so that sources have their target weights.
 
-    Rows of one doc_id, or without any, share alike.  Documents without words go.
+    Rows of equal doc_id, text and source share alike.  Documents without words go.
     """
+    key = F.xxhash64("doc_id", "text", "source")
     times = F.round(F.sum("taken") / F.sum("size")).cast("int")
-    copies = (mix_sources(docs, SOURCE_WEIGHTS).filter("size > 0").groupBy("doc_id").agg(times.alias("times"))
+    copies = (mix_sources(docs.select(key.alias("doc_id"), "text", "source"), SOURCE_WEIGHTS).filter("size > 0").groupBy("doc_id").agg(times.alias("times"))
               .select(F.col("doc_id").alias("taken_id"), F.explode(F.array_repeat(F.lit(0), F.col("times")))))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"])).select(docs["*"])
+    return docs.join(copies, key == copies["taken_id"]).select(docs["*"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

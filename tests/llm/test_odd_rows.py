@@ -68,11 +68,25 @@ def test_documents_without_known_languages_stay(spark, docs, lang):
     assert kept.columns == docs.columns
 
 
+def test_rows_of_one_id_are_told_apart(spark):
+    # Made-up documents: id 7 names a copy of document 6 and a text of its own.
+    rows = [(7, PROSE), (7, "a text of its own"), (6, PROSE + " x"), (None, PROSE + " y")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {tuple(r) for r in kept.collect()} == {rows[1], rows[2]}
+
+
+def test_documents_without_an_id_are_mixed(spark):
+    rows = [(None, f"{i} {PROSE}", "abc"[i % 3]) for i in range(1200)]
+    mixed = corpus_pipeline.mix_by_source(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    n = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert all(abs(n[s] - target) < 15 for s, target in {"a": 750, "b": 300, "c": 150}.items())
+
+
 def test_stages_take_any_rows(spark, docs):
     ids = {name: sorted((r.doc_id for r in stage(spark, docs, "").collect()), key=str)
            for name, stage in corpus_pipeline.STAGES}
     assert ids["language identification"] == [1, 1, 2, 5, None]
-    assert ids["near-duplicate removal"] == [1, 3, 4, 5, None, None]
+    assert ids["near-duplicate removal"] == [1, 3, 4, 5, None]
     assert len(ids["personal data"]) == len(ids["packing"]) == len(ROWS)
     assert {*ids["source mixing"]} <= {1, 2, 5, None}
     for _, stage in corpus_pipeline.STAGES:
