@@ -22,7 +22,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.storage import stored
@@ -93,15 +93,18 @@ def _passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
 
 def repeated_windows(texts: DataFrame, window: int, k: int) -> DataFrame:
     """(row_key, start, n_windows): runs of windows whose words also stand anywhere else."""
-    node = Window.partitionBy("node")
-    paths = texts.select("row_key", "text").mapInArrow(lambda batches: text_paths(batches, window, k), PATHS)
-    spans = (paths.withColumn("n", F.count("*").over(node))
-             .withColumn("differs", F.min("path").over(node) != F.max("path").over(node))
-             .filter("n > 1").groupBy("row_key")
+    paths = stored(texts.select("row_key", "text").mapInArrow(lambda batches: text_paths(batches, window, k), PATHS),
+                   "paths")
+    # Stored, so that the join reads both sides from a shuffle and can split a frequent node.
+    shared = stored(paths.groupBy("node").agg(F.count("*").alias("n"),
+                                              (F.min("path") != F.max("path")).alias("differs"))
+                    .filter("n > 1").select("node", "differs"), "nodes")
+    spans = (paths.join(shared, "node").groupBy("row_key")
              .agg(F.collect_set(F.struct("start", "n_windows", "differs")).alias("spans")))
     passages = stored(texts.join(spans, "row_key").mapInArrow(lambda batches: _passages(batches, window), PASSAGES),
                       "passages")
-    repeated = passages.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
+    repeated = stored(passages.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest"),
+                      "repeated")
     return passages.join(repeated, "digest").select("row_key", "start", "n_windows")
 
 
