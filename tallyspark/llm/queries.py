@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import chat_format, languages, line_quality, mixing, near_texts, near_vectors
-from tallyspark.llm import packing, personal_data, repeats, warc
+from tallyspark.llm import chat_format, contamination, languages, line_quality, mixing, near_texts
+from tallyspark.llm import near_vectors, packing, personal_data, repeats, warc
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -109,3 +109,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.when(revisit, F.substring_index(F.col("headers")["WARC-Payload-Digest"], ":", -1))
         .otherwise(F.sha2("payload", 256)).alias("payload_digest"),
         "record_type", F.when(revisit, page("WARC-Refers-To")).alias("refers_to"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, and of which items?"""
+    found = contamination.find_benchmark_passages(
+        read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
