@@ -131,8 +131,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = words.join(items.toDF("item_doc", "item_text", "item_ids"), F.col("doc_id").eqNullSafe(F.col("item_doc"))
                        & (F.col("text_hash") == F.col("item_text"))).select(
         F.col("doc_id").alias("hit_doc"), F.col("text_hash").alias("hit_text"), "n_hit", "item_ids")
-    same = docs["doc_id"].eqNullSafe(found["hit_doc"]) & (F.xxhash64(docs["text"]) == found["hit_text"])
-    return docs.join(found, same, "left").select(
-        "doc_id", "text", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
-        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    counted = docs.select("*", F.xxhash64("text").alias("text_hash"), F.coalesce(
+        F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    same = F.col("doc_id").eqNullSafe(F.col("hit_doc")) & (F.col("text_hash") == F.col("hit_text"))
+    return counted.join(found, same, "left").select(
+        "doc_id", "text", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
