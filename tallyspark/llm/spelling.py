@@ -27,8 +27,8 @@ WORD = re.compile("[A-Za-zÀ-ÿ]+")
 #: Letters a to z have a count of their own; all others share the remaining ones.
 AXES = 32
 SAMPLE_WORDS = 50_000
-CELL_WORDS = 50_000
-LEAF_WORDS = 48
+CELL_WORDS = 20_000
+LEAF_WORDS = 96
 SLICE_QUERIES = 1 << 14
 
 
@@ -126,6 +126,16 @@ def one_edit_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return _leading(short == long[:, :-1]) + _leading((short == long[:, 1:])[:, ::-1]) >= short.shape[1]
 
 
+def _close(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows whose squared distance is at most ``radius``.
+
+    One edit changes up to ``radius`` counts by one, so the square is as good a bound as the sum.
+    """
+    a, b = a.astype(np.float32), b.astype(np.float32)
+    close = a @ b.T >= ((a * a).sum(1)[:, None] + ((b * b).sum(1) - radius)) / 2
+    return np.divmod(np.flatnonzero(close), len(b))
+
+
 def _near_in_cell(own: pa.Table, visitors: pa.Table) -> pa.RecordBatch:
     """For each visitor, how many words of the cell are near, and the most frequent of these."""
     own = own.combine_chunks().sort_by([("n", "descending"), ("word", "ascending")])
@@ -145,8 +155,7 @@ def _near_in_cell(own: pa.Table, visitors: pa.Table) -> pa.RecordBatch:
                 part = query_counts[begin:begin + SLICE_QUERIES]
                 for leaf, found in tree.search(part, radius):
                     points = tree.leaves[leaf]
-                    distance = np.abs(part[found][:, None] - counts[points]).sum(2, dtype=np.int16)
-                    query, point = np.nonzero(distance <= radius)
+                    query, point = _close(part[found], counts[points], radius)
                     query, point = found[query] + begin, points[point]
                     near = one_edit_apart(query_codes[query], codes[point])
                     np.add.at(n_near, rows[query[near]], 1)
