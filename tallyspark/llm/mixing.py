@@ -49,8 +49,8 @@ def apportion(votes: Sequence[float], seats: int) -> list[int]:
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         counts = words_of(part.column("text")).counts.astype(np.int64)
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("source"), pa.array(counts)],
-                                         ["doc_id", "source", "size"])
+        yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "source", "row_key")), pa.array(counts)],
+                                         ["doc_id", "source", "row_key", "size"])
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], most: float = 3.0, block_words: int = 32,
@@ -67,12 +67,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], most: float = 3.0, bl
     Targets become blocks of ``block_words`` by Sainte-Laguë: first for each source, then
     for each of its shards of about ``shard_documents`` documents.  A shard lays its
     documents out in an order seeded by ``seed`` and takes its quota of blocks from the
-    start, round after round.  A null or empty text has size 0 and is never taken.
+    start, round after round.  A null or empty text has size 0 and is never taken.  The result
+    does not depend on the order of the rows, also where ids are missing or repeated.
 
     The driver sees one row per source.
     """
-    sized = stored(docs.select("doc_id", "source", "text").mapInArrow(
-        _sizes, "doc_id long, source string, size long"), "sizes")
+    keyed = docs.select("doc_id", "source", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    sized = stored(keyed.mapInArrow(_sizes, "doc_id long, source string, row_key long, size long"), "sizes")
     sources = [tuple(r) for r in sized.groupBy("source").agg(F.sum("size"), F.count("*")).collect()]
     sources.sort(key=lambda r: (r[0] is None, r[0] or ""))
     totals = [r[1] for r in sources]
@@ -83,7 +84,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], most: float = 3.0, bl
          for (name, size, n), target, quota in zip(sources, targets, quotas, strict=True)],
         "name string, source_size long, target double, source_quota long, shards long")
     placed = stored(sized.join(plan, sized["source"].eqNullSafe(plan["name"]), "left").drop("name").withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), "shards")), "placed")
+        "shard", F.pmod(F.xxhash64("row_key", F.lit(seed)), "shards")), "placed")
 
     of_source = Window.partitionBy("source")
     shards = (placed.groupBy("source", "shard").agg(
@@ -99,14 +100,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], most: float = 3.0, bl
             F.col("seats") == 0, F.col("votes") / (2 * F.col("seats") - 1), "shard")))
         .withColumn("seats", F.col("seats") + F.when(F.col("more") <= F.col("left"), 1)
                     .when(F.col("less") <= -F.col("left"), -1).otherwise(0))
-        .withColumn("blocks", F.ceil(F.col("shard_size") / block_words))
-        .withColumn("seats", F.greatest(F.lit(0), F.least("seats", F.floor(F.col("blocks") * most))))
-        .select(F.col("source").alias("name"), F.col("shard").alias("number"), "seats", "blocks"))
-    line = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
+        .withColumn("words", F.least(F.greatest(F.col("seats"), F.lit(0)) * block_words,
+                                     F.floor(F.col("shard_size") * most)))
+        .select(F.col("source").alias("name"), F.col("shard").alias("number"), "words", "shard_size"))
+    line = Window.partitionBy("source", "shard").orderBy(F.xxhash64("row_key", F.lit(seed + 1)), "row_key", "size")
     laid = placed.withColumn("start", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0))
                              - F.col("size"))
-    rest = F.col("seats") % F.col("blocks") * block_words - F.col("start")
-    taken = (F.floor(F.col("seats") / F.col("blocks")) * F.col("size")
+    rest = F.col("words") % F.col("shard_size") - F.col("start")
+    taken = (F.floor(F.col("words") / F.col("shard_size")) * F.col("size")
              + F.greatest(F.lit(0), F.least(rest, F.col("size"))))
     return (laid.join(shards, laid["source"].eqNullSafe(shards["name"]) & (laid["shard"] == shards["number"]), "left")
             .select("doc_id", "source", "size", "source_size", "target",

@@ -165,3 +165,16 @@ def test_patterns_match_plain_expressions():
         wanted = [(k, *m.span()) for k, p in plain.items() for m in re.finditer(p, text)
                   if k == "email" or all(int(x) < 256 for x in m[0].split("."))]
         assert [x for x in personal_data.pattern_spans(text) if x[0] in plain] == wanted
+
+
+def test_small_sources_and_rows_without_an_id_meet_their_targets(spark):
+    # Made-up sizes: two sources far smaller than the share they are to have.
+    rows = [(1, "w " * 40, "a"), (2, "w " * 33, "b")] + [(None, f"{i} " + "w " * (i % 50), "c") for i in range(3000)]
+    schema = "doc_id long, text string, source string"
+    first, again = ([tuple(r) for r in mixing.mix_sources(spark.createDataFrame(x, schema).repartition(n), (5, 2, 1))
+                     .collect()] for x, n in ((rows, 1), (rows[::-1], 7)))
+    assert Counter(first) == Counter(again)
+    for name in "abc":
+        own = [r for r in first if r[1] == name]
+        assert abs(sum(r[5] for r in own) - own[0][4]) <= 32
+        assert all(r[5] <= 3 * r[2] for r in own)
