@@ -42,7 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     first = named.groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "linked_key"))["linked_key"].alias("linked_key"))
     others = linked.join(first, "linked_key", "left_anti").select("linked_key")
-    return docs.join(others, key == others["linked_key"], "left_anti").dropDuplicates(["doc_id", "text"])
+    kept = docs.join(others, key == others["linked_key"], "left_anti")
+    return kept.withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"]).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
