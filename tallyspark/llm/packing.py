@@ -126,16 +126,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
         Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
     columns = [c for c in pieces.columns if c not in ("part", "number")]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        length, rank = length.to_numpy(), rank.to_numpy()
         keys = (places[:, 0] << 48) + places[:, 1]
-        for batch in batches:
-            length, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
-            _, first, per_window, sequence, offset = places[np.searchsorted(keys, (length << 48) + rank, "right") - 1].T
-            turn, slot = np.divmod(rank - first, per_window)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.array(sequence + turn), pa.array(offset + slot * length)],
-                [*columns, "sequence_id", "offset"])
+        _, first, per_window, sequence, offset = places[np.searchsorted(keys, (length << 48) + rank, "right") - 1].T
+        turn, slot = np.divmod(rank - first, per_window)
+        return pa.StructArray.from_arrays([pa.array(sequence + turn), pa.array(offset + slot * length)],
+                                          ["sequence_id", "offset"])
 
     return (pieces.join(before, ["part", "length"])
-            .select(*columns, (F.col("number") + F.col("before")).alias("rank"))
-            .mapInArrow(place, schema.replace(", part int, number long", "") + ", sequence_id long, offset long"))
+            .select(*columns, place("length", F.col("number") + F.col("before")).alias("place"))
+            .select(*columns, "place.*"))

@@ -10,7 +10,7 @@ from functools import lru_cache
 # white space goes on both before and after a space, the tokenizer may join it all.
 _BREAK = re.compile(r"(?<!\s) | (?=\S)")
 _JOINED = re.compile(r"\s (?!\S)")
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 # How byte-level BPE splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
