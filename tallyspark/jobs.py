@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.plans import analytics, catalog, merges, quality
+from tallyspark.plans import analytics, catalog, customers, forecast, history, merges, quality, quarantine
 from tallyspark.plans.models import BUILD_ORDER, RAW_TABLES, Models
 from tallyspark.plans.refresh import refresh_warehouse
 from tallyspark.plans.warehouse import Warehouse
@@ -23,6 +24,11 @@ from tallyspark.streaming.files import run_sales_file_stream
 from tallyspark.streaming.sales import SalesLines, read_raw_sales_stream, run_sales_stream
 
 
+def over_folder(build: Callable[[Models], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A job that builds its result from the raw tables of a folder."""
+    return lambda spark, data_dir: build(Models.from_folder(spark, data_dir))
+
+
 def models(spark: SparkSession, data_dir: str) -> Models:
     return Models.from_folder(spark, data_dir)
 
@@ -267,6 +273,25 @@ def approx_net_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return analytics.approx_net_amount_quantiles(models(spark, data_dir))
 
 
+products_bought_together = over_folder(customers.products_bought_together)
+customer_cohort_retention = over_folder(customers.customer_cohort_retention)
+sales_outside_territory = over_folder(customers.sales_outside_territory)
+return_claim_check = over_folder(customers.return_claim_check)
+volume_and_new_customer_targets = over_folder(customers.volume_and_new_customer_targets)
+product_demand_forecast = over_folder(forecast.product_demand_forecast)
+
+
+def distributor_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distributors as a true type-2 dimension, overwritten on each run."""
+    history_table = history.distributor_history(models(spark, data_dir))
+    return warehouse_for(spark, data_dir).overwrite(history_table, "dwh", "distributor_history")
+
+
+def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fault of the raw tables; silver is built from the rows without any."""
+    return quarantine.build_silver_with_quarantine(models(spark, data_dir), warehouse_for(spark, data_dir, "quarantine"))
+
+
 # Ingestion from the file drop.
 
 def ingestor(spark: SparkSession, data_dir: str, job: str, batch_id: str | None = None,

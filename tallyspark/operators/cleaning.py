@@ -10,7 +10,10 @@ from pyspark.sql import types as T
 
 from tallyspark.sources.specs import DATE, DEC, DECIMAL, INT, STRING
 
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Whole values of the typed columns; spaces may surround them.
+_SHAPES = {DATE: r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2} *$", INT: r"^ *[+-]?[0-9]+ *$",
+           DEC: r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$"}
+_TARGETS = {DATE: T.DateType(), INT: T.IntegerType(), DEC: DECIMAL}
 
 
 def is_filled(col: Column) -> Column:
@@ -46,11 +49,11 @@ def strict_cast(raw: Column, kind: str, name: str) -> Column:
     """
     if kind == STRING:
         return raw
-    target = {DATE: T.DateType(), INT: T.IntegerType(), DEC: DECIMAL}[kind]
+    target = _TARGETS[kind]
     parsed = raw.try_cast(target)
     bad = parsed.isNull()
     if kind == DATE:
-        bad = bad | ~raw.rlike(_DATE_SHAPE)
+        bad = bad | ~raw.rlike(_SHAPES[DATE])
     return (F.when(~is_filled(raw), F.lit(None).cast(target))
             .when(bad, _fail(name, raw, kind).cast(target))
             .otherwise(parsed))
@@ -76,6 +79,26 @@ def cast_columns(df: DataFrame, types: Sequence[tuple[str, str]],
     return df.select(*out)
 
 
+def is_malformed(raw: Column, kind: str) -> Column:
+    """True for filled text that is no value of its column's type; never for text columns."""
+    if kind == STRING:
+        return F.lit(False)
+    return is_filled(raw) & (raw.try_cast(_TARGETS[kind]).isNull() | ~raw.rlike(_SHAPES[kind]))
+
+
+def column_faults(columns: Sequence[tuple[str, str]], required: Iterable[str]) -> Column:
+    """The faults of a raw row: an array of (column_name, reason, value)."""
+    kinds, required = dict(columns), set(required)
+
+    def fault(name: str, reason: str, holds: Column) -> Column:
+        return F.when(holds, F.struct(F.lit(name).alias("column_name"), F.lit(reason).alias("reason"),
+                                      F.col(name).alias("value")))
+
+    found = [fault(name, "missing", ~is_filled(F.col(name))) for name in kinds if name in required]
+    found += [fault(name, "malformed", is_malformed(F.col(name), kind)) for name, kind in columns if kind != STRING]
+    return F.filter(F.array(*found), lambda f: f.isNotNull())
+
+
 def rejected_rows(df: DataFrame, types: Sequence[tuple[str, str]],
                   name: str = "rejected_columns") -> DataFrame:
     """Rows holding text that ``cast_columns`` would reject, for quarantine.
@@ -83,16 +106,7 @@ def rejected_rows(df: DataFrame, types: Sequence[tuple[str, str]],
     The strict casts fail the whole job on such a value; this lists the
     offending rows instead, with the names of the columns that failed.
     """
-    checks = []
-    for col_name, kind in types:
-        if kind == STRING:
-            continue
-        raw = F.col(col_name)
-        target = {DATE: T.DateType(), INT: T.IntegerType(), DEC: DECIMAL}[kind]
-        bad = raw.try_cast(target).isNull()
-        if kind == DATE:
-            bad = bad | ~raw.rlike(_DATE_SHAPE)
-        checks.append(F.when(is_filled(raw) & bad, F.lit(col_name)))
+    checks = [F.when(is_malformed(F.col(column), kind), F.lit(column)) for column, kind in types if kind != STRING]
     if not checks:
         return df.limit(0).withColumn(name, F.array().cast("array<string>"))
     failed = F.filter(F.array(*checks), lambda c: c.isNotNull())
