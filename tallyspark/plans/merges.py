@@ -3,8 +3,9 @@
 The rebuilt dimensions renumber their keys on every run.  These are the alternative for
 consumers that store keys.  Each dimension has a stored table of natural keys and their
 numbers that only grows: a run numbers the keys it sees for the first time, after the highest
-number ever given, and leaves the rest alone.  The attributes come from the newest load of each
-natural key, so a load that arrives late neither changes a key nor replaces newer values.
+number ever given, and leaves the rest alone.  A second table stores the newest row of each
+natural key.  New loads are merged into it, so they need not repeat what earlier ones held, and
+a load that arrives late neither changes a key nor replaces newer values.
 """
 
 from __future__ import annotations
@@ -48,10 +49,32 @@ def with_lasting_keys(warehouse: Warehouse, table: str, rows: DataFrame, keys: S
     return rows.join(known, same(known)).select(sk, *[rows[c] for c in rows.columns])
 
 
+def merge_rows(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key among ``rows`` and those stored as ``table``, which it then holds.
+
+    Rows are ordered by load; their other columns tell tied ones apart.  The merge is stored
+    beside the table before it replaces it, and a stopped run is finished by the next one.
+    """
+    merged = f"{table}_merged"
+
+    def publish() -> None:
+        if warehouse.exists("dwh", f"{merged}/_SUCCESS"):
+            warehouse.overwrite(warehouse.read_or_empty("dwh", merged, rows.schema), "dwh", table)
+
+    publish()
+    known = warehouse.read_or_empty("dwh", table, rows.schema)
+    values = [F.col(c).desc_nulls_last() for c in rows.columns if c not in keys]
+    newest = keep_latest(known.unionByName(rows), keys, load_order() + values)
+    newest.write.mode("overwrite").parquet(warehouse.path("dwh", merged))
+    publish()
+    return warehouse.read_or_empty("dwh", table, rows.schema)
+
+
 def merge_customers(warehouse: Warehouse, raw_customers: DataFrame) -> DataFrame:
     """Type-1 customers: the newest values of each, under a lasting ``customer_sk``."""
-    newest = silver.stg_customers(raw_customers).select(*gold.CUSTOMER_COLUMNS)
-    return with_lasting_keys(warehouse, "customer_keys", newest, ["customer_id"], "customer_sk")
+    newest = merge_rows(warehouse, "customer_rows", silver.typed(raw_customers, specs.CUSTOMERS), ["customer_id"])
+    return with_lasting_keys(warehouse, "customer_keys", newest.select(*gold.CUSTOMER_COLUMNS), ["customer_id"],
+                             "customer_sk")
 
 
 def merge_employees(warehouse: Warehouse, raw_employees: DataFrame) -> DataFrame:
@@ -61,8 +84,7 @@ def merge_employees(warehouse: Warehouse, raw_employees: DataFrame) -> DataFrame
     """
     typed = silver.typed(raw_employees, specs.EMPLOYEES)
     identity = ["employee_id", "version"]
-    rest = [F.col(c).desc_nulls_last() for c in specs.EMPLOYEES.names if c not in identity]
-    versions = scd2_from_versions(keep_latest(typed, identity, load_order() + rest),
+    versions = scd2_from_versions(merge_rows(warehouse, "employee_rows", typed, identity),
                                   key="employee_id", start="effective_date", end="resign_date",
                                   order_by=gold.employee_version_order(), sk="_position")
     columns = [*gold.EMPLOYEE_COLUMNS, "effective_from", "effective_to", "is_current"]

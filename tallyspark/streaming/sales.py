@@ -47,6 +47,8 @@ class SalesLines:
         arrived = silver.typed(raw, specs.SALES).select(
             *COLUMNS, "_batch_id", F.pmod(F.xxhash64("order_id"), F.lit(self.folders)).cast("int").alias("folder"))
         touched = [r.folder for r in arrived.select("folder").distinct().collect()]
+        if not touched:
+            return
         known = (Warehouse(raw.sparkSession, self.warehouse.root)
                  .read_or_empty("staging", LINES, arrived.schema).filter(F.col("folder").isin(touched)))
         values = [F.col(c).desc_nulls_last() for c in specs.SALES.names if c not in specs.SALES.dedup_key]
@@ -72,11 +74,14 @@ class SalesLines:
 
     def silver(self) -> DataFrame:
         """The newest load of each line."""
-        return self.warehouse.read("staging", LINES).select(*COLUMNS)
+        raw = self.warehouse.spark.createDataFrame([], specs.SALES.raw_schema())
+        schema = silver.typed(raw, specs.SALES).select(*COLUMNS).schema
+        return self.warehouse.read_or_empty("staging", LINES, schema).select(*COLUMNS)
 
     def monthly_actuals(self) -> DataFrame:
         """Net sales per employee and month over the stored lines."""
-        return (self.warehouse.read("staging", TOTALS).filter("employee_id IS NOT NULL").groupBy(*MONTH)
+        schema = "employee_id string, year int, month int, actual_sales decimal(30,4)"
+        return (self.warehouse.read_or_empty("staging", TOTALS, schema).filter("employee_id IS NOT NULL").groupBy(*MONTH)
                 .agg(F.sum("actual_sales").cast(T.DecimalType(30, 4)).alias("actual_sales")))
 
 

@@ -128,8 +128,44 @@ def test_late_load_changes_no_customer_key_and_no_newer_value(spark):
     assert merged() == {}
     assert merged(*first) == {"C1": (1, "one"), "C5": (2, "five")}
     assert merged(*first, *late) == {"C0": (3, "zero"), "C1": (1, "one"), "C5": (2, "five")}
-    assert merged(*late) == {"C0": (3, "zero"), "C5": (2, "old five")}
-    assert merged(("C9", "nine", 3)) == {"C9": (4, "nine")}
+    # A load adds to what is stored; it need not repeat it.
+    assert merged(*late) == {"C0": (3, "zero"), "C1": (1, "one"), "C5": (2, "five")}
+    assert merged(("C9", "nine", 3), ("C1", "new one", 3)) == {
+        "C0": (3, "zero"), "C1": (1, "new one"), "C5": (2, "five"), "C9": (4, "nine")}
+
+
+def test_customers_survive_a_run_that_stops_while_it_replaces_them(spark):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    merges.merge_customers(warehouse, raw_customers(spark, ("C1", "one", 2)))
+    # As if the run had stopped after the table was taken away: the merge beside it is all that is left.
+    after = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    after.overwrite(warehouse.read("dwh", "customer_rows_merged"), "dwh", "customer_rows_merged")
+    rows = merges.merge_customers(after, raw_customers(spark, ("C2", "two", 3))).collect()
+    assert {r.customer_name for r in rows} == {"one", "two"}
+
+
+def test_employee_versions_arrive_load_by_load(spark):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+
+    def merged(day, version, start):
+        given = {"employee_id": "E1", "version": version, "effective_date": start, "_ingested_at": f"2025-01-0{day}"}
+        raw = spark.range(1).select(*[F.lit(given.get(f.name)).cast(f.dataType).alias(f.name)
+                                      for f in specs.EMPLOYEES.raw_schema()])
+        return {r.version: (r.employee_sk, str(r.effective_to), r.is_current)
+                for r in merges.merge_employees(warehouse, raw).collect()}
+
+    assert merged(1, "v1", "2024-01-01") == {"v1": (1, "None", True)}
+    assert merged(2, "v2", "2024-06-01") == {"v1": (1, "2024-05-31", False), "v2": (2, "None", True)}
+    assert merged(3, "v2", "2024-07-01") == {"v1": (1, "2024-06-30", False), "v2": (2, "None", True)}
+
+
+def test_sales_streams_of_an_empty_table_return_no_rows(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="raw-")
+    spark.read.parquet(f"{sf0001}/sales_transactions.parquet").limit(0).write.parquet(
+        f"{folder}/sales_transactions.parquet")
+    silver = jobs.streaming_sales_upsert(spark, folder)
+    assert silver.count() == 0 and "order_date" in silver.columns
+    assert jobs.streaming_monthly_actuals(spark, folder).count() == 0
 
 
 def test_employee_merge_replaces_resent_versions(spark, sf001):
