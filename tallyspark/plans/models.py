@@ -44,6 +44,11 @@ BUILD_ORDER = (
 
 RAW_TABLES = tuple(BY_TABLE)
 
+# Gold tables with the rows of a silver table.
+SAME_ROWS = {"dim_customers": "stg_customers", "dim_products": "stg_products",
+             "dim_distributors": "stg_distributor_master", "fact_sales": "stg_sales_transactions",
+             "fact_targets": "stg_sales_targets_versioned", "fact_returns": "stg_return_transactions"}
+
 
 class Models:
     """Lazily built, memoized warehouse tables over one set of raw tables."""
@@ -83,16 +88,26 @@ class Models:
         self._tables[name] = df
         self._stored.add(name)
 
+    def is_stored(self, name: str) -> bool:
+        return name in self._stored
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self._build(name)
         return self._tables[name]
 
     def columns(self, name: str, *columns: str) -> DataFrame:
-        """Some columns of a table; a silver table not yet stored reads only them from raw."""
-        if name in silver.BUILDERS and name not in self._stored:
-            spec, _ = silver.BUILDERS[name]
-            if spec.dedup_key:
+        """Some columns of a table; a table not yet stored reads only them from raw.
+
+        Columns that a gold table takes over from silver are read there, so nothing is
+        numbered or flagged for them.
+        """
+        source = SAME_ROWS.get(name, name)
+        if name not in self._stored and source in silver.BUILDERS:
+            spec, _ = silver.BUILDERS[source]
+            if source in self._stored and set(columns) <= set(spec.names):
+                return self[source].select(*columns)
+            if set(columns) <= set(spec.names):
                 return silver.silver_model(self.raw(spec.table), spec, columns).select(*columns)
         return self[name].select(*columns)
 
@@ -127,5 +142,6 @@ class Models:
         if name == "mart_distributor_performance":
             orders = self.columns("stg_distributor_orders", "distributor_id", "gross_amount",
                                   "delivered_amount", "fill_rate_pct", "ontime_delivery")
-            return marts.mart_distributor_performance(orders, self["dim_distributors"])
+            distributors = self.columns("dim_distributors", "distributor_id", "distributor_name", "tier", "channel")
+            return marts.mart_distributor_performance(orders, distributors)
         raise KeyError(f"unknown warehouse table: {name}")

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators.cleaning import is_filled
-from tallyspark.plans.models import BUILD_ORDER, RAW_TABLES, Models
+from tallyspark.operators.joins import lookup_key, point_in_time_join
+from tallyspark.plans.marts import monthly_actuals
+from tallyspark.plans.models import BUILD_ORDER, RAW_TABLES, SAME_ROWS, Models
+from tallyspark.plans.silver import BUILDERS
 from tallyspark.sources.specs import BY_TABLE
 
 NULL_KEYS = (("stg_sales_transactions", "order_id"), ("stg_customers", "customer_id"),
@@ -75,7 +78,7 @@ def duplicate_key_report(m: Models) -> DataFrame:
 def repeated_key_report(m: Models) -> DataFrame:
     frames = []
     for table, key in REPEATED_KEYS:
-        dup = duplicate_keys(m[table], [key])
+        dup = duplicate_keys(counted_rows(m, table, key), [key])
         frames.append(dup.select(F.lit(table).alias("table_name"),
                                  F.col(key).alias("key_value"),
                                  F.col("row_count").cast("long")))
@@ -108,7 +111,13 @@ def orphan_counts(fact: DataFrame, sks: Sequence[str] = ORPHAN_KEYS) -> DataFram
 
 
 def fact_orphan_counts(m: Models) -> DataFrame:
-    return orphan_counts(m["fact_sales"])
+    """Orphans of the fact, or of the lines it is built from: any key that is found will do."""
+    if m.is_stored("fact_sales"):
+        return orphan_counts(m["fact_sales"])
+    lines = m.columns("stg_sales_transactions", "order_id", "product_id", "customer_id", "employee_id", "order_date")
+    for dim, key, sk in (("dim_customers", "customer_id", "customer_sk"), ("dim_products", "product_id", "product_sk")):
+        lines = lookup_key(lines, m.columns(dim, key).withColumn(sk, F.lit(1)), key, sk)
+    return orphan_counts(point_in_time_join(lines, m["dim_employees"], "employee_id", "order_date", ["employee_sk"]))
 
 
 def row_count(df: DataFrame, layer: str, table: str) -> DataFrame:
@@ -116,13 +125,25 @@ def row_count(df: DataFrame, layer: str, table: str) -> DataFrame:
         F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count")
 
 
+def counted_rows(m: Models, name: str, *columns: str) -> DataFrame:
+    """The rows of a table with few columns, built without keys, flags and joins that add no row."""
+    if m.is_stored(name):
+        return m[name]
+    if name == "dim_employees":
+        return m.columns("stg_employees", "employee_id", "effective_date").filter("effective_date IS NOT NULL")
+    if name == "mart_sales_vs_target":
+        return monthly_actuals(m.columns("stg_sales_transactions", "order_date", "employee_id", "net_amount"), "order_date")
+    source = SAME_ROWS.get(name, name)
+    if source in BUILDERS:
+        spec, _ = BUILDERS[source]
+        return m.columns(name, *(columns or spec.dedup_key or spec.required))
+    return m[name]
+
+
 def layer_row_reconciliation(m: Models) -> DataFrame:
     """Row counts of all raw, silver and gold tables side by side, in one job."""
     frames = [row_count(m.raw(t), "raw", t) for t in RAW_TABLES]
-    keys = dict(UNIQUE_KEYS)
-    frames += [row_count(m.columns(name, *keys[name]) if name in keys else m[name], layer, name)
-               for layer, name in BUILD_ORDER]
-    return _union(frames)
+    return _union(frames + [row_count(counted_rows(m, name), layer, name) for layer, name in BUILD_ORDER])
 
 
 def target_coverage_check(m: Models) -> DataFrame:
@@ -163,7 +184,8 @@ def top_groups(df: DataFrame, keys: Sequence[str], k: int = 20,
 
 
 def top_target_version_groups(m: Models) -> DataFrame:
-    return top_groups(m["stg_sales_targets_versioned"], ["employee_id", "year", "month"])
+    keys = ["employee_id", "year", "month"]
+    return top_groups(m.columns("stg_sales_targets_versioned", *keys), keys)
 
 
 def fact_findings(m: Models) -> DataFrame:
@@ -177,7 +199,7 @@ def fact_findings(m: Models) -> DataFrame:
     counts = [finding("orphan", f"fact_sales.{sk}", F.col("orphan_" + sk.removesuffix("_sk") + "s"))
               for sk in ORPHAN_KEYS]
     counts.append(finding("fact_vs_silver", "fact_sales", F.col("fact_rows")))
-    fact = orphan_counts(m["fact_sales"]).select(F.inline(F.array(*counts)))
+    fact = fact_orphan_counts(m).select(F.inline(F.array(*counts)))
     silver = row_count(m.columns("stg_sales_transactions", "order_id"), "dwh", "fact_sales").select(
         F.lit("fact_vs_silver").alias("check_name"), "table_name", (-F.col("row_count")).alias("violations"))
     return (fact.unionByName(silver).groupBy("check_name", "table_name")
