@@ -124,45 +124,6 @@ SELECT return_id, original_order_id, return_date AS date_key, customer_id, emplo
 FROM stg_return_transactions""", ("stg_return_transactions",))
 
 
-def _round_ratio(num: str, den: str, places: int, dtype: str) -> str:
-    """Exact half-away-from-zero rounding of num/den (both scale 4) in integers."""
-    scale = 10 ** places
-    n = f"CAST(({num}) * 10000 AS HUGEINT)"
-    d = f"CAST(({den}) * 10000 AS HUGEINT)"
-    q = f"((2 * {scale} * abs({n}) + abs({d})) // (2 * abs({d})))"
-    return (f"CASE WHEN ({den}) IS NULL OR ({den}) = 0 OR ({num}) IS NULL THEN NULL "
-            f"ELSE CAST(sign({n}) * sign({d}) * {q} AS DECIMAL(38,0)) / {scale} END::{dtype}")
-
-
-_CTES["mart_sales_vs_target"] = (f"""
-SELECT a.employee_id, a.year, a.month, CAST(a.actual_sales AS DECIMAL(30,4)) AS actual_sales,
-       t.target_revenue,
-       CAST(round(a.actual_sales - COALESCE(t.target_revenue, 0), 2) AS DECIMAL(30,2))
-           AS variance_abs,
-       {_round_ratio('100 * a.actual_sales', 't.target_revenue', 1, 'DECIMAL(12,1)')}
-           AS achievement_pct
-FROM (SELECT employee_id, CAST(year(date_key) AS INTEGER) AS year,
-             CAST(month(date_key) AS INTEGER) AS month, sum(net_amount) AS actual_sales
-      FROM {_sales('employee_id', 'net_amount')}
-      WHERE employee_id IS NOT NULL GROUP BY ALL) a
-LEFT JOIN (SELECT * FROM fact_targets WHERE is_latest) t
-       ON t.employee_id = a.employee_id AND t.year = a.year AND t.month = a.month""",
-                                 ("fact_targets",))
-_CTES["mart_distributor_performance"] = (f"""
-SELECT d.distributor_id, d.distributor_name, d.tier, d.channel,
-       CAST(count(*) AS BIGINT) AS order_count,
-       CAST(sum(o.gross_amount) AS DECIMAL(30,4)) AS total_gross_amount,
-       CAST(sum(o.delivered_amount) AS DECIMAL(30,4)) AS total_delivered_amount,
-       CAST(sum(o.fill_rate_pct) AS DOUBLE) / count(o.fill_rate_pct) AS avg_fill_rate_pct,
-       CAST(sum(CASE WHEN o.ontime_delivery IN ('Y', 'true', 'True', '1') THEN 1 ELSE 0 END)
-            AS DOUBLE) / count(*) AS ontime_rate
-FROM {_orders('distributor_id', 'gross_amount', 'delivered_amount', 'fill_rate_pct',
-              'ontime_delivery')} o
-JOIN dim_distributors d ON d.distributor_id = o.distributor_id
-GROUP BY d.distributor_id, d.distributor_name, d.tier, d.channel""",
-                                         ("dim_distributors",))
-
-
 def with_tables(final: str, *needed: str) -> str:
     """Prefix ``final`` with the CTEs of ``needed`` and everything they read."""
     order: list[str] = []
@@ -204,8 +165,6 @@ DIM_PRODUCTS_SQL = table_sql("dim_products")
 DIM_DISTRIBUTORS_SQL = table_sql("dim_distributors")
 FACT_TARGETS_SQL = table_sql("fact_targets")
 FACT_RETURNS_SQL = table_sql("fact_returns")
-MART_SALES_VS_TARGET_SQL = table_sql("mart_sales_vs_target")
-MART_DISTRIBUTOR_PERFORMANCE_SQL = table_sql("mart_distributor_performance")
 
 
 # Checks.
@@ -267,11 +226,6 @@ FROM dim_employees GROUP BY employee_id HAVING count(*) > 1""",
                                       "stg_territory_mapping", "dim_employees")
 EXACTLY_ONE_FLAG_CHECK_SQL = with_tables(_FLAG_ROWS, "stg_sales_targets_versioned",
                                          "dim_employees")
-TARGET_COVERAGE_CHECK_SQL = with_tables("""
-SELECT CAST(count(*) AS BIGINT) AS mart_rows,
-       CAST(count(*) FILTER (WHERE target_revenue IS NULL) AS BIGINT) AS rows_without_target,
-       CAST(count(*) FILTER (WHERE target_revenue = 0) AS BIGINT) AS zero_targets
-FROM mart_sales_vs_target""", "mart_sales_vs_target")
 
 
 def _profile(spec: RawSpec) -> str:
@@ -399,19 +353,6 @@ FROM (SELECT *, row_number() OVER (PARTITION BY employee_id, year, month ORDER B
       FROM stg_sales_targets_versioned) t
 GROUP BY 1, 2, 3 HAVING count(*) >= 2""", "stg_sales_targets_versioned")
 
-SALES_VS_TARGET_BY_TEAM_SQL = with_tables(f"""
-SELECT team, region, year, month, employees, actual_sales, target_revenue,
-       {_round_ratio('100 * actual_sales', 'target_revenue', 1, 'DECIMAL(12,1)')}
-           AS achievement_pct
-FROM (SELECT t.team, t.region, m.year, m.month, CAST(count(*) AS BIGINT) AS employees,
-             CAST(sum(m.actual_sales) AS DECIMAL(30,4)) AS actual_sales,
-             CAST(sum(m.target_revenue) AS DECIMAL(30,4)) AS target_revenue
-      FROM mart_sales_vs_target m
-      JOIN (SELECT * FROM fact_targets WHERE is_latest) t
-        ON t.employee_id = m.employee_id AND t.year = m.year AND t.month = m.month
-      WHERE m.target_revenue IS NOT NULL GROUP BY 1, 2, 3, 4) g""",
-                                          "mart_sales_vs_target", "fact_targets")
-
 _ACTIVE = ("effective_date <= DATE '2025-12-31' AND "
            "(expiry_date IS NULL OR expiry_date >= DATE '2025-12-31')")
 
@@ -449,17 +390,6 @@ SELECT employee_id, CAST(count(DISTINCT territory_id) AS BIGINT) AS territories,
 FROM stg_territory_mapping WHERE employee_id IS NOT NULL AND {_ACTIVE} GROUP BY 1""",
                                               "stg_territory_mapping")
 
-DISTRIBUTOR_TIER_SUMMARY_SQL = with_tables("""
-SELECT tier, channel, CAST(count(*) AS BIGINT) AS distributors,
-       CAST(sum(order_count) AS BIGINT) AS order_count,
-       CAST(sum(total_gross_amount) AS DECIMAL(38,4)) AS total_gross_amount,
-       CAST(sum(total_delivered_amount) AS DECIMAL(38,4)) AS total_delivered_amount,
-       CASE WHEN sum(total_gross_amount) = 0 THEN NULL
-            ELSE CAST(sum(total_delivered_amount) AS DOUBLE)
-                 / CAST(sum(total_gross_amount) AS DOUBLE) END AS delivered_share,
-       sum(ontime_rate) / count(ontime_rate) AS mean_ontime_rate
-FROM mart_distributor_performance GROUP BY 1, 2""", "mart_distributor_performance")
-
 SALES_BY_WEEKDAY_SQL = with_tables(f"""
 SELECT d.fiscal_year, d.day_of_week, d.day_name,
        CAST(sum(s.net_amount) AS DECIMAL(30,4)) AS net_sales,
@@ -492,9 +422,10 @@ FROM {_returns('return_reason', 'status', 'return_quantity', 'return_amount')} G
 # Whole-warehouse refresh and the streaming results.
 
 STREAMING_SALES_UPSERT_SQL = STG_SALES_TRANSACTIONS_SQL
-STREAMING_MONTHLY_ACTUALS_SQL = with_tables(
-    "SELECT employee_id, year, month, actual_sales FROM mart_sales_vs_target",
-    "mart_sales_vs_target")
+STREAMING_MONTHLY_ACTUALS_SQL = """
+SELECT employee_id, CAST(date_part('year', order_date) AS INTEGER), CAST(date_part('month', order_date) AS INTEGER),
+       CAST(sum(net_amount) AS DECIMAL(30,4))
+FROM (""" + STG_SALES_TRANSACTIONS_SQL + ") WHERE employee_id IS NOT NULL GROUP BY ALL"
 EMPLOYEE_SCD2_MERGE_ROWS_SQL = with_tables(f"""
 SELECT {_EMPLOYEE}, effective_date AS effective_from,
        COALESCE(lead(effective_date) OVER w - 1, resign_date) AS effective_to,

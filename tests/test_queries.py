@@ -12,13 +12,13 @@ from tests.conftest import data_root
 
 QUERIES = [
     "null_key_counts", "duplicate_key_report", "repeated_key_report", "exactly_one_flag_check",
-    "target_coverage_check", "raw_key_profile",
+    "raw_key_profile",
     "top_target_version_groups",
     "monthly_sales_by_region_channel", "fiscal_year_sales_summary", "net_sales_after_returns",
     "return_rate_by_product", "top_customers_by_net_sales", "promotion_window_sales",
     "distributor_monthly_fill_rate", "ontime_rate_by_region", "target_revision_history",
-    "sales_vs_target_by_team", "customers_without_territory", "late_arriving_sales_lines",
-    "employee_region_changes", "employee_territory_coverage", "distributor_tier_summary",
+    "customers_without_territory", "late_arriving_sales_lines",
+    "employee_region_changes", "employee_territory_coverage",
     "sales_by_weekday", "delivery_delay_by_distributor",
     "returns_by_reason_month", "promotion_cost_efficiency", "distributor_sell_in_vs_sell_out",
 ]

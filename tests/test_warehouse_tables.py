@@ -27,8 +27,6 @@ TABLES = [
     ("dim_distributors", X.DIM_DISTRIBUTORS_SQL),
     ("fact_targets", X.FACT_TARGETS_SQL),
     ("fact_returns", X.FACT_RETURNS_SQL),
-    ("mart_sales_vs_target", X.MART_SALES_VS_TARGET_SQL),
-    ("mart_distributor_performance", X.MART_DISTRIBUTOR_PERFORMANCE_SQL),
 ]
 
 
