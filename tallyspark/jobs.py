@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.plans import analytics, catalog, customers, forecast, history, merges, quality, quarantine
+from tallyspark.plans import analytics, catalog, customers, finance, forecast, history, merges, quality, quarantine
 from tallyspark.plans.models import BUILD_ORDER, RAW_TABLES, Models
 from tallyspark.plans.refresh import refresh_warehouse
 from tallyspark.plans.warehouse import Warehouse
@@ -278,6 +278,8 @@ customer_cohort_retention = over_folder(customers.customer_cohort_retention)
 sales_outside_territory = over_folder(customers.sales_outside_territory)
 return_claim_check = over_folder(customers.return_claim_check)
 volume_and_new_customer_targets = over_folder(customers.volume_and_new_customer_targets)
+product_margin_by_month = over_folder(finance.product_margin_by_month)
+receivables_ageing = over_folder(finance.receivables_ageing)
 product_demand_forecast = over_folder(forecast.product_demand_forecast)
 
 

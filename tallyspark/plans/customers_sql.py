@@ -1,6 +1,7 @@
-"""Reference SQL (DuckDB) for the queries on customers, over the raw tables by name."""
+"""Reference SQL (DuckDB) for the queries on customers, margins and debts, over the raw tables by name."""
 
 from tallyspark.plans import expected_sql as X
+from tallyspark.sources import specs
 
 _SALES = f"WITH sales AS ({X.STG_SALES_TRANSACTIONS_SQL})"
 
@@ -61,3 +62,30 @@ SELECT employee_id, year, month, coalesce(units, 0)::DECIMAL(30, 4), target_quan
        round(100 * coalesce(units, 0)::DOUBLE / nullif(target_quantity, 0), 1)::DECIMAL(12, 1), coalesce(won, 0),
        target_new_customers, round(100 * coalesce(won, 0)::DOUBLE / nullif(target_new_customers, 0), 1)::DECIMAL(12, 1)
 FROM actual FULL JOIN plan USING (employee_id, year, month)"""
+
+PRODUCT_MARGIN_BY_MONTH_SQL = f"""
+WITH lines AS (
+  SELECT s.*, net_amount IS NOT NULL AND quantity IS NOT NULL AND cost_price IS NOT NULL AS costed,
+         quantity::DECIMAL(18, 4) * cost_price::DECIMAL(18, 4) AS cost
+  FROM {X.sales_lines('order_id', 'product_id', 'quantity', 'net_amount')} s
+  LEFT JOIN ({X.silver_rows(specs.PRODUCTS, 'product_id', 'cost_price')}) p USING (product_id)),
+sums AS (
+  SELECT product_id, year(order_date)::INTEGER AS y, month(order_date)::INTEGER AS m,
+         sum(net_amount) FILTER (costed) AS net, sum(cost) FILTER (costed) AS cost, count(*) FILTER (NOT costed) AS rest
+  FROM lines GROUP BY 1, 2, 3)
+SELECT product_id, y, m, net::DECIMAL(30, 4), cost::DECIMAL(30, 4), (net - cost)::DECIMAL(30, 4),
+       round(100 * (net - cost)::DOUBLE / nullif(net, 0), 1)::DECIMAL(12, 1), rest FROM sums"""
+
+RECEIVABLES_AGEING_SQL = f"""{_SALES},
+owed AS (
+  SELECT *, DATE '2025-12-31' - order_date AS age FROM sales
+  WHERE order_date <= DATE '2025-12-31' AND coalesce(lower(trim(nfc_normalize(payment_status))), '') <> 'paid'
+    AND coalesce(lower(trim(nfc_normalize(delivery_status))), '') NOT IN ('cancelled', 'returned')),
+debts AS (
+  SELECT customer_id, count(*) AS n, sum(net_amount) AS total, sum(net_amount) FILTER (age <= 30) AS a,
+         sum(net_amount) FILTER (age > 30 AND age <= 60) AS b, sum(net_amount) FILTER (age > 60 AND age <= 90) AS c,
+         sum(net_amount) FILTER (age > 90) AS d FROM owed GROUP BY 1)
+SELECT s.customer_id, customer_name, credit_limit, n, coalesce(total, 0)::DECIMAL(30, 4), coalesce(a, 0)::DECIMAL(30, 4),
+       coalesce(b, 0)::DECIMAL(30, 4), coalesce(c, 0)::DECIMAL(30, 4), coalesce(d, 0)::DECIMAL(30, 4),
+       coalesce(total, 0) > credit_limit
+FROM debts s LEFT JOIN ({X.silver_rows(specs.CUSTOMERS, 'customer_id', 'customer_name', 'credit_limit')}) k ON k.customer_id = s.customer_id"""

@@ -29,7 +29,7 @@ def _typed_select(spec: RawSpec) -> str:
     return f"SELECT {', '.join(cols)} FROM {spec.table} WHERE {where}"
 
 
-def _silver_cte(spec: RawSpec, *columns: str) -> str:
+def silver_rows(spec: RawSpec, *columns: str) -> str:
     """A silver table, or some of its columns; those returned break ties of the load order."""
     names = [c for c in spec.names if not columns or c in columns]
     tail = [] if columns else ["_source_file"] * spec.keep_source_file + ["_ingested_at"]
@@ -44,18 +44,18 @@ def _silver_cte(spec: RawSpec, *columns: str) -> str:
     return f"SELECT {out} FROM ({typed}) t"
 
 
-def _sales(*columns: str) -> str:
+def sales_lines(*columns: str) -> str:
     return (f"(SELECT *, order_date AS date_key FROM "
-            f"({_silver_cte(specs.SALES, 'order_date', *columns)}))")
+            f"({silver_rows(specs.SALES, 'order_date', *columns)}))")
 
 
 def _orders(*columns: str) -> str:
-    return f"({_silver_cte(specs.DISTRIBUTOR_ORDERS, *columns)})"
+    return f"({silver_rows(specs.DISTRIBUTOR_ORDERS, *columns)})"
 
 
 def _returns(*columns: str) -> str:
     return (f"(SELECT *, return_date AS date_key FROM "
-            f"({_silver_cte(specs.RETURNS, 'return_date', *columns)}))")
+            f"({silver_rows(specs.RETURNS, 'return_date', *columns)}))")
 
 
 def _targets_cte() -> str:
@@ -82,7 +82,7 @@ _EMPLOYEE = ("employee_id, full_name, gender, date_of_birth, join_date, position
 
 # CTE bodies by table name, each with the tables it reads.
 _CTES: dict[str, tuple[str, tuple[str, ...]]] = {
-    spec.silver: (_silver_cte(spec), ()) for spec in specs.SILVER_ORDER
+    spec.silver: (silver_rows(spec), ()) for spec in specs.SILVER_ORDER
     if spec is not specs.TARGET_PLAN
 }
 _CTES["stg_sales_targets_versioned"] = (_targets_cte(), ())
@@ -264,7 +264,7 @@ SELECT {_YM}, {_label('region')} AS region, {_label('channel')} AS channel,
        CAST(sum(net_amount) AS DECIMAL(30,4)) AS net_sales,
        CAST(sum(gross_amount) AS DECIMAL(30,4)) AS gross_sales,
        CAST(count(*) AS BIGINT) AS line_count, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count
-FROM {_sales('region', 'channel', 'order_id', 'net_amount', 'gross_amount')} s GROUP BY 1, 2, 3, 4""")
+FROM {sales_lines('region', 'channel', 'order_id', 'net_amount', 'gross_amount')} s GROUP BY 1, 2, 3, 4""")
 
 FISCAL_YEAR_SALES_SUMMARY_SQL = with_tables(f"""
 SELECT CAST(CASE WHEN month(date_key) >= 9 THEN year(date_key) ELSE year(date_key) - 1 END
@@ -274,14 +274,14 @@ SELECT CAST(CASE WHEN month(date_key) >= 9 THEN year(date_key) ELSE year(date_ke
        CAST(count(*) AS BIGINT) AS line_count, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
        CAST(count(DISTINCT customer_id) AS BIGINT) AS customer_count,
        min(date_key) AS first_date, max(date_key) AS last_date
-FROM {_sales('order_id', 'customer_id', 'net_amount', 'gross_amount')} s GROUP BY 1""")
+FROM {sales_lines('order_id', 'customer_id', 'net_amount', 'gross_amount')} s GROUP BY 1""")
 
 NET_SALES_AFTER_RETURNS_SQL = with_tables(f"""
 SELECT COALESCE(s.employee_id, r.employee_id) AS employee_id, COALESCE(s.year, r.year) AS year,
        COALESCE(s.month, r.month) AS month, CAST(s.sales AS DECIMAL(30,4)) AS sales,
        CAST(r.returns AS DECIMAL(30,4)) AS returns,
        CAST(COALESCE(s.sales, 0) - COALESCE(r.returns, 0) AS DECIMAL(31,4)) AS net_after_returns
-FROM (SELECT employee_id, {_YM}, sum(net_amount) AS sales FROM {_sales('employee_id', 'net_amount')} x
+FROM (SELECT employee_id, {_YM}, sum(net_amount) AS sales FROM {sales_lines('employee_id', 'net_amount')} x
       WHERE employee_id IS NOT NULL GROUP BY 1, 2, 3) s
 FULL OUTER JOIN (SELECT employee_id, {_YM}, sum(return_amount) AS returns FROM {_returns('employee_id', 'return_amount')}
       WHERE employee_id IS NOT NULL GROUP BY 1, 2, 3) r
@@ -294,7 +294,7 @@ SELECT COALESCE(s.product_id, r.product_id) AS product_id,
        CAST(r.ret AS DECIMAL(30,4)) AS returned_quantity,
        CASE WHEN s.sold IS NULL OR r.ret IS NULL OR s.sold = 0 THEN NULL
             ELSE CAST(r.ret AS DOUBLE) / CAST(s.sold AS DOUBLE) END AS return_rate
-FROM (SELECT product_id, sum(quantity) AS sold FROM {_sales('product_id', 'quantity')}
+FROM (SELECT product_id, sum(quantity) AS sold FROM {sales_lines('product_id', 'quantity')}
       WHERE product_id IS NOT NULL GROUP BY 1) s
 FULL OUTER JOIN (SELECT product_id, sum(return_quantity) AS ret FROM {_returns('product_id', 'return_quantity')}
       WHERE product_id IS NOT NULL GROUP BY 1) r ON s.product_id = r.product_id""")
@@ -304,7 +304,7 @@ SELECT CAST(row_number() OVER (ORDER BY t.net_sales DESC, t.customer_id) AS INTE
        t.customer_id, c.customer_name, CAST(t.net_sales AS DECIMAL(30,4)) AS net_sales,
        t.line_count
 FROM (SELECT customer_id, sum(net_amount) AS net_sales, CAST(count(*) AS BIGINT) AS line_count
-      FROM {_sales('customer_id', 'net_amount')} WHERE customer_id IS NOT NULL GROUP BY 1
+      FROM {sales_lines('customer_id', 'net_amount')} WHERE customer_id IS NOT NULL GROUP BY 1
       HAVING sum(net_amount) IS NOT NULL ORDER BY net_sales DESC, customer_id LIMIT 20) t
 LEFT JOIN dim_customers c ON c.customer_id = t.customer_id""",
                                              "dim_customers")
@@ -314,7 +314,7 @@ SELECT p.promotion_id, p.promotion_name, p.start_date, p.end_date,
        CAST(count(s.order_id) AS BIGINT) AS line_count,
        CAST(sum(s.net_amount) AS DECIMAL(30,4)) AS net_sales
 FROM stg_promotion_program p
-LEFT JOIN {_sales('order_id', 'product_id', 'net_amount')} s
+LEFT JOIN {sales_lines('order_id', 'product_id', 'net_amount')} s
   ON s.order_date BETWEEN p.start_date AND p.end_date
  AND (trim(p.applicable_products) = 'ALL'
       OR list_contains(list_transform(string_split(p.applicable_products, ','), lambda x: trim(x)),
@@ -395,7 +395,7 @@ SELECT d.fiscal_year, d.day_of_week, d.day_name,
        CAST(sum(s.net_amount) AS DECIMAL(30,4)) AS net_sales,
        CAST(count(*) AS BIGINT) AS line_count,
        CAST(count(DISTINCT d.date_key) AS BIGINT) AS active_days
-FROM {_sales('net_amount')} s JOIN dim_date d ON d.date_key = s.order_date
+FROM {sales_lines('net_amount')} s JOIN dim_date d ON d.date_key = s.order_date
 GROUP BY 1, 2, 3""", "dim_date")
 
 
@@ -448,7 +448,7 @@ SELECT p.promotion_id, p.promotion_name, p.promotion_type, p.budget_vnd, p.actua
                  / CAST(CAST(sum(s.net_amount) AS DECIMAL(30,4)) AS DOUBLE) END
            AS cost_per_net_sales
 FROM stg_promotion_program p
-LEFT JOIN {_sales('order_id', 'product_id', 'net_amount')} s
+LEFT JOIN {sales_lines('order_id', 'product_id', 'net_amount')} s
   ON s.order_date BETWEEN p.start_date AND p.end_date
  AND (trim(p.applicable_products) = 'ALL'
       OR list_contains(list_transform(string_split(p.applicable_products, ','),
@@ -476,7 +476,7 @@ FULL OUTER JOIN
              CAST(month(order_date) AS INTEGER) AS month, {_label('region')} AS region,
              {_label('product_category')} AS product_category, count(*) AS lines,
              sum(net_amount) AS net
-      FROM {_sales('region', 'product_category', 'net_amount')} GROUP BY 1, 2, 3, 4) o
+      FROM {sales_lines('region', 'product_category', 'net_amount')} GROUP BY 1, 2, 3, 4) o
   ON i.year IS NOT DISTINCT FROM o.year AND i.month IS NOT DISTINCT FROM o.month
  AND i.region IS NOT DISTINCT FROM o.region
  AND i.product_category IS NOT DISTINCT FROM o.product_category""")

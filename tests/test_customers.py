@@ -1,4 +1,4 @@
-"""Queries on customers against reference SQL, and the forecast against the year before."""
+"""Queries on customers, margins and debts against reference SQL, and the forecast against the year before."""
 
 import datetime as dt
 import os
@@ -15,7 +15,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
 QUERIES = ["products_bought_together", "customer_cohort_retention", "sales_outside_territory", "return_claim_check",
-           "volume_and_new_customer_targets"]
+           "volume_and_new_customer_targets", "product_margin_by_month", "receivables_ageing"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
