@@ -13,8 +13,10 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.plans import analytics, catalog, customers, finance, forecast, history, merges, quality, quarantine
+from tallyspark.plans.increments import IncrementalWarehouse, sales_mart_with_previous
 from tallyspark.plans.models import BUILD_ORDER, RAW_TABLES, Models
 from tallyspark.plans.refresh import refresh_warehouse
 from tallyspark.plans.warehouse import Warehouse
@@ -430,6 +432,21 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_warehouse(models(spark, data_dir), warehouse_for(spark, data_dir))
 
 
+def incremental_warehouse_refresh(spark: SparkSession, data_dir: str,
+                                  split: dt.datetime = dt.datetime(2025, 12, 1)) -> DataFrame:
+    """How did loads that arrived from ``split`` on change the sales mart?
+
+    A new warehouse takes in the loads before ``split`` and then, in a second refresh, the rest.
+    """
+    raw = models(spark, data_dir).raw
+    tables = IncrementalWarehouse(Warehouse.in_shared_dir(spark, f"increments-{uuid.uuid4().hex}"))
+    arrived = F.col("_ingested_at") < F.lit(split.isoformat(" ")).cast("timestamp_ntz")
+    tables.refresh(lambda table: raw(table).filter(arrived))
+    previous = tables.table("mart_sales_vs_target")
+    tables.refresh(raw)
+    return sales_mart_with_previous(tables, previous)
+
+
 def customer_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-1 customers whose surrogate keys stay the same from run to run."""
     warehouse = warehouse_for(spark, data_dir)

@@ -47,10 +47,12 @@ def silver_model(raw: DataFrame, spec: RawSpec, columns: Collection[str] | None
         rest = [c for c in names if c not in spec.dedup_key]
         df = keep_latest(df, spec.dedup_key,
                          load_order() + [df[c].desc_nulls_last() for c in rest])
-    if columns is not None:
-        return df.select(*names)
-    tail = ["_source_file", "_ingested_at"] if spec.keep_source_file else ["_ingested_at"]
-    return df.select(*names, *tail)
+    return df.select(*names, *(lineage(spec) if columns is None else ()))
+
+
+def lineage(spec: RawSpec) -> list[str]:
+    """The lineage columns that a silver table keeps."""
+    return ["_source_file", "_ingested_at"] if spec.keep_source_file else ["_ingested_at"]
 
 
 def stg_sales_transactions(raw: DataFrame) -> DataFrame:
@@ -111,3 +113,11 @@ BUILDERS = {
     "stg_promotion_program": (specs.PROMOTIONS, stg_promotion_program),
     "stg_return_transactions": (specs.RETURNS, stg_return_transactions),
 }
+
+
+def silver_columns(name: str) -> list[str]:
+    """The columns of a silver table."""
+    if name == "stg_sales_targets_versioned":
+        return list(TARGET_COLUMNS)
+    spec, _ = BUILDERS[name]
+    return [*spec.names, *lineage(spec)]

@@ -38,6 +38,13 @@ class Warehouse:
         fs, hpath = self._fs_path(path)
         return bool(fs.exists(hpath))
 
+    def folders(self, layer: str, table: str) -> list[str]:
+        """The names of the folders right under a table's folder."""
+        fs, hpath = self._fs_path(self.path(layer, table))
+        if not fs.exists(hpath):
+            return []
+        return [entry.getPath().getName() for entry in fs.listStatus(hpath) if entry.isDirectory()]
+
     def init_layers(self, control_tables: tuple[str, ...] = ()) -> None:
         """Create the layer folders and the given raw control tables if missing."""
         for layer in LAYERS:
