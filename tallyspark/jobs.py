@@ -15,7 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.plans import analytics, catalog, customers, finance, forecast, history, merges, quality, quarantine
+from tallyspark.plans import (analytics, catalog, customers, finance, forecast, history, merges, quality,
+                              quarantine, restatement)
 from tallyspark.plans.increments import IncrementalWarehouse, sales_mart_with_previous
 from tallyspark.plans.models import BUILD_ORDER, RAW_TABLES, Models
 from tallyspark.plans.refresh import refresh_warehouse
@@ -282,6 +283,7 @@ return_claim_check = over_folder(customers.return_claim_check)
 volume_and_new_customer_targets = over_folder(customers.volume_and_new_customer_targets)
 product_margin_by_month = over_folder(finance.product_margin_by_month)
 receivables_ageing = over_folder(finance.receivables_ageing)
+sales_restatement_by_month_end = over_folder(restatement.sales_restatement_by_month_end)
 product_demand_forecast = over_folder(forecast.product_demand_forecast)
 
 
@@ -398,6 +400,24 @@ def target_archive_version_summary(spark: SparkSession, data_dir: str, **run) ->
     return ingest.archive_summary(archive, loader.registry_rows())
 
 
+def landed_rows_reconciliation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Does the load log agree with the rows that the raw tables hold?
+
+    Lands the inbox and the target workbooks in one warehouse, a new one unless given, and
+    names its tables in SQL, such as ``raw.ingest_log``.
+    """
+    warehouse = warehouse or Warehouse.in_shared_dir(spark, f"landed-{uuid.uuid4().hex}")
+    warehouse.init_layers(tuple(ingest.STORED_SCHEMAS))
+    files = landed_files(spark, data_dir)
+    for load in (ingest.Ingestor.load_inbox, ingest.Ingestor.load_wide_targets):
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        load(ingest.Ingestor(spark, warehouse, ingest.new_batch_id(), now), files)
+    for table, columns in ingest.STORED_SCHEMAS.items():
+        catalog.name_loads(spark, "raw", table, warehouse.path("raw", table), columns)
+    return ingest.reconcile_landed_rows(spark.table(f"raw.{ingest.LOG}"), {
+        table: spark.table(f"raw.{table}") for table in (*RAW_TABLES, ingest.ARCHIVE)})
+
+
 # Streaming over the raw sales table.
 
 def _sales_stream(spark: SparkSession, data_dir: str, job: str) -> SalesLines:

@@ -7,21 +7,38 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _forget_link(spark: SparkSession, name: str) -> None:
+    """Remove a name that points to files elsewhere; a table that owns its rows stays."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
 
 
 def name_table(spark: SparkSession, schema: str, table: str, path: str) -> None:
     """Let SQL find the Parquet data at ``path`` as ``schema.table``; nothing is copied.
 
-    A table of that name that exists is pointed to ``path``.
+    A name that pointed to other files points to ``path`` from now on.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    _forget_link(spark, f"{schema}.{table}")
+    spark.catalog.createTable(f"{schema}.{table}", path=path, source="parquet")
+
+
+def name_loads(spark: SparkSession, schema: str, table: str, path: str, columns: T.StructType) -> None:
+    """Let SQL find a table that is stored as one ``_load=<batch>`` folder a load.
+
+    The table may be empty.  After further loads, call this again.
     """
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     name = f"{schema}.{table}"
-    if spark.catalog.tableExists(name):
-        quoted = path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet")
+    _forget_link(spark, name)
+    listed = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({listed}, `_load` string) USING parquet PARTITIONED BY (`_load`) "
+              f"LOCATION '{quoted}'")
+    spark.catalog.recoverPartitions(name)
 
 
 def describe_table(spark: SparkSession, schema: str, table: str) -> DataFrame:

@@ -23,6 +23,7 @@ import itertools
 import time
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -585,3 +586,27 @@ def archive_summary(archive: DataFrame, registry: DataFrame) -> DataFrame:
         "version_label", F.col("files").cast("long"), F.col("sheets").cast("long"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("long_rows", "employees", "empty_values")])
+
+
+#: Every table that loads fill, with its columns as stored.
+STORED_SCHEMAS = {**{spec.table: spec.raw_schema() for spec in PREFIX_ROUTES.values()},
+                  LOG: STORED_LOG_SCHEMA, ARCHIVE: ARCHIVE_STORED_SCHEMA, REGISTRY: REGISTRY_STORED_SCHEMA}
+
+
+def reconcile_landed_rows(log: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per raw table and file name: the rows that the load log reports and those really there.
+
+    ``tables`` holds the raw tables and the target archive by name.  Files known to only one
+    side have a row as well.
+    """
+    logged = log.groupBy(F.col("source_name").alias("table_name"), "source_file").agg(
+        F.count(F.lit(1)).alias("loads"), F.count_if(F.col("status") == "FAILED").alias("failed_loads"),
+        F.sum(F.col("rows_loaded").cast("long")).alias("logged_rows"))
+    landed = reduce(DataFrame.unionAll, [
+        rows.groupBy(F.col("source_file" if name == ARCHIVE else "_source_file").alias("source_file"))
+        .agg(F.count(F.lit(1)).alias("landed_rows")).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()])
+    counts = ["loads", "failed_loads", "logged_rows", "landed_rows"]
+    return (logged.join(landed, ["table_name", "source_file"], "full").fillna(0, counts)
+            .select("table_name", "source_file", *counts,
+                    (F.col("logged_rows") == F.col("landed_rows")).alias("matches")))
