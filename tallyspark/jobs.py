@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.plans import (analytics, catalog, customers, finance, forecast, history, merges, quality,
-                              quarantine, restatement)
+                              quarantine, restatement, suggestions)
 from tallyspark.plans.increments import IncrementalWarehouse, sales_mart_with_previous
 from tallyspark.plans.models import BUILD_ORDER, RAW_TABLES, Models
 from tallyspark.plans.refresh import refresh_warehouse
@@ -283,6 +283,7 @@ return_claim_check = over_folder(customers.return_claim_check)
 volume_and_new_customer_targets = over_folder(customers.volume_and_new_customer_targets)
 product_margin_by_month = over_folder(finance.product_margin_by_month)
 receivables_ageing = over_folder(finance.receivables_ageing)
+customer_product_suggestions = over_folder(suggestions.customer_product_suggestions)
 sales_restatement_by_month_end = over_folder(restatement.sales_restatement_by_month_end)
 product_demand_forecast = over_folder(forecast.product_demand_forecast)
 
