@@ -9,40 +9,47 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.cleaning import is_filled
 from tallyspark.plans.models import Models
+from tallyspark.session import shared_dir
 
 
 def customer_product_suggestions(models: Models, first_month: dt.date = dt.date(2025, 10, 1),
-                                 k: int = 10) -> DataFrame:
+                                 k: int = 10, neighbours: int = 50) -> DataFrame:
     """The ``k`` likeliest products that each customer has not bought before ``first_month``.
 
     A product's score is the share of its buyers among the buyers of each product that the
-    customer has, averaged over these.  ``bought_later`` tells whether the customer bought it
-    in the three months from ``first_month`` on, which the scores do not know.
-
-    Work grows with the purchases times the catalogue, whose size does not depend on sales.
+    customer has, averaged over these.  Each product adds to the scores of its ``neighbours``
+    nearest ones; where they are too few, the products with most buyers follow with score 0.
+    ``bought_later`` tells whether the customer bought it in the three months from
+    ``first_month`` on, which the scores do not know.
     """
     lines = models.columns("stg_sales_transactions", "customer_id", "product_id", "order_date")
     lines = lines.filter(is_filled(F.col("customer_id")))
     start = F.lit(first_month)
     pair = ["customer_id", "product_id"]
-    bought = lines.filter(F.col("order_date") < start).select(*pair).distinct()
+    shared_dir(models.spark)
+    bought = lines.filter(F.col("order_date") < start).select(*pair).distinct().checkpoint()
     later = (lines.filter((F.col("order_date") >= start) & (F.col("order_date") < F.add_months(start, 3)))
              .select(*pair).distinct().withColumn("bought_later", F.lit(True)))
 
-    baskets = bought.groupBy("customer_id").agg(F.collect_set("product_id").alias("owned"))
-    # Every pair of products has a row, so that no product is out of reach of a customer.
+    baskets = bought.groupBy("customer_id").agg(F.collect_set("product_id").alias("owned")).checkpoint()
     buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    catalogue = buyers.agg(F.collect_list("product_id")).scalar()
-    both = (baskets.select(F.explode("owned").alias("product_id"), "owned")
-            .select("product_id", F.explode("owned").alias("other")).groupBy("product_id", "other")
-            .agg(F.count(F.lit(1)).alias("both")))
-    shares = (buyers.withColumn("other", F.explode(catalogue)).join(both, ["product_id", "other"], "left")
-              .select("product_id", "other", (F.coalesce("both", F.lit(0)) / F.col("buyers")).alias("share")))
+    both = (bought.join(bought.withColumnRenamed("product_id", "other"), "customer_id").filter("other <> product_id")
+            .groupBy("product_id", "other").agg(F.count(F.lit(1)).alias("both")))
+    share = (F.col("both") / F.col("buyers")).alias("share")
+    nearest = Window.partitionBy("product_id").orderBy(F.desc("share"), "other")
+    shares = (both.join(buyers, "product_id").select("product_id", "other", share)
+              .withColumn("near", F.row_number().over(nearest)).filter(F.col("near") <= neighbours)).checkpoint()
 
     # Rounded, so that the order in which shares are added up decides no rank.
-    scored = (bought.join(shares, "product_id").groupBy("customer_id", F.col("other").alias("product_id"))
-              .agg(F.round(F.avg("share"), 9).alias("score")).join(bought, pair, "left_anti"))
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    scored = (bought.join(shares, "product_id").groupBy("customer_id", "other").agg(F.sum("share").alias("total"))
+              .join(baskets, "customer_id").filter(~F.array_contains("owned", F.col("other")))
+              .select("customer_id", F.col("other").alias("product_id"),
+                      F.round(F.col("total") / F.size("owned"), 9).alias("score")))
+    by_buyers = F.array_sort(F.collect_list(F.struct((-F.col("buyers")).alias("n"), "product_id")))
+    popular = F.slice(F.array_except(buyers.agg(by_buyers["product_id"]).scalar(), F.col("owned")), 1, k)
+    fill = baskets.select("customer_id", F.posexplode(popular).alias("place", "product_id"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc_nulls_last("place"), "product_id")
+    ranked = (scored.join(fill, pair, "full").fillna(0.0, ["score"])
+              .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k))
     return ranked.join(later, pair, "left").select(
         "customer_id", "rank", "product_id", "score", F.coalesce("bought_later", F.lit(False)).alias("bought_later"))
