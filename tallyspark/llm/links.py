@@ -131,13 +131,20 @@ def compare_blocks(members: DataFrame, compare: Compare) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each id of ``edges`` (id, parent) reaches.
 
+    An id of a large group has a parent in each block it visits.  It keeps the smallest one,
+    and its other parents are tied to that one instead; ids with the same parents do so once.
+    So the passes work on a few edges an id, however large its group.
+
     Every pass takes the smallest label among an id's neighbours and then that label's
     own label, so the distance covered doubles.  Each pass is stored; its joins are plain
     joins of stored rows, which adaptive execution can split at a popular label.
     """
-    both = stored(edges.select("id", "parent")
-                  .unionAll(edges.select(F.col("parent").alias("id"), F.col("id").alias("parent")))
-                  .unionAll(edges.selectExpr("id", "id")).distinct(), "edges")
+    parents = stored(edges.groupBy("id").agg(F.array_sort(F.collect_set("parent")).alias("parents")), "parents")
+    first = F.col("parents")[0]
+    few = (parents.select("id", first.alias("parent"))
+           .unionAll(parents.select("parents").distinct().select(F.explode("parents").alias("id"), first.alias("parent"))))
+    both = stored(few.unionAll(few.select(F.col("parent").alias("id"), F.col("id").alias("parent")))
+                  .unionAll(few.selectExpr("id", "id")).distinct(), "edges")
     labels = stored(both.groupBy("id").agg(F.min("parent").alias("component")), "labels")
     while True:
         near = (both.join(labels.withColumnRenamed("id", "parent"), "parent")

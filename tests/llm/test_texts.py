@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyspark.llm import languages, line_quality, mixing, near_texts, personal_data, repeats
+from tallyspark.llm import languages, line_quality, links, mixing, near_texts, personal_data, repeats
 from tallyspark.llm.chain_crf import ChainCRF
+from tallyspark.llm.storage import stored
 from tallyspark.llm.words import window_hashes, words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -178,3 +179,19 @@ def test_small_sources_and_rows_without_an_id_meet_their_targets(spark):
         own = [r for r in first if r[1] == name]
         assert abs(sum(r[5] for r in own) - own[0][4]) <= 32
         assert all(r[5] <= 3 * r[2] for r in own)
+
+
+def test_components_of_a_large_group_take_few_edges(spark, monkeypatch):
+    sizes = {}
+
+    def counted(df, name):
+        out = stored(df, name)
+        sizes[name] = out.count()
+        return out
+
+    monkeypatch.setattr(links, "stored", counted)
+    # Ids 0 to 299 have 30 parents each; 1000 to 1020 are a chain.
+    edges = [(i, 10 * j) for i in range(300) for j in range(30)] + [(i + 1, i) for i in range(1000, 1020)]
+    found = links.components(spark.createDataFrame(edges, "id long, parent long")).collect()
+    assert {(r.id, r.component) for r in found} == {(i, 0) for i in range(300)} | {(i, 1000) for i in range(1000, 1021)}
+    assert sizes["edges"] < 1200
