@@ -3,7 +3,10 @@
 Silver lines are stored in folders by a hash of their order.  A micro-batch is merged with the
 stored lines of the folders it touches: the newest load of each line stays, so rows that are
 old or sent again change nothing and batches may come in any order.  Only the touched folders
-are written again, together with their monthly totals.  No state outgrows a micro-batch.
+are written again, together with their monthly totals.
+
+A batch touches most folders, so each one costs about as much as the stored table.  A run
+therefore takes all new files in one batch unless told otherwise.
 """
 
 from __future__ import annotations
@@ -23,19 +26,22 @@ MONTH = ["employee_id", "year", "month"]
 
 
 def read_raw_sales_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                          files_per_trigger: int = 1) -> DataFrame:
-    """New Parquet files of the raw sales table under ``folder`` as a stream."""
-    return (spark.readStream.schema(specs.SALES.raw_schema())
-            .option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+                          files_per_trigger: int | None = None) -> DataFrame:
+    """New Parquet files of the raw sales table under ``folder`` as a stream.
+
+    A batch takes all of them, or at most ``files_per_trigger``.
+    """
+    stream = spark.readStream.schema(specs.SALES.raw_schema()).option("pathGlobFilter", glob)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(folder)
 
 
 class SalesLines:
     """The stored lines and totals, in ``folders`` folders.
 
-    One task merges one folder, so their number should grow with the table.  It is fixed
-    once lines are stored.
+    A small batch rewrites only the folders of its orders, so more folders suit small batches.
+    Their number is fixed once lines are stored.
     """
 
     def __init__(self, warehouse: Warehouse, folders: int = 16):

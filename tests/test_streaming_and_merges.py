@@ -68,6 +68,23 @@ def test_stream_restart_gives_same_result(spark, sf0001):
                 "monthly after restart")
 
 
+def test_stream_merges_all_waiting_files_at_once(spark):
+    folder = tempfile.mkdtemp(prefix="raw-sales-")
+    rows = [(f"O{i}", "E1", "2025-01-05", "1", "2025-02-02") for i in range(6)]
+    raw_sales(spark, *rows).repartition(3).write.mode("append").parquet(folder)
+    raw_sales(spark, *rows).repartition(3).write.mode("append").parquet(folder)
+    batches = []
+
+    class Counted(SalesLines):
+        def merge(self, raw, epoch=None):
+            batches.append(epoch)
+            super().merge(raw, epoch)
+
+    lines = Counted(Warehouse(spark, tempfile.mkdtemp(prefix="stream-")), folders=5)
+    run_sales_stream(read_raw_sales_stream(spark, folder), lines, f"{lines.warehouse.root}/checkpoint")
+    assert batches == [0] and lines.silver().count() == 6
+
+
 def raw_sales(spark, *rows):
     """Made-up raw rows of (order_id, employee_id, order_date, net_amount, load day)."""
     names = ["order_id", "employee_id", "order_date", "net_amount", "_batch_id"]
