@@ -58,8 +58,8 @@ class SalesLines:
         known = (Warehouse(raw.sparkSession, self.warehouse.root)
                  .read_or_empty("staging", LINES, arrived.schema).filter(F.col("folder").isin(touched)))
         values = [F.col(c).desc_nulls_last() for c in specs.SALES.names if c not in specs.SALES.dedup_key]
-        merged = keep_latest(known.unionByName(arrived).repartition("folder"),
-                             ["folder", *specs.SALES.dedup_key], load_order() + values)
+        line = ["folder", *specs.SALES.dedup_key]
+        merged = keep_latest(known.unionByName(arrived).repartition(*line), line, load_order() + values)
         self.warehouse.overwrite(merged, "staging", MERGED)
         self.publish()
 
