@@ -40,11 +40,16 @@ def silver_model(raw: DataFrame, spec: RawSpec, columns: Collection[str] | None
     With ``columns``, only those, and only they and the load order are read.  Rows tied on
     the load order are interchangeable; the columns returned break the tie, so the result
     never depends on input order.
+
+    Whole rows go to their key's task first and are sorted there only.  Ranking them before
+    as well would sort each input split, which spills most of the table to disk.
     """
     df = typed(raw, spec)
     names = [c for c in spec.names if columns is None or c in columns]
     if spec.dedup_key:
         rest = [c for c in names if c not in spec.dedup_key]
+        if columns is None:
+            df = df.repartition(*spec.dedup_key)
         df = keep_latest(df, spec.dedup_key,
                          load_order() + [df[c].desc_nulls_last() for c in rest])
     return df.select(*names, *(lineage(spec) if columns is None else ()))

@@ -2,8 +2,9 @@
 
 import pytest
 
-from tallyspark.plans import analytics, quality
+from tallyspark.plans import analytics, quality, silver
 from tallyspark.plans.models import BUILD_ORDER, Models
+from tallyspark.sources import specs
 
 ANALYTICS = ["sales_by_team_at_sale_time", "monthly_sales_by_region_channel",
              "fiscal_year_sales_summary", "net_sales_after_returns", "return_rate_by_product",
@@ -109,3 +110,10 @@ def test_promotions_read_sales_once(models):
 def test_quality_report_builds_the_sales_fact_once(models):
     plan = plan_of(quality.fact_findings(models))
     assert plan.count("sales_transactions.parquet") == 2  # the fact, and the silver row count
+
+
+def test_whole_silver_rows_are_sorted_only_after_the_shuffle(spark):
+    raw = spark.createDataFrame([], specs.SALES.raw_schema())
+    plan = silver.stg_sales_transactions(raw)._jdf.queryExecution().executedPlan().toString()
+    before = plan[plan.rindex("Exchange"):]
+    assert plan.count("Exchange") == 1 and "Sort" in plan and "Sort" not in before
