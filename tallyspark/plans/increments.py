@@ -209,7 +209,7 @@ class IncrementalWarehouse:
             new = new.unionByName(self._rows(name, slices).select(*new.columns))
         if spec.dedup_key:
             values = [F.col(c).desc_nulls_last() for c in spec.names if c not in spec.dedup_key]
-            new = keep_latest(new, spec.dedup_key, load_order() + values)
+            new = keep_latest(new.repartition(*spec.dedup_key), spec.dedup_key, load_order() + values)
         elif name == "stg_sales_targets_versioned":
             new = flag_latest(new, ["employee_id", "year", "month"], silver.TARGET_VERSION_ORDER)
         self._replace(name, new, slices)
