@@ -40,6 +40,7 @@ def test_products_of_similar_customers_come_first(spark):
     assert [row[:4] for row in suggested(known)] == [row[:4] for row in got]
     assert suggested(known, k=1) == [(*row[:4], False) for row in got if row[1] == 1]
     assert suggested(after) == []
+    assert suggested(known + after, block_rows=1) == got
 
 
 def test_hits_are_close_to_those_of_popular_products(spark, sf001):
