@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from tallyspark.session import shared_dir
 
 
+# Words of 64 bits in which repeated keys are marked: 16 MB at most.
+REPEAT_WORDS = 1 << 20
+
+
 def load_order() -> list[Column]:
     """Load order of the raw layer: the newest load, then the greatest file
     name, then the greatest batch id comes first."""
@@ -35,6 +39,22 @@ def keep_latest(df: DataFrame, keys: Sequence[str],
               .drop("_rank"))
 
 
+def split_by_repeats(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key no other row has, and the rest; no whole row is shuffled.
+
+    Hashes of repeated keys are marked in a bitmap of fixed size, which every task gets.  A key
+    that shares its bit with a repeated one goes to the rest, so the first part is always right.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(64 * REPEAT_WORDS))
+    word, bit = F.shiftright(place, 6).alias("_word"), (place % 64).cast("int").alias("_bit")
+    repeated = (df.select(F.xxhash64(*keys).alias("_hash"), word, bit).groupBy("_hash", "_word", "_bit")
+                .agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1"))
+    marks = repeated.groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_marks"))
+    marked = df.select("*", word, bit).join(F.broadcast(marks), "_word", "left")
+    again = F.coalesce(F.getbit("_marks", "_bit"), F.lit(0)) == 1
+    return marked.filter(~again).select(*df.columns), marked.filter(again).select(*df.columns)
+
+
 def flag_latest(df: DataFrame, keys: Sequence[str], greatest_first: Sequence[str],
                 flag: str = "is_latest") -> DataFrame:
     """Keep every row; ``flag`` is true for exactly one row per key: the first

@@ -3,7 +3,7 @@
 Each model is ``raw DataFrame -> silver DataFrame``.  The shape is the same
 for all ten: drop rows with blank required keys (on the raw text, so the
 filter reaches the scan), cast with strict types, then keep the newest load
-per key where the source has one.  One shuffle, on the key.
+per key where the source has one.  Whole rows are shuffled only if their key repeats.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tallyspark.operators.cleaning import cast_columns, require_non_blank
-from tallyspark.operators.latest import flag_latest, keep_latest, load_order
+from tallyspark.operators.latest import flag_latest, keep_latest, load_order, split_by_repeats
 from tallyspark.sources import specs
 from tallyspark.sources.specs import RawSpec
 
@@ -41,18 +41,22 @@ def silver_model(raw: DataFrame, spec: RawSpec, columns: Collection[str] | None
     the load order are interchangeable; the columns returned break the tie, so the result
     never depends on input order.
 
-    Whole rows go to their key's task first and are sorted there only.  Ranking them before
-    as well would sort each input split, which spills most of the table to disk.
+    Of whole rows, only those whose key repeats are shuffled, and sorted after that only: ranking
+    them before as well would sort each input split, which spills most of the table to disk.
     """
-    df = typed(raw, spec)
     names = [c for c in spec.names if columns is None or c in columns]
-    if spec.dedup_key:
-        rest = [c for c in names if c not in spec.dedup_key]
-        if columns is None:
-            df = df.repartition(*spec.dedup_key)
-        df = keep_latest(df, spec.dedup_key,
-                         load_order() + [df[c].desc_nulls_last() for c in rest])
-    return df.select(*names, *(lineage(spec) if columns is None else ()))
+    out = [*names, *(lineage(spec) if columns is None else ())]
+    if not spec.dedup_key:
+        return typed(raw, spec).select(*out)
+    once = None
+    if columns is None:
+        once, raw = split_by_repeats(require_non_blank(raw, spec.required), spec.dedup_key)
+    df = typed(raw, spec)
+    if once is not None:
+        df = df.repartition(*spec.dedup_key)
+    rest = [df[c].desc_nulls_last() for c in names if c not in spec.dedup_key]
+    latest = keep_latest(df, spec.dedup_key, load_order() + rest).select(*out)
+    return latest if once is None else typed(once, spec).select(*out).unionByName(latest)
 
 
 def lineage(spec: RawSpec) -> list[str]:

@@ -145,3 +145,12 @@ def test_rejected_rows_name_the_failing_columns(spark):
     bad = {r.id: r.rejected_columns
            for r in rejected_rows(df, [("d", "date"), ("n", "dec")]).collect()}
     assert bad == {"2": ["d", "n"]}
+
+
+def test_rows_whose_key_comes_once_are_told_apart(spark):
+    from tallyspark.operators.latest import split_by_repeats
+
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), (None, 5)], "k string, v int")
+    once, rest = split_by_repeats(df, ["k"])
+    assert [tuple(r) for r in once.collect()] == [("b", 3)]
+    assert sorted(r.v for r in rest.collect()) == [1, 2, 4, 5]
