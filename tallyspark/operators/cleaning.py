@@ -99,6 +99,17 @@ def column_faults(columns: Sequence[tuple[str, str]], required: Iterable[str]) -
     return F.filter(F.array(*found), lambda f: f.isNotNull())
 
 
+def is_sound(columns: Sequence[tuple[str, str]], required: Iterable[str]) -> Column:
+    """True for a raw row without any of the ``column_faults``."""
+    names = {name for name, _ in columns}
+    sound = F.lit(True)
+    for name in required:
+        sound = sound & is_filled(F.col(name)) if name in names else sound
+    for name, kind in columns:
+        sound = sound & ~is_malformed(F.col(name), kind) if kind != STRING else sound
+    return sound
+
+
 def rejected_rows(df: DataFrame, types: Sequence[tuple[str, str]],
                   name: str = "rejected_columns") -> DataFrame:
     """Rows holding text that ``cast_columns`` would reject, for quarantine.

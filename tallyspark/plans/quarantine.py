@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.operators.cleaning import column_faults
+from tallyspark.operators.cleaning import column_faults, is_sound
 from tallyspark.plans.models import Models
 from tallyspark.plans.warehouse import Warehouse
 from tallyspark.sources.specs import BY_TABLE, RawSpec
@@ -20,7 +20,7 @@ def row_faults(raw: DataFrame, spec: RawSpec) -> DataFrame:
 
 
 def sound_rows(raw: DataFrame, spec: RawSpec) -> DataFrame:
-    return raw.filter(F.size(column_faults(spec.columns, spec.required)) == 0)
+    return raw.filter(is_sound(spec.columns, spec.required))
 
 
 def build_silver_with_quarantine(models: Models, warehouse: Warehouse) -> DataFrame:
