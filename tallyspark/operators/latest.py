@@ -32,7 +32,14 @@ def keep_latest(df: DataFrame, keys: Sequence[str],
     (a file replayed over and over) reaches its reducer as one row per task.
     Unlike ``dropDuplicates`` the winner is defined, and the whole winning
     row is kept.
+
+    Rows of key columns alone are equal within a key, so they need no order and no sort. They are
+    dealt to all shuffle partitions: keys compress so well that partitions merged by their size
+    would give one task many millions of them.
     """
+    if set(df.columns) == set(keys):
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(partitions, *keys).dropDuplicates(list(keys))
     w = Window.partitionBy(*keys).orderBy(*(order or load_order()))
     return (df.withColumn("_rank", F.row_number().over(w))
               .filter(F.col("_rank") == 1)

@@ -39,7 +39,7 @@ def silver_model(raw: DataFrame, spec: RawSpec, columns: Collection[str] | None
 
     With ``columns``, only those, and only they and the load order are read.  Rows tied on
     the load order are interchangeable; the columns returned break the tie, so the result
-    never depends on input order.
+    never depends on input order.  If only key columns are returned, the load order is not read.
 
     Of whole rows, only those whose key repeats are shuffled, and sorted after that only: ranking
     them before as well would sort each input split, which spills most of the table to disk.
@@ -52,6 +52,8 @@ def silver_model(raw: DataFrame, spec: RawSpec, columns: Collection[str] | None
     if columns is None:
         once, raw = split_by_repeats(require_non_blank(raw, spec.required), spec.dedup_key)
     df = typed(raw, spec)
+    if set(names) <= set(spec.dedup_key):
+        return keep_latest(df.select(*spec.dedup_key), spec.dedup_key).select(*out)
     if once is not None:
         df = df.repartition(*spec.dedup_key)
     rest = [df[c].desc_nulls_last() for c in names if c not in spec.dedup_key]

@@ -106,6 +106,14 @@ def test_latest_ignores_order_and_repeats(spark, rows, rnd):
     assert run(rows) == run(shuffled) == run(rows + rows)
 
 
+def test_latest_of_keys_alone_needs_no_sort_and_uses_all_partitions(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 1), (None, 1)], "k string, n int")
+    kept = keep_latest(df, ["k", "n"])
+    assert sorted(map(str, kept.collect())) == sorted(map(str, df.distinct().collect()))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "REPARTITION_BY_NUM" in plan
+
+
 @settings(max_examples=6, deadline=None)
 @given(loads)
 def test_flag_latest_marks_exactly_one_per_key(spark, rows):

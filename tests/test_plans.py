@@ -1,6 +1,7 @@
 """Physical plans: no nested loops or cartesian products, pushdown and pruning."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.plans import analytics, quality, silver
 from tallyspark.plans.models import BUILD_ORDER, Models
@@ -117,3 +118,17 @@ def test_whole_silver_rows_are_sorted_only_after_the_shuffle(spark):
     plan = silver.stg_sales_transactions(raw)._jdf.queryExecution().executedPlan().toString()
     before = plan[plan.rindex("Exchange"):]
     assert plan.count("Exchange") == 1 and "Sort" in plan and "Sort" not in before
+
+
+def test_the_check_for_repeated_keys_reads_keys_alone(spark):
+    # Made-up lines: the first key comes in two loads, the blank one enters no silver table.
+    rows = [("O1", "P1", "2024-01-01"), ("O1", "P1", "2024-01-02"), ("O1", "P2", "2024-01-01"), ("", "P1", "2024-01-01")]
+    raw = spark.createDataFrame(rows, "order_id string, product_id string, order_date string")
+    schema = specs.SALES.raw_schema()
+    lines = raw.select(*[F.col(f.name) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in schema])
+    keys = silver.silver_model(lines, specs.SALES, ["order_id", "product_id"])
+    assert sorted(map(tuple, keys.collect())) == [("O1", "P1"), ("O1", "P2")]
+    assert quality.duplicate_keys(keys, ["order_id", "product_id"]).count() == 0
+    plan = plan_of(keys)
+    assert "Window" not in plan and "_ingested_at" not in plan
