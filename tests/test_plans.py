@@ -85,8 +85,9 @@ def test_point_in_time_join_keeps_the_equality(models):
 
 
 def test_latest_row_is_limited_before_the_shuffle(models):
-    plan = plan_of(models["stg_sales_transactions"])
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    plan = plan_of(models.columns("stg_sales_transactions", "order_date", "employee_id"))
+    before = plan[plan.rindex("Exchange"):]
+    assert "WindowGroupLimit" in before and "Partial" in before
 
 
 def test_distributed_latest_flag_has_no_window(spark, sf0001):
@@ -116,8 +117,11 @@ def test_quality_report_builds_the_sales_fact_once(models):
 def test_whole_silver_rows_are_sorted_only_after_the_shuffle(spark):
     raw = spark.createDataFrame([], specs.SALES.raw_schema())
     plan = silver.stg_sales_transactions(raw)._jdf.queryExecution().executedPlan().toString()
-    before = plan[plan.rindex("Exchange"):]
-    assert plan.count("Exchange") == 1 and "Sort" in plan and "Sort" not in before
+    after, _, before = plan.partition("REPARTITION_BY_COL")
+    assert "Sort" in after and "Sort" not in before and "REPARTITION_BY_COL" not in before
+    # Besides, only hashes of keys and their marks go anywhere.
+    others = [line for line in plan.splitlines() if "Exchange" in line and "REPARTITION_BY_COL" not in line]
+    assert all("[_word#" in line or "(_word#" in line or "(_hash#" in line or "Broadcast" in line for line in others)
 
 
 def test_the_check_for_repeated_keys_reads_keys_alone(spark):
