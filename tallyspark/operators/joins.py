@@ -1,8 +1,8 @@
 """Dimension lookups: equality and point-in-time joins that never fan out.
 
-No broadcast is forced: dimensions grow with the business, so the choice is
-left to the planner's size threshold and to adaptive execution, which also
-splits a fact partition skewed on a hot key.
+Dimensions grow with the business, so a broadcast is asked for only up to a fixed
+number of rows.  Beyond it the choice is left to the planner's size threshold and to
+adaptive execution, which also splits a fact partition skewed on a hot key.
 """
 
 from __future__ import annotations
@@ -12,6 +12,19 @@ from pyspark.sql import functions as F
 
 OPEN_END = "9999-12-31"
 
+# Rows of a key and a few numbers or dates that every process may hold: some 250 MB.
+BROADCAST_ROWS = 2_000_000
+
+
+def near_facts(dim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast if it has at most ``max_rows`` rows; it is counted for that.
+
+    Joined to it, wide fact rows stay where they are.  The planner's own threshold is in bytes and
+    so low that a few hundred thousand keys would send every fact row through a shuffle and a sort.
+    Meant for stored dimensions, which are cheap to count, and for joins that read few of their columns.
+    """
+    return F.broadcast(dim) if dim.count() <= max_rows else dim
+
 
 def lookup_key(fact: DataFrame, dim: DataFrame, key: str, sk: str) -> DataFrame:
     """Left equi-join adding ``sk``; facts without a dimension row keep NULL.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import dates
-from tallyspark.operators.joins import lookup_key, point_in_time_join
+from tallyspark.operators.joins import lookup_key, near_facts, point_in_time_join
 from tallyspark.operators.keys import surrogate_key
 from tallyspark.operators.scd import scd2_from_versions
 
@@ -102,12 +102,12 @@ def fact_sales(stg_sales: DataFrame, customers: DataFrame, products: DataFrame,
     Customer and product keys are equality lookups; the employee key is the
     version valid on the order date.  Every join is a left join on a unique
     dimension key (the employee intervals never overlap), so the fact keeps
-    the silver row count.
+    the silver row count.  Whole lines are shuffled only for a dimension too large to broadcast.
     """
     f = stg_sales.withColumnRenamed("order_date", "date_key")
-    f = lookup_key(f, customers, "customer_id", "customer_sk")
-    f = lookup_key(f, products, "product_id", "product_sk")
-    f = point_in_time_join(f, employees, "employee_id", "date_key", ["employee_sk"])
+    f = lookup_key(f, near_facts(customers), "customer_id", "customer_sk")
+    f = lookup_key(f, near_facts(products), "product_id", "product_sk")
+    f = point_in_time_join(f, near_facts(employees), "employee_id", "date_key", ["employee_sk"])
     return f.select(*FACT_SALES_COLUMNS)
 
 

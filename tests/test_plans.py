@@ -1,9 +1,12 @@
 """Physical plans: no nested loops or cartesian products, pushdown and pruning."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.plans import analytics, quality, silver
+from tallyspark.operators.joins import near_facts
+from tallyspark.plans import analytics, gold, quality, silver
 from tallyspark.plans.models import BUILD_ORDER, Models
 from tallyspark.sources import specs
 
@@ -136,3 +139,26 @@ def test_the_check_for_repeated_keys_reads_keys_alone(spark):
     assert quality.duplicate_keys(keys, ["order_id", "product_id"]).count() == 0
     plan = plan_of(keys)
     assert "Window" not in plan and "_ingested_at" not in plan
+
+
+def test_sales_lines_stay_in_place_for_their_dimension_keys(spark):
+    day = dt.date(2024, 6, 30)
+    lines = spark.createDataFrame([("O1", "P1", "C1", "E1", day), ("O2", "P9", None, "E1", day)],
+                                  "order_id string, product_id string, customer_id string, employee_id string, "
+                                  "order_date date")
+    rest = [c for c in gold.FACT_SALES_COLUMNS if c not in (*lines.columns, "date_key") and not c.endswith("_sk")]
+    lines = lines.select("*", *[F.lit(None).cast("string").alias(c) for c in rest])
+    customers = spark.createDataFrame([("C1", 1)], "customer_id string, customer_sk long")
+    products = spark.createDataFrame([("P1", 1)], "product_id string, product_sk long")
+    employees = spark.createDataFrame([("E1", 1, day, None)], "employee_id string, employee_sk long, "
+                                      "effective_from date, effective_to date")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = gold.fact_sales(lines, customers, products, employees)
+        assert "hashpartitioning" not in plan_of(fact)
+        found = fact.select("order_id", "customer_sk", "product_sk", "employee_sk").collect()
+        assert sorted(map(tuple, found)) == [("O1", 1, 1, 1), ("O2", None, None, 1)]
+        assert "Broadcast" not in plan_of(lines.join(near_facts(customers, max_rows=0), "customer_id", "left"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
