@@ -45,18 +45,15 @@ def strict_cast(raw: Column, kind: str, name: str) -> Column:
     The check does not depend on the session's ANSI setting: a value that
     does not parse raises an error that fails the job.  Dates must have the
     ``yyyy-MM-dd`` shape, because Spark would otherwise read '2024' as a
-    date.
+    date.  Each value is parsed once: the failure stands in for a missing result.
     """
     if kind == STRING:
         return raw
     target = _TARGETS[kind]
     parsed = raw.try_cast(target)
-    bad = parsed.isNull()
     if kind == DATE:
-        bad = bad | ~raw.rlike(_SHAPES[DATE])
-    return (F.when(~is_filled(raw), F.lit(None).cast(target))
-            .when(bad, _fail(name, raw, kind).cast(target))
-            .otherwise(parsed))
+        parsed = F.when(raw.rlike(_SHAPES[DATE]), parsed)
+    return F.when(is_filled(raw), F.coalesce(parsed, _fail(name, raw, kind).cast(target)))
 
 
 def cast_columns(df: DataFrame, types: Sequence[tuple[str, str]],

@@ -44,10 +44,11 @@ def name_loads(spark: SparkSession, schema: str, table: str, path: str, columns:
 def describe_table(spark: SparkSession, schema: str, table: str) -> DataFrame:
     """One row per column: position, type, rows of the table, and rows with a value.
 
-    An empty text is no value; a space is one.  One pass counts all columns.
+    An empty text is no value; a space is one.  One pass counts all columns, and only
+    texts are compared with the empty one.
     """
     rows = spark.table(f"{schema}.{table}")
-    filled = [F.count_if(F.col(f.name).isNotNull() & (F.col(f.name).cast("string") != ""))
+    filled = [F.count(F.nullif(F.col(f.name), F.lit("")) if isinstance(f.dataType, T.StringType) else F.col(f.name))
               .alias(f"filled_{i}") for i, f in enumerate(rows.schema)]
     columns = [F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("ordinal_position"),
                         F.lit(f.dataType.simpleString()).alias("data_type"), F.col("row_count"),

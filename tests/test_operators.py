@@ -36,6 +36,12 @@ def test_strict_casts_fail_the_job(spark, kind, value):
         cast_columns(df, [("v", kind)]).collect()
 
 
+@pytest.mark.parametrize("kind", ["date", "int", "dec"])
+def test_strict_casts_parse_a_value_once(spark, kind):
+    plan = cast_columns(spark.createDataFrame([("",)], "v string"), [("v", kind)])._jdf.queryExecution().analyzed()
+    assert plan.toString().count("cast(v#") == 1
+
+
 def test_blank_keys_are_dropped_but_a_space_is_kept(spark):
     df = spark.createDataFrame([("a",), ("",), (None,), (" ",)], "k string")
     assert sorted(r.k for r in require_non_blank(df, ["k"]).collect()) == [" ", "a"]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators.joins import near_facts
-from tallyspark.plans import analytics, gold, quality, silver
+from tallyspark.plans import analytics, catalog, gold, quality, silver
 from tallyspark.plans.models import BUILD_ORDER, Models
 from tallyspark.sources import specs
 
@@ -162,3 +162,14 @@ def test_sales_lines_stay_in_place_for_their_dimension_keys(spark):
         assert "Broadcast" not in plan_of(lines.join(near_facts(customers, max_rows=0), "customer_id", "left"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_columns_are_described_without_turning_numbers_into_text(spark, tmp_path):
+    path = str(tmp_path / "described")
+    spark.sql("SELECT * FROM VALUES ('a', 1, DATE'2024-01-01'), ('', NULL, NULL), (' ', 2, NULL) AS t(name, n, d)"
+              ).write.parquet(path)
+    catalog.name_table(spark, "staging", "described", path)
+    told = catalog.describe_table(spark, "staging", "described")
+    assert {r.column_name: (r.row_count, r.filled_count) for r in told.collect()} == {
+        "name": (3, 2), "n": (3, 2), "d": (3, 1)}
+    assert "as string" not in plan_of(told)
